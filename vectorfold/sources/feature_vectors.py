@@ -37,7 +37,7 @@ def invalid_rows(vectors: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     )
 
 
-def latest_per_point(rows: DataFrame, key: str = "point_id") -> DataFrame:
+def latest_per_point(rows: DataFrame, key: str | list[str] = "point_id") -> DataFrame:
     """Keep, per key, the row with the latest ``arrived_at``.
 
     Rows tied on that time must carry the same vector, otherwise the key is
@@ -52,11 +52,12 @@ def latest_per_point(rows: DataFrame, key: str = "point_id") -> DataFrame:
     negated = F.struct(
         F.col("arrived_at"), F.transform("features", lambda x: -x).alias("features")
     )
-    agg = rows.groupBy(key).agg(F.max(late).alias("hi"), F.max(negated).alias("lo"))
+    keys = [key] if isinstance(key, str) else list(key)
+    agg = rows.groupBy(*keys).agg(F.max(late).alias("hi"), F.max(negated).alias("lo"))
     return (
         agg.filter(F.col("hi.features") == F.transform("lo.features", lambda x: -x))
         .select(
-            F.col(key),
+            *keys,
             F.col("hi.source").alias("source"),
             F.col("hi.sent_at").alias("sent_at"),
             F.col("hi.arrived_at").alias("arrived_at"),
