@@ -269,3 +269,27 @@ def prior_label_centroid_classifier(spark: SparkSession, folder: str) -> DataFra
     seen = resolve_labels(entries(spark, folder).filter(F.col("run_name") == OLDER_RUN))
     unseen = points(spark, folder).join(seen.select("point_id"), "point_id", "left_anti")
     return assign_nearest(unseen, centres, keep=["point_id"])
+
+
+# Expected results in DuckDB SQL over the same tables (views named after them).
+
+READ_LABEL_FILES_SQL = """
+SELECT run_name, CAST(point_key AS BIGINT) AS point_id, arg_max(cluster_id, file_pos) AS cluster_id
+FROM prior_labels GROUP BY run_name, CAST(point_key AS BIGINT)
+"""
+
+RUN_CONTINGENCY_SQL = f"""
+WITH r AS ({READ_LABEL_FILES_SQL})
+SELECT a.cluster_id AS label_a, b.cluster_id AS label_b, count(*) AS n_points
+FROM r a JOIN r b ON a.point_id = b.point_id
+WHERE a.run_name = 'labels-2026-03-15' AND b.run_name = 'labels-2026-03-22'
+GROUP BY 1, 2
+"""
+
+RENUMBER_BY_MIN_ID_SQL = f"""
+WITH r AS (SELECT point_id, cluster_id FROM ({READ_LABEL_FILES_SQL}) WHERE run_name = 'labels-2026-03-22'),
+o AS (SELECT cluster_id, row_number() OVER (ORDER BY min(point_id)) - 1 AS new_id
+      FROM r WHERE cluster_id <> -1 GROUP BY cluster_id)
+SELECT r.point_id, r.cluster_id AS old_cluster_id, CAST(coalesce(o.new_id, -1) AS INTEGER) AS cluster_id
+FROM r LEFT JOIN o ON r.cluster_id = o.cluster_id
+"""

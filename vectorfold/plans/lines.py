@@ -100,3 +100,14 @@ def kmeans_chunk_files(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     labels = pts.select("point_id", result.assign("features")["cluster_id"].alias("cluster_id"))
     write_single_json_object(labels, f"{out}/labels")
     return labels
+
+
+# Expected result in DuckDB SQL over the same tables (views named after them).
+
+CHUNK_ORDER_SQL = """
+WITH c AS (SELECT file_name, count(*) AS n_lines FROM vector_lines GROUP BY file_name)
+SELECT CAST(row_number() OVER (ORDER BY f.file_name) AS INTEGER) AS chunk_id, f.file_name, c.n_lines,
+       f.modified_at
+FROM chunk_files f JOIN c ON f.file_name = c.file_name
+WHERE NOT starts_with(f.file_name, '_') AND NOT starts_with(f.file_name, '.')
+"""

@@ -154,3 +154,26 @@ def source_cluster_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
     w = Window.partitionBy("source")
     return counts.withColumn("share", F.col("n_points") / F.sum("n_points").over(w))
+
+
+# Expected result in DuckDB SQL over the same tables (views named after them).
+
+NEAREST_SAVED_CENTROID_SQL = """
+WITH v AS (
+  SELECT * FROM feature_vectors
+  WHERE features IS NOT NULL AND len(features) = 8
+    AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))),
+m AS (SELECT point_id, max(arrived_at) AS t FROM v GROUP BY point_id),
+p AS (SELECT v.point_id, min(v.features) AS features FROM v JOIN m
+        ON v.point_id = m.point_id AND v.arrived_at = m.t
+      GROUP BY v.point_id HAVING min(v.features) = max(v.features)),
+c AS (SELECT cluster_id, arg_max(centroid, trained_at) AS centroid FROM saved_centroids
+      WHERE model_name = 'fleet-2026-03' GROUP BY cluster_id),
+d AS (SELECT p.point_id, c.cluster_id,
+             sqrt(list_reduce(list_transform(list_zip(p.features, c.centroid),
+                                             lambda z: (z[1] - z[2]) * (z[1] - z[2])),
+                              lambda a, b: a + b)) AS distance
+      FROM p, c)
+SELECT point_id, arg_min(cluster_id, (distance, cluster_id)) AS cluster_id, min(distance) AS distance
+FROM d GROUP BY point_id
+"""

@@ -76,3 +76,39 @@ def standardize(pts: DataFrame, dim: int = DIM) -> DataFrame:
 def standardize_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The current points with every coordinate standardised."""
     return standardize(points(spark, folder))
+
+
+# Expected results in DuckDB SQL over the same tables (views named after them).
+
+# A vector is valid when it has exactly 8 elements, all non-null and finite.
+_VALID_DUCKDB = (
+    "features IS NOT NULL AND len(features) = 8 "
+    "AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))"
+)
+
+LATEST_VALID_VECTORS_SQL = f"""
+WITH v AS (SELECT * FROM feature_vectors WHERE {_VALID_DUCKDB}),
+m AS (SELECT point_id, max(arrived_at) AS t FROM v GROUP BY point_id),
+l AS (SELECT v.* FROM v JOIN m ON v.point_id = m.point_id AND v.arrived_at = m.t)
+SELECT point_id, max(source) AS source, max(sent_at) AS sent_at, max(arrived_at) AS arrived_at,
+       min(features) AS features
+FROM l GROUP BY point_id HAVING min(features) = max(features)
+"""
+
+INVALID_VECTOR_ROWS_SQL = """
+SELECT point_id, arrived_at,
+       CASE WHEN features IS NULL THEN 'null_vector'
+            WHEN len(features) <> 8 THEN 'wrong_length'
+            WHEN list_bool_or(list_transform(features, lambda x: x IS NULL)) THEN 'null_element'
+            ELSE 'not_finite' END AS reason
+FROM feature_vectors
+WHERE features IS NULL OR len(features) <> 8
+   OR NOT list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+
+HASH_SAMPLE_SPLIT_SQL = f"""
+SELECT point_id,
+       CAST(concat('0x', substr(md5(concat('42:', CAST(point_id AS VARCHAR))), 1, 8)) AS BIGINT)
+         < 0.1 * 4294967296 AS in_sample
+FROM ({LATEST_VALID_VECTORS_SQL})
+"""
