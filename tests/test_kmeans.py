@@ -96,3 +96,31 @@ def test_many_runs_share_passes(spark):
         got = {r.point_id: r.c for r in sub.select("point_id", res[src].assign("features")["cluster_id"].alias("c")).collect()}
         assert got == want
         assert res[src].iterations == iters
+
+
+def test_large_models_take_the_arrow_kernel_with_same_results(spark):
+    # 40 centres in 2 dimensions exceed the unrolled-expression limit.
+    pts = make_points(300, 11)
+    df = spark.createDataFrame([(i, v) for i, v in pts.items()], "point_id bigint, features array<double>")
+    result, _ = kmeans(df, 40, 2)
+    got = {r.point_id: r.c for r in df.select("point_id", result.assign("features")["cluster_id"].alias("c")).collect()}
+    want, iters = brute_kmeans(pts, 40)
+    assert got == want
+    assert result.iterations == iters
+
+
+def test_many_groups_share_passes(spark):
+    pts = make_points(60, 5)
+    groups = [f"g{i}" for i in range(20)]
+    rows = [(i, v, g) for i, v in pts.items() for g in groups if (i + int(g[1:])) % 3]
+    df = spark.createDataFrame(rows, "point_id bigint, features array<double>, src string")
+    seeds = farthest_first(df, 3, 42, run_col="src")
+    init = {r: {s.seed_no: s.features for s in ss} for r, ss in seeds.items()}
+    res = lloyd(df, init, 2, run_col="src")
+    for g in ("g0", "g7", "g19"):
+        sub_pts = {i: v for i, v, gg in rows if gg == g}
+        want, iters = brute_kmeans(sub_pts, 3)
+        sub = df.filter(df.src == g)
+        got = {r.point_id: r.c for r in sub.select("point_id", res[g].assign("features")["cluster_id"].alias("c")).collect()}
+        assert got == want
+        assert res[g].iterations == iters

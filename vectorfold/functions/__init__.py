@@ -10,4 +10,5 @@ from vectorfold.functions.vectors import (
     nearest_centroid,
     seed_hash,
     valid_vector,
+    with_gate,
 )

@@ -157,10 +157,38 @@ def gate_nearest(features: str, summaries: Mapping[int, tuple], dim: int,
     ``summaries`` maps a cluster id to ``(N, SUM, SUMSQ)``.  A summary admits a
     point when N is not 1 and the Mahalanobis distance is strictly below
     ``alpha * sqrt(dim)``; the smallest distance wins, then the lowest id.
+    For many summaries prefer :func:`with_gate`, which computes each distance
+    once.
     """
     return F.expr(gate_nearest_sql(features, summaries, dim, alpha, var_floor))
 
 
+def with_gate(df, features: str, summaries: Mapping[int, tuple], dim: int, name: str,
+              alpha: float = 2.0, var_floor: float = VARIANCE_FLOOR):
+    """Add column ``name``: the nearest admitting summary as in :func:`gate_nearest`.
+
+    The distances are first projected as their own columns and the gate reads
+    them, so each distance is computed once and the generated code stays small
+    however many summaries there are.
+    """
+    bound = alpha * math.sqrt(dim)
+    usable = [(cid, s) for cid, s in sorted(summaries.items()) if s[0] > 1]
+    if not usable:
+        return df.withColumn(name, F.expr("CAST(NULL AS STRUCT<distance: DOUBLE, cluster_id: INT>)"))
+    cols = []
+    for i, (cid, (n, total, total_sq)) in enumerate(usable):
+        mean, std = describe_summary(n, total, total_sq, var_floor)
+        cols.append(F.expr(mahalanobis_sql(features, mean, std)).alias(f"_{name}_d{i}"))
+    staged = df.select("*", *cols)
+    items = [
+        f"CASE WHEN `_{name}_d{i}` < {_num(bound)} THEN "
+        f"named_struct('distance', `_{name}_d{i}`, 'cluster_id', {int(cid)}) END"
+        for i, (cid, _) in enumerate(usable)
+    ]
+    gate = F.expr(_least_sql(items))
+    return staged.withColumn(name, gate).drop(*[f"_{name}_d{i}" for i in range(len(usable))])
+
+
 def hof_distance(features: Column, centre: Column) -> Column:
     """Euclidean distance between two array columns (a model read from a table).
 

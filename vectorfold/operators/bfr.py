@@ -33,7 +33,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorfold.functions.vectors import gate_nearest, nearest_centroid
+from vectorfold.functions.vectors import nearest_centroid, with_gate
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, kmeans, relabel
 from vectorfold.operators.sampling import in_hash_sample
@@ -250,11 +250,12 @@ def next_round(spark: SparkSession, state: BfrState, chunk: DataFrame) -> BfrSta
     st.round_id = state.round_id + 1
     chunk = chunk.select("point_id", "features")
     for b, cond in enumerate(_id_ranges(chunk, p.sub_batches)):
-        dsg = gate_nearest("features", st.ds, p.dim, p.alpha)
-        csg = gate_nearest("features", st.cs, p.dim, p.alpha)
+        gated = with_gate(chunk.filter(cond), "features", st.ds, p.dim, "_ds", p.alpha)
+        gated = with_gate(gated, "features", st.cs, p.dim, "_cs", p.alpha)
+        dsg, csg = F.col("_ds"), F.col("_cs")
         kind = F.when(dsg.isNotNull(), F.lit("DS")).when(csg.isNotNull(), F.lit("CS")).otherwise(F.lit("RS"))
         cid = F.coalesce(dsg["cluster_id"], csg["cluster_id"], F.lit(-1)).cast("int")
-        routed = chunk.filter(cond).select("point_id", kind.alias("kind"), cid.alias("cluster_id"), "features")
+        routed = gated.select("point_id", kind.alias("kind"), cid.alias("cluster_id"), "features")
         part = f"{st.path}/routed/round={st.round_id}/part={b}"
         routed.write.mode("overwrite").parquet(part)
         written = spark.read.parquet(part)

@@ -40,11 +40,16 @@ from pyspark.sql import functions as F
 from vectorfold.functions.vectors import (
     hof_distance, nearest_centroid, nearest_centroid_sql, seed_hash,
 )
+from vectorfold.operators.arrow_kernels import NEAREST_TYPE, nearest_batches
 from vectorfold.session import join_small
 
-# Up to this many runs, every run's model is folded into the plan as a literal
-# expression; more runs use a broadcast model table.
+# Up to this many runs, and up to this many centre coordinates per model, the
+# models are folded into the plan as literal expressions.  Larger models go to
+# the Arrow kernel (whose code does not grow with the model), and beyond
+# KERNEL_MAX_CENTRES centres in all to a broadcast model table.
 LITERAL_MAX_RUNS = 16
+LITERAL_MAX_TERMS = 64
+KERNEL_MAX_CENTRES = 200_000
 
 Centres = dict[int, list[float]]
 RUN = "_run"
@@ -155,6 +160,17 @@ def with_nearest(
     nearest centre of the row's run (null where the run has no such model)."""
     runs = {r for per_run in models.values() for r in per_run}
     struct_type = "STRUCT<distance: DOUBLE, cluster_id: INT>"
+    terms = max((len(c) * len(next(iter(c.values()))) for per_run in models.values()
+                 for c in per_run.values() if c), default=0)
+    centres = sum(len(c) for per_run in models.values() for c in per_run.values() if c)
+    if (terms > LITERAL_MAX_TERMS or (run_col is not None and len(runs) > LITERAL_MAX_RUNS)) \
+            and centres <= KERNEL_MAX_CENTRES:
+        dim = next(len(next(iter(c.values()))) for per_run in models.values()
+                   for c in per_run.values() if c)
+        fn = nearest_batches(features, run_col, models, dim)
+        schema = df.schema.simpleString()[len("struct<"):-1]
+        extra = ",".join(f"{n}:{NEAREST_TYPE}" for n in models)
+        return df.mapInArrow(fn, f"struct<{schema},{extra}>")
     if run_col is None or len(runs) <= LITERAL_MAX_RUNS:
         for name, per_run in models.items():
             if run_col is None:
@@ -223,12 +239,21 @@ def farthest_first(
     )
     rcol = RUN if run_col else None
     first_hash = _per_run_seed_hash(seed, rcol)
-    firsts = (
-        base.withColumn("_h", first_hash)
-        .groupBy(RUN)
-        .agg(F.min(F.struct("_h", "_id", "_x")).alias("m"))
-        .collect()
-    )
+    if rcol is None:
+        # One run: a top-1 over the points, each partition keeping its best.
+        firsts = (
+            base.withColumn("_h", first_hash)
+            .orderBy("_h", "_id").limit(1)
+            .select(RUN, F.struct("_h", "_id", "_x").alias("m"))
+            .collect()
+        )
+    else:
+        firsts = (
+            base.withColumn("_h", first_hash)
+            .groupBy(RUN)
+            .agg(F.min(F.struct("_h", "_id", "_x")).alias("m"))
+            .collect()
+        )
     seeds: dict[Hashable, list[Seed]] = {}
     for r in firsts:
         seeds[r[RUN]] = [Seed(0, int(r.m._id), [float(v) for v in r.m._x])]
@@ -246,16 +271,20 @@ def farthest_first(
         model = {r: {s.seed_no: s.features for s in seeds[r]} for r in active}
         df = with_nearest(base.filter(F.col(RUN).isin(list(active))) if rcol else base,
                           "_x", {"_near": model}, rcol)
-        best = (
-            df.groupBy(RUN)
-            .agg(F.max(F.struct(
-                F.col("_near.distance").alias("d"),
-                F.bitwise_not(F.col("_id")).alias("neg_id"),
-                F.col("_id").alias("id"),
-                F.col("_x").alias("x"),
-            )).alias("m"))
-            .collect()
+        far = F.struct(
+            F.col("_near.distance").alias("d"),
+            F.bitwise_not(F.col("_id")).alias("neg_id"),
+            F.col("_id").alias("id"),
+            F.col("_x").alias("x"),
         )
+        if rcol is None:
+            best = (
+                df.select(RUN, far.alias("m"))
+                .orderBy(F.col("m.d").desc(), F.col("m.id").asc()).limit(1)
+                .collect()
+            )
+        else:
+            best = df.groupBy(RUN).agg(F.max(far).alias("m")).collect()
         for r in best:
             run = r[RUN]
             if r.m is None or r.m.d is None or r.m.d == 0.0:

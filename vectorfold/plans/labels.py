@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vectorfold.functions.vectors import gate_nearest
+from vectorfold.functions.vectors import with_gate
 from vectorfold.operators.assign import assign_nearest
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, kmeans, relabel
@@ -199,20 +199,20 @@ def late_points(spark: SparkSession, folder: str) -> DataFrame:
 def mahalanobis_gate_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Late points admitted to the older run's clusters by the Mahalanobis gate."""
     ds = run_summaries(spark, folder, OLDER_RUN)
-    g = gate_nearest("features", ds, DIM)
-    return late_points(spark, folder).select(
-        "point_id", F.coalesce(g["cluster_id"], F.lit(-1)).alias("cluster_id"),
-        g["distance"].alias("distance"))
+    gated = with_gate(late_points(spark, folder), "features", ds, DIM, "_g")
+    return gated.select(
+        "point_id", F.coalesce(F.col("_g.cluster_id"), F.lit(-1)).alias("cluster_id"),
+        F.col("_g.distance").alias("distance"))
 
 
 def route_points(pts: DataFrame, ds: dict, cs: dict, dim: int) -> DataFrame:
     """Route points the way a BFR round does: DS if a DS gate admits them
     (even when a CS is nearer), else CS, else RS with -1."""
-    dsg = gate_nearest("features", ds, dim)
-    csg = gate_nearest("features", cs, dim)
+    gated = with_gate(with_gate(pts, "features", ds, dim, "_ds"), "features", cs, dim, "_cs")
+    dsg, csg = F.col("_ds"), F.col("_cs")
     kind = F.when(dsg.isNotNull(), F.lit("DS")).when(csg.isNotNull(), F.lit("CS")).otherwise(F.lit("RS"))
     cid = F.coalesce(dsg["cluster_id"], csg["cluster_id"], F.lit(-1))
-    return pts.select("*", kind.alias("kind"), cid.cast("int").alias("cluster_id"))
+    return gated.select(*pts.columns, kind.alias("kind"), cid.cast("int").alias("cluster_id"))
 
 
 def route_ds_cs_rs(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorfold.functions.vectors import gate_nearest
+from vectorfold.functions.vectors import with_gate
 from vectorfold.operators.bfr import BfrParams, BfrState, finalize
 from vectorfold.operators.summaries import collect_summaries, summarize
 from vectorfold.plans.common import DIM, OLDER_RUN, current_model
@@ -93,9 +93,9 @@ def stream_gate_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
     pts = cur.current_table(spark, f"{path}/table")
     labels = run_labels(entries(spark, folder), OLDER_RUN).filter(F.col("cluster_id") != -1)
     summ = collect_summaries(summarize(labels.join(pts, "point_id"), ["cluster_id"], DIM))
-    outside = gate_nearest("features", summ, DIM).isNull()
+    outside = F.col("_g").isNull()
     return (
-        pts.groupBy(F.to_date("sent_at").alias("day"))
+        with_gate(pts, "features", summ, DIM, "_g").groupBy(F.to_date("sent_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_points"), F.count_if(outside).alias("n_outside"))
         .withColumn("share", F.col("n_outside") / F.col("n_points"))
     )
