@@ -74,3 +74,28 @@ def test_gate_distance_value(spark):
     df = spark.createDataFrame([([1.5],)], "f array<double>")
     d = df.select(gate_nearest("f", {0: GATE_SUMMARIES[0]}, 1)["distance"]).collect()[0][0]
     assert math.isclose(d, 1.5)
+
+
+def test_gate_kernel_matches_expression(spark):
+    from vectorfold.functions.vectors import with_gate
+    import random
+    rnd = random.Random(3)
+    # Twenty made-up summaries in 4 dimensions exceed the unrolled limit.
+    summaries = {}
+    for c in range(20):
+        n = rnd.randint(2, 30)
+        centre = [rnd.uniform(-20, 20) for _ in range(4)]
+        spread = [rnd.uniform(0.5, 4) for _ in range(4)]
+        total = [m * n for m in centre]
+        total_sq = [n * (m * m + s * s) for m, s in zip(centre, spread)]
+        summaries[c] = (n, total, total_sq)
+    summaries[20] = (1, [0.0] * 4, [0.0] * 4)
+    pts = [(i, [rnd.uniform(-25, 25) for _ in range(4)]) for i in range(400)]
+    df = spark.createDataFrame(pts, "id int, f array<double>")
+    fast = {r.id: (r.g.cluster_id if r.g else -1) for r in with_gate(df, "f", summaries, 4, "g").collect()}
+    expr = gate_nearest("f", summaries, 4)
+    slow = {r.id: r.c for r in df.select("id", F.coalesce(expr["cluster_id"], F.lit(-1)).alias("c")).collect()}
+    assert fast == slow
+    assert any(v != -1 for v in fast.values())
+    for i, x in pts[:50]:
+        assert gate_pick(x, summaries, 4) == fast[i]

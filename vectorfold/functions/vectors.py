@@ -14,11 +14,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INF = float("inf")
 
+# Beyond this many (summary, dimension) terms the gate runs as an Arrow kernel
+# instead of an unrolled expression, whose generated code would grow with it.
+GATE_MAX_TERMS = 64
+
 # Smallest variance a cluster summary may report; the deviation floor is its
 # square root, 1e-5.
 VARIANCE_FLOOR = 1e-10
@@ -175,6 +180,16 @@ def with_gate(df, features: str, summaries: Mapping[int, tuple], dim: int, name:
     usable = [(cid, s) for cid, s in sorted(summaries.items()) if s[0] > 1]
     if not usable:
         return df.withColumn(name, F.expr("CAST(NULL AS STRUCT<distance: DOUBLE, cluster_id: INT>)"))
+    if len(usable) * dim > GATE_MAX_TERMS:
+        from vectorfold.operators.arrow_kernels import NEAREST_TYPE, gate_batches
+
+        ids = np.array([cid for cid, _ in usable], dtype=np.int32)
+        described = [describe_summary(n, t, q, var_floor) for _, (n, t, q) in usable]
+        means = np.array([m for m, _ in described], dtype=np.float64)
+        stds = np.array([s for _, s in described], dtype=np.float64)
+        fn = gate_batches(features, name, ids, means, stds, bound, dim)
+        schema = df.schema.simpleString()[len("struct<"):-1]
+        return df.mapInArrow(fn, f"struct<{schema},{name}:{NEAREST_TYPE}>")
     cols = []
     for i, (cid, (n, total, total_sq)) in enumerate(usable):
         mean, std = describe_summary(n, total, total_sq, var_floor)

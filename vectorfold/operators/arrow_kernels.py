@@ -80,3 +80,36 @@ def nearest_batches(features: str, run_col: str | None, models, dim: int):
             yield pa.RecordBatch.from_arrays(arrays, names=batch.schema.names + names)
 
     return run
+
+
+def gate_batches(features: str, name: str, ids: np.ndarray, means: np.ndarray,
+                 stds: np.ndarray, bound: float, dim: int):
+    """A ``mapInArrow`` function adding the nearest admitting summary (or null).
+
+    Per summary the diagonal Mahalanobis distance is accumulated over the
+    dimensions in index order, exactly as the SQL kernel does; a summary admits
+    a point below ``bound``; the smallest distance wins, then the lowest id.
+    """
+
+    def run(batches):
+        for batch in batches:
+            n = batch.num_rows
+            col = batch.column(features)
+            if col.null_count or (n and not np.all(np.diff(col.offsets.to_numpy()) == dim)):
+                raise ValueError(f"every vector must have exactly {dim} elements")
+            x = col.flatten().to_numpy(zero_copy_only=False).reshape(n, dim) if n else np.zeros((0, dim))
+            acc = np.zeros((n, len(ids)))
+            for j in range(dim):
+                z = (x[:, j:j + 1] - means[None, :, j]) / stds[None, :, j]
+                acc += z * z
+            dist = np.sqrt(acc)
+            dist = np.where(dist < bound, dist, np.inf)
+            best = np.argmin(dist, axis=1) if len(ids) else np.zeros(n, dtype=np.int64)
+            d = dist[np.arange(n), best] if len(ids) else np.full(n, np.inf)
+            ok = np.isfinite(d)
+            arr = pa.StructArray.from_arrays(
+                [pa.array(np.where(ok, d, 0.0)), pa.array(ids[best] if len(ids) else np.zeros(n, np.int32))],
+                names=["distance", "cluster_id"], mask=pa.array(~ok))
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [arr], names=batch.schema.names + [name])
+
+    return run

@@ -74,6 +74,9 @@ class BfrState:
     rs_parts: list[str] = field(default_factory=list)
     member_parts: list[str] = field(default_factory=list)
     report: list[tuple] = field(default_factory=list)
+    # Position of a round-driving job in its input (for example the last
+    # day and micro-batch consumed), saved and restored with the state.
+    cursor: dict = field(default_factory=dict)
 
     # -- persistence ------------------------------------------------------
 

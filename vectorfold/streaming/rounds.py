@@ -21,19 +21,29 @@ from vectorfold.streaming.vectors import run_until_done
 
 def stage_days(stream: DataFrame, staging: str, checkpoint: str, dim: int = VECTOR_DIM,
                on_batch=None) -> None:
-    """Stage valid rows with their arrival day; call ``on_batch(spark)`` after each."""
+    """Stage valid rows by micro-batch and arrival day; after each batch call
+    ``on_batch(spark, batch_id, final=False)``, and once more with
+    ``final=True`` when the available input is consumed."""
     rows = stream.filter(valid_vector(F.col("features"), dim)).withColumn("day", F.to_date("arrived_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+        batch.write.mode("overwrite").partitionBy("day").parquet(f"{staging}/batch={batch_id}")
         if on_batch is not None:
-            on_batch(batch.sparkSession, final=False)
+            on_batch(batch.sparkSession, batch_id, final=False)
 
     q = (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_until_done(q)
     if on_batch is not None:
-        on_batch(stream.sparkSession, final=True)
+        spark = stream.sparkSession
+        on_batch(spark, _last_batch(spark, staging), final=True)
+
+
+def _last_batch(spark: SparkSession, staging: str) -> int:
+    try:
+        return spark.read.parquet(staging).agg(F.max("batch")).collect()[0][0] or 0
+    except Exception:
+        return 0
 
 
 def staged_days(spark: SparkSession, staging: str) -> list:
@@ -74,7 +84,7 @@ def daily_kmeans(stream: DataFrame, path: str, k: int = 7, dim: int = VECTOR_DIM
         except Exception:
             return set()
 
-    def step(spark: SparkSession, final: bool) -> None:
+    def step(spark: SparkSession, batch_id: int, final: bool) -> None:
         days = staged_days(spark, staging)
         complete = days if final else days[:-1]
         todo = [d for d in complete if d not in done_days(spark)]
@@ -91,28 +101,40 @@ def daily_kmeans(stream: DataFrame, path: str, k: int = 7, dim: int = VECTOR_DIM
 def bfr_days(stream: DataFrame, path: str, params: BfrParams, max_rounds: int | None = None) -> None:
     """BFR over the feed, one round per completed arrival day.
 
-    A round takes the day's valid rows (latest per point within the day) whose
-    ids no earlier round has seen.  State is saved after every round; a run
-    stopped after ``max_rounds`` rounds resumes from it on the next start.
+    A round for day ``d`` takes the rows staged for days after the previous
+    round's day up to ``d``, plus rows of earlier days staged since the
+    previous round; keeps the latest valid row per point, and drops ids an
+    earlier round has seen.  State (with this cursor) is saved after every
+    round; a run stopped after ``max_rounds`` rounds resumes from it.
     """
     staging = f"{path}/staging"
 
-    def step(spark: SparkSession, final: bool) -> None:
+    def step(spark: SparkSession, batch_id: int, final: bool) -> None:
         days = staged_days(spark, staging)
         complete = days if final else days[:-1]
         state = BfrState.load(spark, path)
-        done = state.round_id if state else 0
-        for day in complete[done:]:
+        cursor = state.cursor if state else {}
+        last_day = cursor.get("day")
+        for day in complete:
+            if last_day is not None and day.isoformat() <= last_day:
+                continue
             if max_rounds is not None and (state.round_id if state else 0) >= max_rounds:
                 return
-            rows = spark.read.parquet(staging).filter(F.col("day") <= F.lit(day))
-            pts = latest_per_point(rows, "point_id")
+            rows = spark.read.parquet(staging)
+            fresh = F.col("day") <= F.lit(day)
+            if last_day is not None:
+                fresh = (fresh & (F.col("day") > F.lit(last_day))) | (
+                    (F.col("day") <= F.lit(last_day)) & (F.col("batch") > F.lit(cursor["batch"])))
+            pts = latest_per_point(rows.filter(fresh), "point_id")
             if state is not None:
                 seen = spark.read.parquet(*state.member_parts).select("point_id")
                 pts = pts.join(seen, "point_id", "left_anti")
             pts = pts.select("point_id", "features")
             state = first_round(spark, pts, params, path) if state is None \
                 else next_round(spark, state, pts)
+            last_day = day.isoformat()
+            cursor = {"day": last_day, "batch": batch_id}
+            state.cursor = cursor
             state.save(spark)
 
     stage_days(stream, staging, f"{path}/checkpoint", params.dim, step)
