@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import distance_to, nearest_centroid
 from vectorfold.operators.assign import assign_nearest
+from vectorfold.operators.kmeans import with_nearest
 from vectorfold.operators.assign import centroid_distances as distances_to_centres
 from vectorfold.plans.common import (
     CURRENT_MODEL, DIM, PREVIOUS_MODEL, current_model, points, saved, vectors,
@@ -33,17 +34,16 @@ def assign_every_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     one ``(model, cluster, distance)`` per model, then is exploded.
     """
     models = load_usable_models(saved(spark, folder), DIM)
-    per_model = []
-    for name, centres in sorted(models.items()):
-        near = nearest_centroid("features", centres)
-        per_model.append(F.struct(
-            F.lit(name).alias("model_name"),
-            near["cluster_id"].alias("cluster_id"),
-            near["distance"].alias("distance"),
-        ))
+    names = sorted(models)
+    cols = {f"_m{i}": {None: models[n]} for i, n in enumerate(names)}
+    scored = with_nearest(points(spark, folder).select("point_id", "features"), "features", cols, None)
+    per_model = [
+        F.struct(F.lit(n).alias("model_name"), F.col(f"_m{i}.cluster_id").alias("cluster_id"),
+                 F.col(f"_m{i}.distance").alias("distance"))
+        for i, n in enumerate(names)
+    ]
     return (
-        points(spark, folder)
-        .select("point_id", F.inline(F.array(*per_model)))
+        scored.select("point_id", F.inline(F.array(*per_model)))
         .select("model_name", "point_id", "cluster_id", "distance")
     )
 
