@@ -11,6 +11,7 @@ from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, kmeans, relabel
 from vectorfold.operators.summaries import collect_summaries, describe, summarize
 from vectorfold.plans.common import DIM, NEWER_RUN, OLDER_RUN, ROUTE_CUTOFF, points
+from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL
 from vectorfold.session import read_table, scratch_path
 from vectorfold.sources.labels import (
     read_json_object_lines, resolve_labels, run_labels, write_json_object,
@@ -293,3 +294,103 @@ o AS (SELECT cluster_id, row_number() OVER (ORDER BY min(point_id)) - 1 AS new_i
 SELECT r.point_id, r.cluster_id AS old_cluster_id, CAST(coalesce(o.new_id, -1) AS INTEGER) AS cluster_id
 FROM r LEFT JOIN o ON r.cluster_id = o.cluster_id
 """
+
+_SUMS = ", ".join(f"sum(p.features[{j}])" for j in range(1, 9))
+_SQUARES = ", ".join(f"sum(p.features[{j}] * p.features[{j}])" for j in range(1, 9))
+
+LABEL_SUMMARIES_SQL = f"""
+WITH r AS ({READ_LABEL_FILES_SQL}), p AS ({LATEST_VALID_VECTORS_SQL})
+SELECT r.run_name, r.cluster_id, count(*) AS n, list_value({_SUMS}) AS sum, list_value({_SQUARES}) AS sumsq
+FROM r JOIN p ON r.point_id = p.point_id WHERE r.cluster_id <> -1 GROUP BY r.run_name, r.cluster_id
+"""
+
+LABEL_CENTROIDS_SQL = f"""
+SELECT run_name, cluster_id, n AS n_points, list_transform(sum, lambda s: s / n) AS centroid
+FROM ({LABEL_SUMMARIES_SQL})
+"""
+
+DESCRIBE_LABEL_CLUSTERS_SQL = f"""
+SELECT run_name, cluster_id, n, list_transform(sum, lambda s: s / n) AS centroid,
+       list_transform(list_zip(sum, sumsq),
+                      lambda z: sqrt(greatest(1e-10, z[2] / n - (z[1] / n) * (z[1] / n)))) AS std
+FROM ({LABEL_SUMMARIES_SQL})
+"""
+
+BEST_MATCH_BETWEEN_RUNS_SQL = f"""
+WITH ct AS ({RUN_CONTINGENCY_SQL})
+SELECT label_a, sum(n_points) AS n_points, arg_max(label_b, (n_points, -label_b)) AS label_b,
+       max(n_points) / sum(n_points) AS share
+FROM ct GROUP BY label_a
+"""
+
+ADJUSTED_RAND_INDEX_RUNS_SQL = f"""
+WITH ct AS ({RUN_CONTINGENCY_SQL}),
+a AS (SELECT sum(n_points) AS x FROM ct GROUP BY label_a),
+b AS (SELECT sum(n_points) AS x FROM ct GROUP BY label_b),
+s AS (SELECT sum(n_points * (n_points - 1) / 2.0) AS s, sum(n_points) AS n FROM ct),
+sa AS (SELECT sum(x * (x - 1) / 2.0) AS v FROM a),
+sb AS (SELECT sum(x * (x - 1) / 2.0) AS v FROM b)
+SELECT CAST(s.n AS BIGINT) AS n_points,
+       CASE WHEN (sa.v + sb.v) / 2 = sa.v * sb.v / (s.n * (s.n - 1) / 2.0) THEN NULL
+            ELSE (s.s - sa.v * sb.v / (s.n * (s.n - 1) / 2.0))
+                 / ((sa.v + sb.v) / 2 - sa.v * sb.v / (s.n * (s.n - 1) / 2.0)) END AS ari
+FROM s, sa, sb
+"""
+
+LABELS_MERGE_RUNS_SQL = f"""
+WITH r AS ({READ_LABEL_FILES_SQL})
+SELECT point_id, arg_max(cluster_id, run_name) AS cluster_id, max(run_name) AS run_name
+FROM r WHERE run_name IN ('labels-2026-03-15', 'labels-2026-03-22') GROUP BY point_id
+"""
+
+# Gate statements: summaries of a run over the current points, described, and
+# the nearest admitting summary of each late point.
+_GATE_SUMMARIES_SQL = """SELECT cluster_id, n,
+       list_transform(sum, lambda s: s / n) AS mean,
+       list_transform(list_zip(sum, sumsq),
+                      lambda z: sqrt(greatest(1e-10, z[2] / n - (z[1] / n) * (z[1] / n)))) AS sd
+FROM ({summaries}) WHERE run_name = '{run}' AND n > 1"""
+
+_MAHALANOBIS_SQL = ("sqrt(list_reduce(list_transform(list_zip({x}, {g}.mean, {g}.sd), "
+                    "lambda z: ((z[1] - z[2]) / z[3]) * ((z[1] - z[2]) / z[3])), lambda a, b: a + b))")
+
+_LATE_POINTS_SQL = f"""SELECT * FROM ({LATEST_VALID_VECTORS_SQL})
+WHERE arrived_at >= TIMESTAMP '2026-03-22 00:00:00'"""
+
+MAHALANOBIS_GATE_ASSIGN_SQL = f"""
+WITH p AS ({_LATE_POINTS_SQL}),
+g AS ({_GATE_SUMMARIES_SQL.format(summaries=LABEL_SUMMARIES_SQL, run='labels-2026-03-15')}),
+d AS (SELECT p.point_id, g.cluster_id, {_MAHALANOBIS_SQL.format(x='p.features', g='g')} AS distance FROM p, g),
+a AS (SELECT point_id, arg_min(cluster_id, (distance, cluster_id)) AS cluster_id, min(distance) AS distance
+      FROM d WHERE distance < 2 * sqrt(8) GROUP BY point_id)
+SELECT p.point_id, coalesce(a.cluster_id, -1) AS cluster_id, a.distance
+FROM p LEFT JOIN a ON p.point_id = a.point_id
+"""
+
+ROUTE_DS_CS_RS_SQL = f"""
+WITH p AS ({_LATE_POINTS_SQL}),
+ds AS ({_GATE_SUMMARIES_SQL.format(summaries=LABEL_SUMMARIES_SQL, run='labels-2026-03-15')}),
+cs AS ({_GATE_SUMMARIES_SQL.format(summaries=LABEL_SUMMARIES_SQL, run='labels-2026-03-22')}),
+dd AS (SELECT p.point_id, ds.cluster_id, {_MAHALANOBIS_SQL.format(x='p.features', g='ds')} AS distance FROM p, ds),
+dc AS (SELECT p.point_id, cs.cluster_id, {_MAHALANOBIS_SQL.format(x='p.features', g='cs')} AS distance FROM p, cs),
+a AS (SELECT point_id, arg_min(cluster_id, (distance, cluster_id)) AS cluster_id
+      FROM dd WHERE distance < 2 * sqrt(8) GROUP BY point_id),
+b AS (SELECT point_id, arg_min(cluster_id, (distance, cluster_id)) AS cluster_id
+      FROM dc WHERE distance < 2 * sqrt(8) GROUP BY point_id)
+SELECT p.point_id,
+       CASE WHEN a.cluster_id IS NOT NULL THEN 'DS' WHEN b.cluster_id IS NOT NULL THEN 'CS' ELSE 'RS' END AS kind,
+       CAST(coalesce(a.cluster_id, b.cluster_id, -1) AS INTEGER) AS cluster_id
+FROM p LEFT JOIN a ON p.point_id = a.point_id LEFT JOIN b ON p.point_id = b.point_id
+"""
+
+PRIOR_LABEL_CENTROID_CLASSIFIER_SQL = f"""
+WITH c AS (SELECT cluster_id, centroid FROM ({LABEL_CENTROIDS_SQL}) WHERE run_name = 'labels-2026-03-15'),
+seen AS (SELECT point_id FROM ({READ_LABEL_FILES_SQL}) WHERE run_name = 'labels-2026-03-15'),
+p AS (SELECT * FROM ({LATEST_VALID_VECTORS_SQL}) WHERE point_id NOT IN (SELECT point_id FROM seen)),
+d AS (SELECT p.point_id, c.cluster_id,
+             sqrt(list_reduce(list_transform(list_zip(p.features, c.centroid),
+                  lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda a, b: a + b)) AS distance
+      FROM p, c)
+SELECT point_id, arg_min(cluster_id, (distance, cluster_id)) AS cluster_id, min(distance) AS distance
+FROM d GROUP BY point_id
+"""

@@ -111,3 +111,55 @@ SELECT CAST(row_number() OVER (ORDER BY f.file_name) AS INTEGER) AS chunk_id, f.
 FROM chunk_files f JOIN c ON f.file_name = c.file_name
 WHERE NOT starts_with(f.file_name, '_') AND NOT starts_with(f.file_name, '.')
 """
+
+# Every line with its trimmed fields and whether it is a valid point line.
+_PARSED_LINES_SQL = r"""
+SELECT file_name, line_no, line, f,
+       coalesce(len(f) = 7
+                AND regexp_full_match(f[1], '[+-]?[0-9]+')
+                AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+                AND list_bool_and(list_transform(f[2:7], lambda v:
+                      regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                      AND coalesce(isfinite(TRY_CAST(v AS DOUBLE)), false))), false) AS valid
+FROM (SELECT file_name, line_no, line,
+             list_transform(string_split(regexp_replace(line, '\r$', ''), ','), lambda v: trim(v, ' ')) AS f
+      FROM vector_lines)
+"""
+
+PARSE_POINT_LINES_SQL = f"""
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS point_id,
+       list_transform(f[2:7], lambda v: CAST(v AS DOUBLE)) AS features
+FROM ({_PARSED_LINES_SQL}) WHERE valid
+"""
+
+INVALID_POINT_LINES_SQL = f"SELECT file_name, line_no, line FROM ({_PARSED_LINES_SQL}) WHERE NOT valid"
+
+REPEATED_LINE_IDS_SQL = f"""
+SELECT point_id, count(*) AS n_lines, count(DISTINCT features) AS n_vectors,
+       arg_max(file_name, (file_name, line_no)) AS kept_file, max((file_name, line_no))[2] AS kept_line_no
+FROM ({PARSE_POINT_LINES_SQL}) GROUP BY point_id HAVING count(*) >= 2
+"""
+
+_CHUNK_LINES_SQL = f"""
+SELECT c.chunk_id, l.* FROM ({_PARSED_LINES_SQL}) l JOIN ({CHUNK_ORDER_SQL}) c ON l.file_name = c.file_name
+"""
+
+LINES_TO_POINT_TABLE_SQL = f"""
+SELECT CAST(f[1] AS BIGINT) AS point_id,
+       arg_max(chunk_id, (chunk_id, line_no)) AS chunk_id,
+       arg_max(line_no, (chunk_id, line_no)) AS line_no,
+       arg_max(list_transform(f[2:7], lambda v: CAST(v AS DOUBLE)), (chunk_id, line_no)) AS features
+FROM ({_CHUNK_LINES_SQL}) WHERE valid GROUP BY CAST(f[1] AS BIGINT)
+"""
+
+CHUNK_INGEST_REPORT_SQL = f"""
+WITH l AS ({_CHUNK_LINES_SQL}),
+w AS (SELECT CAST(f[1] AS BIGINT) AS point_id, max((chunk_id, line_no)) AS win FROM l WHERE valid GROUP BY 1),
+m AS (SELECT l.chunk_id, l.file_name, l.valid,
+             l.valid AND (l.chunk_id, l.line_no) <> w.win AS superseded
+      FROM l LEFT JOIN w ON l.valid AND TRY_CAST(l.f[1] AS BIGINT) = w.point_id)
+SELECT chunk_id, file_name, count(*) AS n_lines, count(*) FILTER (WHERE NOT valid) AS n_invalid,
+       count(*) FILTER (WHERE superseded) AS n_superseded,
+       count(*) FILTER (WHERE valid AND NOT superseded) AS n_points
+FROM m GROUP BY chunk_id, file_name
+"""

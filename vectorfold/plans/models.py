@@ -9,6 +9,7 @@ from vectorfold.functions.vectors import distance_to, nearest_centroid
 from vectorfold.operators.assign import assign_nearest
 from vectorfold.operators.kmeans import with_nearest
 from vectorfold.operators.assign import centroid_distances as distances_to_centres
+from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL as _POINTS_SQL
 from vectorfold.plans.common import (
     CURRENT_MODEL, DIM, PREVIOUS_MODEL, current_model, points, saved, vectors,
 )
@@ -177,3 +178,57 @@ d AS (SELECT p.point_id, c.cluster_id,
 SELECT point_id, arg_min(cluster_id, (distance, cluster_id)) AS cluster_id, min(distance) AS distance
 FROM d GROUP BY point_id
 """
+
+# The latest row per centre of a saved model and the Euclidean distance, as
+# DuckDB fragments; the jobs' statements below build on them.
+_MODEL_SQL = """SELECT cluster_id, arg_max(centroid, trained_at) AS centroid
+FROM saved_centroids WHERE model_name = '{name}' GROUP BY cluster_id"""
+
+_DIST_SQL = ("sqrt(list_reduce(list_transform(list_zip({a}, {b}), "
+             "lambda z: (z[1] - z[2]) * (z[1] - z[2])), lambda a, b: a + b))")
+
+CENTROID_DISTANCES_SQL = f"""
+WITH p AS ({_POINTS_SQL}), c AS ({_MODEL_SQL.format(name='fleet-2026-03')})
+SELECT p.point_id, c.cluster_id, {_DIST_SQL.format(a='p.features', b='c.centroid')} AS distance
+FROM p, c
+"""
+
+MOVED_BETWEEN_MODELS_SQL = f"""
+WITH p AS ({_POINTS_SQL}),
+a AS ({_MODEL_SQL.format(name='fleet-2026-02')}),
+b AS ({_MODEL_SQL.format(name='fleet-2026-03')}),
+na AS (SELECT p.point_id, arg_min(a.cluster_id, ({_DIST_SQL.format(a='p.features', b='a.centroid')}, a.cluster_id)) AS c
+       FROM p, a GROUP BY p.point_id),
+nb AS (SELECT p.point_id, arg_min(b.cluster_id, ({_DIST_SQL.format(a='p.features', b='b.centroid')}, b.cluster_id)) AS c
+       FROM p, b GROUP BY p.point_id)
+SELECT count(*) AS n_points, count(*) FILTER (WHERE na.c <> nb.c) AS n_moved
+FROM na JOIN nb USING (point_id)
+"""
+
+MODEL_DRIFT_MATCH_SQL = f"""
+WITH a AS ({_MODEL_SQL.format(name='fleet-2026-02')}),
+b AS ({_MODEL_SQL.format(name='fleet-2026-03')}),
+d AS (SELECT b.cluster_id, a.cluster_id AS match_id,
+             {_DIST_SQL.format(a='b.centroid', b='a.centroid')} AS distance FROM a, b)
+SELECT cluster_id, arg_min(match_id, (distance, match_id)) AS match_id, min(distance) AS distance
+FROM d GROUP BY cluster_id
+"""
+
+SOURCE_CLUSTER_MIX_SQL = f"""
+WITH p AS ({_POINTS_SQL}), c AS ({_MODEL_SQL.format(name='fleet-2026-03')}),
+n AS (SELECT p.point_id, any_value(lower(trim(p.source))) AS source,
+             arg_min(c.cluster_id, ({_DIST_SQL.format(a='p.features', b='c.centroid')}, c.cluster_id)) AS cluster_id
+      FROM p, c GROUP BY p.point_id),
+g AS (SELECT source, cluster_id, count(*) AS n_points FROM n GROUP BY ALL)
+SELECT source, cluster_id, n_points, n_points / sum(n_points) OVER (PARTITION BY source) AS share FROM g
+"""
+
+DISTANCE_OUTLIERS_TOP100_SQL = f"""
+WITH p AS ({_POINTS_SQL}), c AS ({_MODEL_SQL.format(name='fleet-2026-03')}),
+n AS (SELECT p.point_id,
+             arg_min(c.cluster_id, ({_DIST_SQL.format(a='p.features', b='c.centroid')}, c.cluster_id)) AS cluster_id,
+             min({_DIST_SQL.format(a='p.features', b='c.centroid')}) AS d_min
+      FROM p, c GROUP BY p.point_id)
+SELECT CAST(row_number() OVER (ORDER BY d_min DESC, point_id) AS INTEGER) AS rank, point_id, cluster_id, d_min
+FROM n ORDER BY d_min DESC, point_id LIMIT 100
+"""

@@ -14,7 +14,9 @@ from vectorfold.functions.vectors import with_gate
 from vectorfold.operators.bfr import BfrParams, BfrState, finalize
 from vectorfold.operators.summaries import collect_summaries, summarize
 from vectorfold.plans.common import DIM, OLDER_RUN, current_model
-from vectorfold.plans.labels import entries
+from vectorfold.plans.labels import _LATE_POINTS_SQL, MAHALANOBIS_GATE_ASSIGN_SQL, entries
+from vectorfold.plans.models import _DIST_SQL, _MODEL_SQL
+from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL as _POINTS_SQL
 from vectorfold.session import scratch_path
 from vectorfold.sources.labels import run_labels
 from vectorfold.streaming import current as cur
@@ -127,3 +129,64 @@ def bfr_vector_stream_restart(spark: SparkSession, folder: str, stop_after: int
     _bfr_stream(spark, folder, path, max_rounds=stop_after)
     state = _bfr_stream(spark, folder, path)
     return finalize(spark, state)[1]
+
+
+# Final results of the streaming jobs stated as DuckDB SQL over the same
+# tables (views named after them): a stream over all rows ends where the
+# corresponding query over the whole table does.
+
+_VALID_ROWS_SQL = """SELECT * FROM feature_vectors WHERE features IS NOT NULL AND len(features) = 8
+  AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))"""
+
+_NEAREST_ROWS_SQL = f"""SELECT r.*, arg_min(c.cluster_id, ({_DIST_SQL.format(a='r.features', b='c.centroid')}, c.cluster_id)) AS cluster_id,
+       min({_DIST_SQL.format(a='r.features', b='c.centroid')}) AS distance
+FROM ({{rows}}) r, ({_MODEL_SQL.format(name='fleet-2026-03')}) c
+GROUP BY ALL"""
+
+STREAM_ASSIGN_SAVED_MODEL_SQL = f"""
+WITH v AS (SELECT row_number() OVER () AS row_key, * FROM ({_VALID_ROWS_SQL}))
+SELECT point_id, arrived_at, cluster_id, distance FROM ({_NEAREST_ROWS_SQL.format(rows='SELECT * FROM v')})
+"""
+
+STREAM_DROP_REDELIVERIES_SQL = "SELECT DISTINCT point_id, source, sent_at, arrived_at, features FROM feature_vectors"
+
+_DISTINCT_VALID_SQL = f"SELECT DISTINCT * FROM ({_VALID_ROWS_SQL})"
+
+STREAM_HOURLY_CLUSTER_COUNTS_SQL = f"""
+SELECT date_trunc('hour', sent_at) AS window_start, cluster_id, count(*) AS n_rows
+FROM ({_NEAREST_ROWS_SQL.format(rows=_DISTINCT_VALID_SQL)}) GROUP BY ALL
+"""
+
+STREAM_LATE_ROWS_BY_SOURCE_SQL = """
+SELECT lower(trim(source)) AS source, CAST(sent_at AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE arrived_at > sent_at + INTERVAL 1 HOUR) AS n_late
+FROM (SELECT DISTINCT * FROM feature_vectors) GROUP BY ALL
+"""
+
+STREAM_DAILY_CENTROID_DRIFT_SQL = f"""
+WITH n AS ({_NEAREST_ROWS_SQL.format(rows=_DISTINCT_VALID_SQL)}),
+g AS (SELECT CAST(arrived_at AS DATE) AS day, cluster_id, count(*) AS n_rows,
+             list_value({", ".join(f"sum(features[{j}])" for j in range(1, 9))}) AS s
+      FROM n GROUP BY ALL),
+m AS (SELECT day, cluster_id, n_rows, list_transform(s, lambda v: v / n_rows) AS mean FROM g)
+SELECT m.day, m.cluster_id, m.n_rows, m.mean, {_DIST_SQL.format(a='m.mean', b='c.centroid')} AS shift
+FROM m JOIN ({_MODEL_SQL.format(name='fleet-2026-03')}) c ON m.cluster_id = c.cluster_id
+"""
+
+VECTORS_CURRENT_UPSERT_STREAM_SQL = _POINTS_SQL
+
+STREAM_CLUSTER_SUMMARIES_UPSERT_SQL = f"""
+SELECT cluster_id, count(*) AS n,
+       list_value({", ".join(f"sum(features[{j}])" for j in range(1, 9))}) AS sum,
+       list_value({", ".join(f"sum(features[{j}] * features[{j}])" for j in range(1, 9))}) AS sumsq
+FROM ({_NEAREST_ROWS_SQL.format(rows=_POINTS_SQL)}) GROUP BY cluster_id
+"""
+
+STREAM_GATE_OUTLIER_DAYS_SQL = f"""
+WITH p AS ({_POINTS_SQL}),
+a AS ({MAHALANOBIS_GATE_ASSIGN_SQL.replace(_LATE_POINTS_SQL, _POINTS_SQL)})
+SELECT CAST(p.sent_at AS DATE) AS day, count(*) AS n_points,
+       count(*) FILTER (WHERE a.cluster_id = -1) AS n_outside,
+       count(*) FILTER (WHERE a.cluster_id = -1) / count(*) AS share
+FROM p JOIN a ON p.point_id = a.point_id GROUP BY ALL
+"""

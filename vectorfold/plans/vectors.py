@@ -112,3 +112,12 @@ SELECT point_id,
          < 0.1 * 4294967296 AS in_sample
 FROM ({LATEST_VALID_VECTORS_SQL})
 """
+
+DIMENSION_PROFILE_SQL = f"""
+WITH p AS ({LATEST_VALID_VECTORS_SQL}),
+e AS (SELECT CAST(g.i - 1 AS INTEGER) AS dim, p.features[g.i] AS value
+      FROM p, range(1, 9) AS g(i))
+SELECT dim, count(value) AS n_points, avg(value) AS mean, stddev_pop(value) AS std,
+       min(value) AS min_value, max(value) AS max_value
+FROM e GROUP BY dim
+"""
