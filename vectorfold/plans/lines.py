@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorfold.operators.kmeans import kmeans
-from vectorfold.session import join_small, read_table, scratch_path
+from vectorfold.session import read_table, scratch_path
 from vectorfold.sources.labels import write_single_json_object
 from vectorfold.sources.lines import (
-    LINE_DIM, chunk_table, ingest_report, invalid_lines, parse_lines, point_table, valid_lines,
+    LINE_DIM, chunk_numbers, chunk_table, ingest_report, invalid_lines, parse_lines, point_table, valid_lines,
 )
 
 
@@ -56,18 +57,20 @@ def repeated_line_ids(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the kept chunk files, parsed, with its chunk number."""
     ls = lines(spark, folder)
-    chunks = chunk_table(files(spark, folder), ls).select("file_name", "chunk_id")
-    return join_small(parse_lines(ls), chunks, "file_name")
+    return parse_lines(ls).join(F.broadcast(chunk_numbers(files(spark, folder), ls)), "file_name")
 
 
 def ingest_chunks(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Ingest the chunk directory into ``out``: a point table partitioned by
     chunk (per id the last valid line by chunk and line number) and a
     quarantine table of invalid lines.  Returns the point table as written."""
-    parsed = parsed_chunks(spark, folder)
-    point_table(parsed, ["chunk_id", "line_no"]).write.partitionBy("chunk_id").parquet(f"{out}/points")
-    parsed.filter(~F.col("valid")).select("file_name", "line_no", "line") \
-        .write.parquet(f"{out}/quarantine")
+    parsed = parsed_chunks(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        point_table(parsed, ["chunk_id", "line_no"]).write.partitionBy("chunk_id").parquet(f"{out}/points")
+        parsed.filter(~F.col("valid")).select("file_name", "line_no", "line") \
+            .write.parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/points")
 
 
@@ -90,11 +93,12 @@ def kmeans_chunk_files(spark: SparkSession, folder: str, k: int = 5) -> DataFram
     writes the labels as one JSON object in id order.  Returns the labels.
     """
     out = scratch_path(spark, "kmeans_chunk_files")
-    parsed = parse_lines(lines(spark, folder))
+    parsed = parse_lines(lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     parsed.filter(~F.col("valid")).select("file_name", "line_no", "line") \
         .write.parquet(f"{out}/quarantine")
     pts = point_table(parsed, ["file_name", "line_no"]).select("point_id", "features")
     pts.write.parquet(f"{out}/points")
+    parsed.unpersist()
     pts = spark.read.parquet(f"{out}/points")
     result, _ = kmeans(pts, k, LINE_DIM)
     labels = pts.select("point_id", result.assign("features")["cluster_id"].alias("cluster_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import is_finite_number
-from vectorfold.session import join_small
+from vectorfold.session import small_copy
 
 # Coordinates per line in the chunk files.
 LINE_DIM = 6
@@ -78,10 +78,14 @@ def chunk_table(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def chunk_numbers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(file_name, chunk_id)`` of the kept chunks, computed once as a small table."""
+    return small_copy(chunk_table(files, lines).select("file_name", "chunk_id"))
+
+
 def lines_with_chunks(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the kept chunk files with their ``chunk_id``."""
-    chunks = chunk_table(files, lines).select("file_name", "chunk_id")
-    return join_small(lines, chunks, "file_name")
+    return lines.join(F.broadcast(chunk_numbers(files, lines)), "file_name")
 
 
 def point_table(parsed: DataFrame, order: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import invalid_vector_reason, nearest_centroid, valid_vector
 from vectorfold.operators.summaries import merge_summaries
+from vectorfold.session import join_small
 from vectorfold.sources.feature_vectors import VECTOR_DIM
 from vectorfold.streaming.vectors import run_until_done, start_files
 
@@ -39,8 +40,14 @@ def visible(states: DataFrame) -> DataFrame:
         F.col("hi.arrived_at").alias("arrived_at"), F.col("hi.features").alias("features"))
 
 
-def latest_states(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """Latest state per point from the change batches (optionally before a batch)."""
+def latest_states(spark: SparkSession, table: str, before: int | None = None,
+                  ids: DataFrame | None = None) -> DataFrame:
+    """Latest state per point from the change batches.
+
+    ``before`` limits the batches read (a replayed batch must not see its own
+    earlier output); ``ids`` limits the points, and is applied before the
+    per-point window so only the history of those points is shuffled.
+    """
     try:
         ch = spark.read.parquet(f"{table}/changes")
     except Exception:
@@ -49,6 +56,8 @@ def latest_states(spark: SparkSession, table: str, before: int | None = None) ->
                                          "lo struct<arrived_at:timestamp_ntz,features:array<double>>")
     if before is not None:
         ch = ch.filter(F.col("batch") < before)
+    if ids is not None:
+        ch = join_small(ch, ids, "point_id", "left_semi")
     w = Window.partitionBy("point_id").orderBy(F.col("batch").desc())
     return ch.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")
 
@@ -97,7 +106,7 @@ def _contributions(points: DataFrame, model: dict, sign: int, dim: int) -> DataF
 def _update_summaries(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
                       model: dict, dim: int) -> None:
     changed = batch.select("point_id")
-    before = latest_states(spark, table, before=batch_id).join(changed, "point_id", "left_semi")
+    before = latest_states(spark, table, before=batch_id, ids=changed)
     old = _contributions(visible(before), model, -1, dim)
     new = _contributions(visible(batch), model, 1, dim)
     delta = old.unionByName(new).groupBy("cluster_id").agg(
