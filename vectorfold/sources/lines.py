@@ -102,23 +102,24 @@ def point_table(parsed: DataFrame, order: list[str]) -> DataFrame:
 def ingest_report(parsed_with_chunks: DataFrame) -> DataFrame:
     """Per chunk: lines, invalid lines, superseded valid lines and points kept.
 
-    The winning line of each id is found by a window keyed by id; the counts
-    are one aggregation by chunk.
+    Only aggregations, each combined map-side: the winning line per id (so an
+    id repeated on many lines never funnels its lines into one task), the
+    winners per chunk, and the line counts per chunk.  Superseded lines are
+    the valid lines that did not win.
     """
-    w = Window.partitionBy("point_id")
-    win = F.max(F.struct("chunk_id", "line_no")).over(w)
-    valid = parsed_with_chunks.filter("valid").select(
-        "chunk_id", (F.struct("chunk_id", "line_no") != win).alias("superseded"))
-    per_valid = valid.groupBy("chunk_id").agg(
-        F.count_if("superseded").alias("n_superseded"),
-        F.count_if(~F.col("superseded")).alias("n_points"),
+    winners = (
+        parsed_with_chunks.filter("valid")
+        .groupBy("point_id").agg(F.max(F.struct("chunk_id", "line_no")).alias("w"))
+        .groupBy(F.col("w.chunk_id").alias("chunk_id")).agg(F.count(F.lit(1)).alias("n_points"))
     )
     per_all = parsed_with_chunks.groupBy("chunk_id", "file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("valid")).alias("n_invalid"),
+        F.count_if("valid").alias("n_valid"),
     )
-    return per_all.join(per_valid, "chunk_id", "left").select(
+    n_points = F.coalesce("n_points", F.lit(0))
+    return per_all.join(winners, "chunk_id", "left").select(
         "chunk_id", "file_name", "n_lines", "n_invalid",
-        F.coalesce("n_superseded", F.lit(0)).alias("n_superseded"),
-        F.coalesce("n_points", F.lit(0)).alias("n_points"),
+        (F.col("n_valid") - n_points).alias("n_superseded"),
+        n_points.alias("n_points"),
     )
