@@ -43,6 +43,16 @@ def nearest_distances(x: np.ndarray, ids: np.ndarray, mat: np.ndarray) -> tuple[
     return dist[np.arange(len(best)), best], ids[best]
 
 
+def _row_groups(keys: pa.Array) -> dict:
+    """Row positions per distinct key of a batch, without a per-row Python loop."""
+    encoded = keys.dictionary_encode()
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    values = encoded.dictionary.to_pylist()
+    order = np.argsort(codes, kind="stable")
+    bounds = np.searchsorted(codes[order], np.arange(len(values) + 1))
+    return {values[j]: order[bounds[j]:bounds[j + 1]] for j in range(len(values))}
+
+
 def nearest_batches(features: str, run_col: str | None, models, dim: int):
     """A ``mapInArrow`` function adding one nearest-centre struct per model name."""
     prepared = _prepared(models)
@@ -55,14 +65,7 @@ def nearest_batches(features: str, run_col: str | None, models, dim: int):
             if col.null_count or (n and not np.all(np.diff(col.offsets.to_numpy()) == dim)):
                 raise ValueError(f"every vector must have exactly {dim} elements")
             x = col.flatten().to_numpy(zero_copy_only=False).reshape(n, dim) if n else np.zeros((0, dim))
-            if run_col is None:
-                groups = {None: np.arange(n)}
-            else:
-                keys = batch.column(run_col).to_pylist()
-                groups: dict = {}
-                for i, key in enumerate(keys):
-                    groups.setdefault(key, []).append(i)
-                groups = {k: np.asarray(v, dtype=np.int64) for k, v in groups.items()}
+            groups = {None: np.arange(n)} if run_col is None else _row_groups(batch.column(run_col))
             arrays = list(batch.columns)
             for name in names:
                 dist = np.zeros(n)
