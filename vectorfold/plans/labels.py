@@ -9,7 +9,7 @@ from vectorfold.functions.vectors import with_gate
 from vectorfold.operators.assign import assign_nearest
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, kmeans, relabel
-from vectorfold.operators.summaries import collect_summaries, describe, summarize
+from vectorfold.operators.summaries import MAX_SUMMARIES, collect_summaries, describe, summarize
 from vectorfold.plans.common import DIM, NEWER_RUN, OLDER_RUN, ROUTE_CUTOFF, points
 from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL
 from vectorfold.session import read_table, scratch_path
@@ -163,6 +163,21 @@ def run_summaries(spark: SparkSession, folder: str, run: str) -> dict:
     return collect_summaries(summarize(members(spark, folder, run), ["cluster_id"], DIM))
 
 
+def both_run_summaries(spark: SparkSession, folder: str) -> tuple[dict, dict]:
+    """Summaries of the older run (main clusters) and the newer run
+    (mini-clusters), aggregated in one job over one join with the points."""
+    m = members(spark, folder).filter(F.col("run_name").isin(OLDER_RUN, NEWER_RUN))
+    rows = summarize(m, ["run_name", "cluster_id"], DIM)
+    both = rows.limit(MAX_SUMMARIES + 1).collect()
+    if len(both) > MAX_SUMMARIES:
+        raise ValueError("too many summaries to route against")
+    ds = {int(r.cluster_id): (int(r.n), [float(v) for v in r["sum"]], [float(v) for v in r.sumsq])
+          for r in both if r.run_name == OLDER_RUN}
+    cs = {int(r.cluster_id): (int(r.n), [float(v) for v in r["sum"]], [float(v) for v in r.sumsq])
+          for r in both if r.run_name == NEWER_RUN}
+    return ds, cs
+
+
 def daily_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Running summaries of the newer run's clusters, grown day by arrival day.
 
@@ -218,8 +233,7 @@ def route_points(pts: DataFrame, ds: dict, cs: dict, dim: int) -> DataFrame:
 
 def route_ds_cs_rs(spark: SparkSession, folder: str) -> DataFrame:
     """Late points routed to main clusters, mini-clusters or the retained set."""
-    ds = run_summaries(spark, folder, OLDER_RUN)
-    cs = run_summaries(spark, folder, NEWER_RUN)
+    ds, cs = both_run_summaries(spark, folder)
     return route_points(late_points(spark, folder), ds, cs, DIM).select(
         "point_id", "kind", "cluster_id")
 
@@ -247,8 +261,7 @@ def compress_points(rs: DataFrame, cs: dict, k: int, dim: int) -> tuple[DataFram
 
 def compress_retained(spark: SparkSession, folder: str) -> DataFrame:
     """Compress the retained late points (k = 35) into the newer run's CS."""
-    ds = run_summaries(spark, folder, OLDER_RUN)
-    cs = run_summaries(spark, folder, NEWER_RUN)
+    ds, cs = both_run_summaries(spark, folder)
     routed = route_points(late_points(spark, folder), ds, cs, DIM)
     rs = routed.filter(F.col("kind") == "RS").select("point_id", "features")
     out, _ = compress_points(rs, cs, 35, DIM)
@@ -257,8 +270,7 @@ def compress_retained(spark: SparkSession, folder: str) -> DataFrame:
 
 def bfr_finalize_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Final merge: each CS takes the label of a DS admitting its mean, or a fresh one."""
-    ds = run_summaries(spark, folder, OLDER_RUN)
-    cs = run_summaries(spark, folder, NEWER_RUN)
+    ds, cs = both_run_summaries(spark, folder)
     mapping = final_cs_labels(cs, ds, DIM)
     return spark.createDataFrame(sorted(mapping.items()), "cs_id int, label int")
 
