@@ -30,12 +30,13 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorfold.functions.vectors import nearest_centroid, with_gate
+from vectorfold.functions.vectors import with_gate
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
-from vectorfold.operators.kmeans import BFR_KMEANS_RULE, kmeans, relabel
+from vectorfold.operators.kmeans import BFR_KMEANS_RULE, farthest_first, kmeans, lloyd, relabel, with_nearest
 from vectorfold.operators.sampling import in_hash_sample
 from vectorfold.operators.summaries import Summary, add_summary, summarize
 
@@ -158,41 +159,54 @@ def _kmeans_clusters(points: DataFrame, k: int, dim: int):
 
 def first_round(spark: SparkSession, chunk: DataFrame, params: BfrParams, path: str,
                 sample: DataFrame | None = None) -> BfrState:
-    """Round 1: DS from a seeded sample, CS and RS from the rest of the chunk."""
+    """Round 1: DS from a seeded sample, CS and RS from the rest of the chunk.
+
+    The two k-means fits (k on the sample, ``cs_factor * k`` on the rest) run
+    as two runs of one multi-run k-means, so they share every pass.
+    """
     state = BfrState(params=params, path=path, round_id=1)
     chunk = chunk.select("point_id", "features")
-    cond = in_hash_sample(F.col("point_id"), params.sample_fraction, params.seed)
-    sampled = sample if sample is not None else chunk.filter(cond)
-    rest = chunk.join(sampled.select("point_id"), "point_id", "left_anti") if sample is not None \
-        else chunk.filter(~cond)
-    ds_fit = _kmeans_clusters(sampled, params.k, params.dim)
-    state.ds = {cid: (st.n, st.total, st.total_sq) for cid, _, _, st in ds_fit.published()}
-    ds_members = sampled.select(
-        "point_id", F.lit("DS").alias("kind"),
-        ds_fit.assign("features")["cluster_id"].alias("cluster_id"),
-        F.lit(None).cast("array<double>").alias("features"),
-    )
-    if rest.limit(1).count() == 0:
-        rest_rows = spark.createDataFrame([], "point_id bigint, kind string, cluster_id int, features array<double>")
+    if sample is None:
+        part = in_hash_sample(F.col("point_id"), params.sample_fraction, params.seed).cast("int")
+        tagged = chunk.withColumn("_part", part)
     else:
-        cs_fit = _kmeans_clusters(rest, params.cs_factor * params.k, params.dim)
+        ids = sample.select("point_id", F.lit(1).alias("_s"))
+        tagged = chunk.join(ids, "point_id", "left").select(
+            "point_id", "features", F.coalesce("_s", F.lit(0)).alias("_part"))
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ks = {1: params.k, 0: params.cs_factor * params.k}
+        seeds = farthest_first(tagged, ks, params.seed, run_col="_part")
+        if 1 not in seeds:
+            raise ValueError("the sample of the first chunk is empty")
+        init = {r: {s.seed_no: s.features for s in ss} for r, ss in seeds.items()}
+        fits = lloyd(tagged, init, params.dim, run_col="_part", persist=False, **BFR_KMEANS_RULE)
+    finally:
+        tagged.unpersist()
+    ds_fit, cs_fit = fits[1], fits.get(0)
+    state.ds = {cid: (st.n, st.total, st.total_sq) for cid, _, _, st in ds_fit.published()}
+    models = {"_ds": {None: ds_fit.centroids}}
+    cs_ids: dict[int, int] = {}
+    if cs_fit is not None:
         multi = {c: st for c, st in cs_fit.stats.items() if st.n > 1}
         order = sorted(multi, key=lambda c: (multi[c].min_id, c))
         cs_ids = {c: i for i, c in enumerate(order)}
         state.cs = {cs_ids[c]: (multi[c].n, multi[c].total, multi[c].total_sq) for c in order}
-        near = relabel(nearest_centroid("features", cs_fit.centroids)["cluster_id"],
-                       {c: cs_ids.get(c, -1) for c in cs_fit.centroids})
-        rest_rows = rest.select("point_id", near.alias("_c"), "features").select(
-            "point_id",
-            F.when(F.col("_c") == -1, F.lit("RS")).otherwise(F.lit("CS")).alias("kind"),
-            "_c", "features",
-        ).select("point_id", "kind", F.col("_c").cast("int").alias("cluster_id"),
-                 F.when(F.col("kind") == "RS", F.col("features")).alias("features"))
+        models["_cs"] = {None: cs_fit.centroids}
+    scored = with_nearest(tagged, "features", models, None)
+    ds_label = relabel(F.col("_ds.cluster_id"), ds_fit.renumber)
+    cs_label = (relabel(F.col("_cs.cluster_id"), {c: cs_ids.get(c, -1) for c in cs_fit.centroids})
+                if cs_fit is not None else F.lit(-1))
+    in_sample = F.col("_part") == 1
+    cid = F.when(in_sample, ds_label).otherwise(cs_label).cast("int")
+    kind = F.when(in_sample, F.lit("DS")).when(cid == -1, F.lit("RS")).otherwise(F.lit("CS"))
+    rows = scored.select("point_id", kind.alias("kind"), cid.alias("cluster_id"),
+                         F.when(kind == "RS", F.col("features")).alias("features"))
     part = f"{path}/routed/round={state.round_id}/part=0"
-    ds_members.unionByName(rest_rows).write.mode("overwrite").parquet(part)
+    rows.write.mode("overwrite").parquet(part)
     state.member_parts.append(part)
     state.rs_parts.append(part)
-    state.n_seen = spark.read.parquet(part).count()
+    state.n_seen = sum(f.n_points for f in fits.values())
     state.report.append(state.report_row())
     return state
 
