@@ -160,10 +160,10 @@ def with_nearest(
     nearest centre of the row's run (null where the run has no such model)."""
     runs = {r for per_run in models.values() for r in per_run}
     struct_type = "STRUCT<distance: DOUBLE, cluster_id: INT>"
-    # Code size of the literal form: all models of one row are evaluated in
-    # the same generated method.
-    terms = sum(max((len(c) * len(next(iter(c.values()))) for c in per_run.values() if c), default=0)
-                for per_run in models.values())
+    # Code size of the literal form: every model of every run is part of the
+    # same generated code (one CASE branch per run).
+    terms = sum(len(c) * len(next(iter(c.values())))
+                for per_run in models.values() for c in per_run.values() if c)
     centres = sum(len(c) for per_run in models.values() for c in per_run.values() if c)
     if (terms > LITERAL_MAX_TERMS or (run_col is not None and len(runs) > LITERAL_MAX_RUNS)) \
             and centres <= KERNEL_MAX_CENTRES:
