@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from vectorfold.operators.bfr import BfrParams, finalize, first_round, next_round
 from vectorfold.session import scratch_path
 
+# Made-up one-dimensional points, worked through by hand.
 CHUNK1 = {1: -1, 2: 1, 3: 99, 4: 101, 5: -0.5, 6: 0.5, 7: 48, 8: 52, 9: 99.5, 10: 100.5, 11: 500}
 CHUNK2 = {12: 0.25, 13: 101.5, 14: 51, 15: 200, 16: 202, 17: 45, 18: 55, 19: 900}
 

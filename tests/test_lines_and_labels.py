@@ -9,6 +9,7 @@ from vectorfold.sources.lines import chunk_table, parse_lines
 
 
 def test_parse_lines(spark):
+    # Made-up lines covering each way a line can be malformed.
     lines = [
         ("f", 1, "7,1.5,-2,1e3"),
         ("f", 2, " 8 , +1.5 ,1.5000, 1.5e0\r"),
@@ -43,6 +44,7 @@ def test_chunk_order_is_byte_order_and_skips_entries(spark):
 
 
 def test_label_object_round_trip(spark, scratch):
+    # Made-up label-file entries, one key written twice.
     entries = spark.createDataFrame(
         [("r", 0, "10", 1), ("r", 1, "2", -1), ("r", 2, "2", 3), ("r", 3, "7", 0), ("s", 0, "5", 4)],
         "run_name string, file_pos bigint, point_key string, cluster_id int")
