@@ -53,7 +53,8 @@ def test_current_table_is_batch_independent(spark, scratch):
         path = scratch_path(spark, "current")
         stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", files) \
             .option("recursiveFileLookup", "true").parquet(src)
-        cur.upsert_current(stream, f"{path}/table", f"{path}/ckpt", summaries_model={0: [0.0] * 8, 1: [30.0] * 8})
+        cur.upsert_current(stream, f"{path}/table", f"{path}/ckpt", summaries_model={0: [0.0] * 8, 1: [30.0] * 8},
+                           compact_every=2)
         out[files] = sorted(tuple(r) for r in cur.current_table(spark, f"{path}/table").collect())
         sums = {r.cluster_id: r.n for r in cur.latest_summaries(spark, f"{path}/table").collect()}
         assert sum(sums.values()) == len(out[files])

@@ -40,20 +40,42 @@ def visible(states: DataFrame) -> DataFrame:
         F.col("hi.arrived_at").alias("arrived_at"), F.col("hi.features").alias("features"))
 
 
+_STATE_SCHEMA = ("point_id bigint, hi struct<arrived_at:timestamp_ntz,features:array<double>,"
+                 "source:string,sent_at:timestamp_ntz>, lo struct<arrived_at:timestamp_ntz,"
+                 "features:array<double>>, batch bigint")
+
+
+def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return spark.createDataFrame([], _STATE_SCHEMA)
+
+
+def _latest_snapshot(spark: SparkSession, table: str, before: int | None) -> int | None:
+    snaps = _read_or_empty(spark, f"{table}/snapshots")
+    if "upto" not in snaps.columns:
+        return None
+    if before is not None:
+        snaps = snaps.filter(F.col("upto") < before)
+    return snaps.agg(F.max("upto")).collect()[0][0]
+
+
 def latest_states(spark: SparkSession, table: str, before: int | None = None,
                   ids: DataFrame | None = None) -> DataFrame:
-    """Latest state per point from the change batches.
+    """Latest state per point: the last snapshot plus the change batches after it.
 
     ``before`` limits the batches read (a replayed batch must not see its own
     earlier output); ``ids`` limits the points, and is applied before the
     per-point window so only the history of those points is shuffled.
     """
-    try:
-        ch = spark.read.parquet(f"{table}/changes")
-    except Exception:
-        return spark.createDataFrame([], "point_id bigint, hi struct<arrived_at:timestamp_ntz,"
-                                         "features:array<double>,source:string,sent_at:timestamp_ntz>, "
-                                         "lo struct<arrived_at:timestamp_ntz,features:array<double>>")
+    upto = _latest_snapshot(spark, table, before)
+    ch = _read_or_empty(spark, f"{table}/changes").select("point_id", "hi", "lo", F.col("batch").cast("bigint"))
+    if upto is not None:
+        ch = ch.filter(F.col("batch") > upto)
+        snap = spark.read.parquet(f"{table}/snapshots").filter(F.col("upto") == upto) \
+            .select("point_id", "hi", "lo", F.lit(upto).cast("bigint").alias("batch"))
+        ch = snap.unionByName(ch)
     if before is not None:
         ch = ch.filter(F.col("batch") < before)
     if ids is not None:
@@ -62,25 +84,35 @@ def latest_states(spark: SparkSession, table: str, before: int | None = None,
     return ch.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")
 
 
+def compact(spark: SparkSession, table: str, upto: int) -> None:
+    """Fold every change up to batch ``upto`` into one snapshot, so readers
+    start from it instead of the whole change history."""
+    latest_states(spark, table, before=upto + 1).write.mode("overwrite") \
+        .parquet(f"{table}/snapshots/upto={upto}")
+
+
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The current-vector table: one latest valid vector per point."""
     return visible(latest_states(spark, table))
 
 
 def upsert_current(stream: DataFrame, table: str, checkpoint: str, dim: int = VECTOR_DIM,
-                   summaries_model: dict | None = None) -> None:
+                   summaries_model: dict | None = None, compact_every: int = 20) -> None:
     """Run the current-table upsert until the available input is consumed.
 
     With ``summaries_model`` (centre id -> centre), the job also maintains
     ``summaries/batch=<id>``: count, per-dimension sum and sum of squares of
     the current points per nearest centre.  A point whose vector is
     superseded has its old contribution subtracted and the new one added.
+    Every ``compact_every`` batches the change log is folded into a snapshot.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if summaries_model is not None:
             _update_summaries(spark, batch, batch_id, table, summaries_model, dim)
         batch.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, table, batch_id)
 
     bad = stream.select("point_id", "source", "sent_at", "arrived_at", "features",
                         invalid_vector_reason(F.col("features"), dim).alias("reason")) \
