@@ -272,11 +272,16 @@ def next_round(spark: SparkSession, state: BfrState, chunk: DataFrame) -> BfrSta
         dsg, csg = F.col("_ds"), F.col("_cs")
         kind = F.when(dsg.isNotNull(), F.lit("DS")).when(csg.isNotNull(), F.lit("CS")).otherwise(F.lit("RS"))
         cid = F.coalesce(dsg["cluster_id"], csg["cluster_id"], F.lit(-1)).cast("int")
-        routed = gated.select("point_id", kind.alias("kind"), cid.alias("cluster_id"), "features")
+        routed = gated.select("point_id", kind.alias("kind"), cid.alias("cluster_id"), "features") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         part = f"{st.path}/routed/round={st.round_id}/part={b}"
-        routed.write.mode("overwrite").parquet(part)
-        written = spark.read.parquet(part)
-        sums = _summaries_of(written, p.dim)
+        # Coordinates are kept only for retained points; the others live on
+        # in their cluster's summary.
+        routed.select("point_id", "kind", "cluster_id",
+                      F.when(F.col("kind") == "RS", F.col("features")).alias("features")) \
+            .write.mode("overwrite").parquet(part)
+        sums = _summaries_of(routed, p.dim)
+        routed.unpersist()
         for (kd, c), s in sums.items():
             if kd == "DS":
                 st.ds[c] = add_summary(st.ds[c], s)
