@@ -319,16 +319,20 @@ def summaries_frame(spark: SparkSession, state: BfrState) -> DataFrame:
 
 
 def run_chunks(spark: SparkSession, points: DataFrame, params: BfrParams, path: str,
-               chunk_col: str = "chunk_id") -> BfrState:
+               chunk_col: str = "chunk_id", partitioned: bool = False) -> BfrState:
     """The whole method over ``points`` with a chunk number, in chunk order.
 
-    The points are first written to the state folder partitioned by chunk, so
-    every round reads only its own chunk.
+    Unless ``points`` is already read from a table partitioned by the chunk
+    column (``partitioned=True``), it is first written to the state folder
+    partitioned by chunk, so every round reads only its own chunk.
     """
-    staged = f"{path}/chunks"
-    points.select("point_id", "features", F.col(chunk_col).alias("chunk")) \
-        .write.mode("overwrite").partitionBy("chunk").parquet(staged)
-    data = spark.read.parquet(staged)
+    if partitioned:
+        data = points.select("point_id", "features", F.col(chunk_col).alias("chunk"))
+    else:
+        staged = f"{path}/chunks"
+        points.select("point_id", "features", F.col(chunk_col).alias("chunk")) \
+            .write.mode("overwrite").partitionBy("chunk").parquet(staged)
+        data = spark.read.parquet(staged)
     chunk_ids = [r.chunk for r in data.select("chunk").distinct().orderBy("chunk").collect()]
     if not chunk_ids:
         raise ValueError("no points to cluster")

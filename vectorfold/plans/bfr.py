@@ -27,7 +27,9 @@ def chunk_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_on_chunks(spark: SparkSession, folder: str, sub_batches: int = 1) -> BfrState:
     params = BfrParams(k=CHUNK_K, dim=LINE_DIM, sub_batches=sub_batches)
-    return run_chunks(spark, chunk_points(spark, folder), params, scratch_path(spark, "bfr_chunks"))
+    # The point table is written partitioned by chunk, so rounds read only their chunk.
+    return run_chunks(spark, chunk_points(spark, folder), params, scratch_path(spark, "bfr_chunks"),
+                      partitioned=True)
 
 
 def bfr_first_round(spark: SparkSession, folder: str) -> DataFrame:
