@@ -56,10 +56,10 @@ def route(
             spare = patterns[pattern]
             while spare > 0:
                 # Breadth-first search for a source with room, over sources whose words could move.
-                back, queue, goal = {s: None for s in pattern if s in left}, [s for s in pattern if s in left], None
+                back, queue, goal = {s: None for s in pattern if s in left}, [s for s in pattern if s in left], []
                 for s in queue:
                     if left[s] > 0:
-                        goal = s
+                        goal = [s]  # null is a source too
                         break
                     for node, flows in sent.items():
                         if flows.get(s, 0) > 0:
@@ -67,9 +67,9 @@ def route(
                                 if other in left and other not in back:
                                     back[other] = (s, node)
                                     queue.append(other)
-                if goal is None:
+                if not goal:
                     break
-                path, at, amount = [], goal, min(spare, left[goal])
+                path, at, amount = [], goal[0], min(spare, left[goal[0]])
                 while back[at]:
                     path.append((at, *back[at]))
                     amount = min(amount, sent[back[at][1]][back[at][0]])
@@ -78,7 +78,7 @@ def route(
                     sent[node][to] += amount
                     sent[node][out_of] -= amount
                 sent[(pattern, r)][at] += amount
-                left[goal] -= amount
+                left[goal[0]] -= amount
                 spare -= amount
     return sent
 
