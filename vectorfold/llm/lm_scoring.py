@@ -20,7 +20,8 @@ HEAD_SHARE = 1e-6
 # Grams below this share of the training bytes leave the trie: each level keeps
 # at most ten million, and in practice far fewer.
 GRAM_SHARE = 1e-7
-COUNTED_AT_ONCE = 2_000_000
+COUNTED_AT_ONCE = 700_000
+SLICE_BYTES = 2 << 20
 END = b""
 
 
@@ -46,7 +47,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.fromiter(map(word_hash, words), np.int64, len(words))
         return out(False, keys, np.fromiter(words.values(), np.int64, len(words)))
 
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         split = [tokens(t) for t in batch.column("text").to_pylist()]
         for found in split:
             words.update(found)
@@ -107,7 +108,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, trie = shared.value
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             split = [tokens(t) for t in batch.column("text").to_pylist()]
             score = trie.score([b" ".join(found) for found in split])
             names = {w: i for i, w in enumerate({END}.union(*split))}
