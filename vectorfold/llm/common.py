@@ -32,7 +32,7 @@ def training_row(key: Column, folds: int, held_out: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds != held_out
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``most`` bytes of ``column``."""
     for batch in batches:
         rows = max(1, batch.num_rows)

@@ -53,7 +53,7 @@ SWITCH_PENALTY = 8.0
 # A script counts as a language's own from this share of its words on.
 SCRIPT_SHARE = 0.01
 # Scores of words are remembered between texts until there are so many.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 100_000
 UNKNOWN = "und"
 
 

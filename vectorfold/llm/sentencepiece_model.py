@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 SPACE = "▁"
-WORDS_KEPT = 200_000
+WORDS_KEPT = 100_000
 SHORT = 48
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
