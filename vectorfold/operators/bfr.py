@@ -39,6 +39,7 @@ from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, farthest_first, kmeans, lloyd, relabel, with_nearest
 from vectorfold.operators.sampling import in_hash_sample
 from vectorfold.operators.summaries import Summary, add_summary, summarize
+from vectorfold.session import read_if_present
 
 REPORT_COLUMNS = [
     "round_id", "nof_cluster_discard", "nof_point_discard",
@@ -104,9 +105,8 @@ class BfrState:
     @staticmethod
     def load(spark: SparkSession, path: str, round_id: int | None = None) -> BfrState | None:
         """The committed state after ``round_id`` (default: the latest), if any."""
-        try:
-            df = spark.read.parquet(f"{path}/state")
-        except Exception:
+        df = read_if_present(spark, f"{path}/state")
+        if df is None:
             return None
         if round_id is not None:
             df = df.filter(F.col("round_id") == round_id)

@@ -34,9 +34,13 @@ def summarize(members: DataFrame, keys: Sequence[str], dim: int,
 
 def merge_summaries(base: DataFrame, delta: DataFrame, keys: Sequence[str], dim: int) -> DataFrame:
     """Add two summary tables element-wise by key."""
-    both = base.select(*keys, "n", "sum", "sumsq").unionByName(
-        delta.select(*keys, "n", "sum", "sumsq"))
-    return both.groupBy(*keys).agg(
+    return add_summaries(base.select(*keys, "n", "sum", "sumsq").unionByName(
+        delta.select(*keys, "n", "sum", "sumsq")), keys, dim)
+
+
+def add_summaries(parts: DataFrame, keys: Sequence[str], dim: int) -> DataFrame:
+    """Add up the summaries of disjoint member sets by key."""
+    return parts.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.array(*[F.sum(F.col("sum").getItem(j)) for j in range(dim)]).alias("sum"),
         F.array(*[F.sum(F.col("sumsq").getItem(j)) for j in range(dim)]).alias("sumsq"),

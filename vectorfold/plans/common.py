@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vectorfold.session import read_table
 from vectorfold.sources.feature_vectors import VECTOR_DIM, current_points
@@ -23,6 +24,11 @@ LATE_CUTOFF = dt.datetime(2026, 3, 20)
 ROUTE_CUTOFF = dt.datetime(2026, 3, 22)
 
 
+def wall_time(moment: dt.datetime) -> Column:
+    """A literal without time zone, so that the session's zone does not shift it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def vectors(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feature_vectors")
 

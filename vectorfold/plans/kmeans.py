@@ -11,7 +11,7 @@ from vectorfold.operators.kmeans import (
 )
 from vectorfold.operators.metrics import approximate_silhouette, centroid_silhouette
 from vectorfold.operators.sampling import in_hash_sample
-from vectorfold.plans.common import DIM, LATE_CUTOFF, current_model, points
+from vectorfold.plans.common import DIM, LATE_CUTOFF, current_model, points, wall_time
 from vectorfold.session import join_small, scratch_path
 from vectorfold.sources.feature_vectors import normalise_source
 
@@ -174,10 +174,10 @@ def kmeans_sample_fit_assign(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_fit_early_score_late(spark: SparkSession, folder: str) -> DataFrame:
     """Fit k = 7 on points measured before the cut-off; score the later ones."""
     pts = points(spark, folder)
-    early = pts.filter(F.col("sent_at") < F.lit(LATE_CUTOFF)).select("point_id", "features")
+    early = pts.filter(F.col("sent_at") < wall_time(LATE_CUTOFF)).select("point_id", "features")
     result, _ = kmeans(early, K, DIM)
     near = result.assign("features")
-    return pts.filter(F.col("sent_at") >= F.lit(LATE_CUTOFF)).select(
+    return pts.filter(F.col("sent_at") >= wall_time(LATE_CUTOFF)).select(
         "point_id", near["cluster_id"].alias("cluster_id"), near["distance"].alias("distance"))
 
 

@@ -10,7 +10,7 @@ from vectorfold.operators.assign import assign_nearest
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, kmeans, relabel
 from vectorfold.operators.summaries import MAX_SUMMARIES, collect_summaries, describe, summarize
-from vectorfold.plans.common import DIM, NEWER_RUN, OLDER_RUN, ROUTE_CUTOFF, points
+from vectorfold.plans.common import DIM, NEWER_RUN, OLDER_RUN, ROUTE_CUTOFF, points, wall_time
 from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL
 from vectorfold.session import read_table, scratch_path
 from vectorfold.sources.labels import (
@@ -92,7 +92,7 @@ def adjusted_rand_index_runs(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("n") * (F.col("b") - 1) / 2).alias("sb"),
     )
     total = F.coalesce(F.col("total"), F.lit(0.0))
-    expected = F.col("sa") * F.col("sb") / (total * (total - 1) / 2)
+    expected = F.try_divide(F.col("sa") * F.col("sb"), total * (total - 1) / 2)
     maximum = (F.col("sa") + F.col("sb")) / 2
     ari = F.when((maximum == expected) | expected.isNull(), F.lit(None).cast("double")) \
         .otherwise((F.col("s") - expected) / (maximum - expected))
@@ -209,7 +209,7 @@ def daily_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_points(spark: SparkSession, folder: str) -> DataFrame:
-    return points(spark, folder).filter(F.col("arrived_at") >= F.lit(ROUTE_CUTOFF))
+    return points(spark, folder).filter(F.col("arrived_at") >= wall_time(ROUTE_CUTOFF))
 
 
 def mahalanobis_gate_assign(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,6 +242,8 @@ def compress_points(rs: DataFrame, cs: dict, k: int, dim: int) -> tuple[DataFram
     """Compress retained points: k-means on them, then fold each multi-point
     cluster into an admitting CS or a new one.  Returns the points with kind
     and cluster_id, and the new CS summaries."""
+    if rs.isEmpty():
+        return rs.select("*", F.lit("RS").alias("kind"), F.lit(-1).alias("cluster_id")), cs
     result, _ = kmeans(rs.select("point_id", "features"), k, dim, **BFR_KMEANS_RULE)
     minis = [
         (cid, (st.n, st.total, st.total_sq))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorfold.operators.kmeans import kmeans
-from vectorfold.session import read_table, scratch_path
+from vectorfold.session import join_small, read_table, scratch_path
 from vectorfold.sources.labels import write_single_json_object
 from vectorfold.sources.lines import (
     LINE_DIM, chunk_numbers, chunk_table, ingest_report, invalid_lines, parse_lines, point_table, valid_lines,
@@ -57,7 +57,7 @@ def repeated_line_ids(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the kept chunk files, parsed, with its chunk number."""
     ls = lines(spark, folder)
-    return parse_lines(ls).join(F.broadcast(chunk_numbers(files(spark, folder), ls)), "file_name")
+    return join_small(parse_lines(ls), chunk_numbers(files(spark, folder), ls), "file_name")
 
 
 def ingest_chunks(spark: SparkSession, folder: str, out: str) -> DataFrame:

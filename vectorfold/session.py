@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +59,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def small_copy(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a small result once and return it as a local table.
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write a result once to the checkpoint root and read it from there.
 
-    Used for lists that are small by nature (chunk files, models), so that
-    later joins broadcast it without recomputing the plan that produced it.
+    Later joins then neither recompute the plan that produced it nor limit its
+    size.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other failure to read is raised: taking it for an empty table would
+    make a job start again over its own state.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # The second condition is a folder without data files.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

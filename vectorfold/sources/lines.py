@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import is_finite_number
-from vectorfold.session import small_copy
+from vectorfold.session import stored_copy
 
 # Coordinates per line in the chunk files.
 LINE_DIM = 6
 
 # An integer id: optional sign, ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal or exponent number in ASCII: no nan, inf, hex or Unicode digits.
-NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _fields(line: Column) -> Column:
@@ -79,13 +79,8 @@ def chunk_table(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def chunk_numbers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(file_name, chunk_id)`` of the kept chunks, computed once as a small table."""
-    return small_copy(chunk_table(files, lines).select("file_name", "chunk_id"))
-
-
-def lines_with_chunks(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines of the kept chunk files with their ``chunk_id``."""
-    return lines.join(F.broadcast(chunk_numbers(files, lines)), "file_name")
+    """``(file_name, chunk_id)`` of the kept chunks, computed once and stored."""
+    return stored_copy(chunk_table(files, lines).select("file_name", "chunk_id"), "chunks")
 
 
 def point_table(parsed: DataFrame, order: list[str]) -> DataFrame:

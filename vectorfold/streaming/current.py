@@ -13,16 +13,21 @@ Invalid rows go to a quarantine table through an exactly-once file sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import invalid_vector_reason, nearest_centroid, valid_vector
-from vectorfold.operators.summaries import merge_summaries
-from vectorfold.session import join_small
+from vectorfold.operators.summaries import add_summaries, summarize
+from vectorfold.session import join_small, read_if_present
 from vectorfold.sources.feature_vectors import VECTOR_DIM
 from vectorfold.streaming.vectors import run_until_done, start_files
 
 
+# Summaries are kept by bucket of the point id, so that a correction costs the
+# recomputation of one bucket.
+SUMMARY_BUCKETS = 1024
+
+
 def point_states(stream: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     """Streaming aggregation of the valid rows into per-point states."""
     valid = stream.filter(valid_vector(F.col("features"), dim))
@@ -46,10 +51,8 @@ _STATE_SCHEMA = ("point_id bigint, hi struct<arrived_at:timestamp_ntz,features:a
 
 
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], _STATE_SCHEMA)
+    found = read_if_present(spark, path)
+    return spark.createDataFrame([], _STATE_SCHEMA) if found is None else found
 
 
 def _latest_snapshot(spark: SparkSession, table: str, before: int | None) -> int | None:
@@ -102,15 +105,18 @@ def upsert_current(stream: DataFrame, table: str, checkpoint: str, dim: int = VE
 
     With ``summaries_model`` (centre id -> centre), the job also maintains
     ``summaries/batch=<id>``: count, per-dimension sum and sum of squares of
-    the current points per nearest centre.  A point whose vector is
-    superseded has its old contribution subtracted and the new one added.
+    the current points per nearest centre, recomputed for the id buckets that
+    a batch touches.
     Every ``compact_every`` batches the change log is folded into a snapshot.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The stateful batch is evaluated once; what follows reads the stored rows.
+        changes = f"{table}/changes/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(changes)
         if summaries_model is not None:
-            _update_summaries(spark, batch, batch_id, table, summaries_model, dim)
-        batch.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+            stored = spark.read.schema(batch.schema).parquet(changes)
+            _update_summaries(spark, stored, batch_id, table, summaries_model, dim)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, table, batch_id)
 
@@ -124,39 +130,35 @@ def upsert_current(stream: DataFrame, table: str, checkpoint: str, dim: int = VE
     run_until_done(q2)
 
 
-def _contributions(points: DataFrame, model: dict, sign: int, dim: int) -> DataFrame:
-    near = nearest_centroid("features", model)
-    x = F.col("features")
-    return points.select(
-        near["cluster_id"].alias("cluster_id"),
-        F.lit(sign).alias("n"),
-        F.array(*[x[j] * F.lit(float(sign)) for j in range(dim)]).alias("sum"),
-        F.array(*[x[j] * x[j] * F.lit(float(sign)) for j in range(dim)]).alias("sumsq"),
-    )
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("point_id"), F.lit(SUMMARY_BUCKETS)).cast("int")
 
 
 def _update_summaries(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
                       model: dict, dim: int) -> None:
-    changed = batch.select("point_id")
-    before = latest_states(spark, table, before=batch_id, ids=changed)
-    old = _contributions(visible(before), model, -1, dim)
-    new = _contributions(visible(batch), model, 1, dim)
-    delta = old.unionByName(new).groupBy("cluster_id").agg(
-        F.sum("n").alias("n"),
-        F.array(*[F.sum(F.col("sum")[j]) for j in range(dim)]).alias("sum"),
-        F.array(*[F.sum(F.col("sumsq")[j]) for j in range(dim)]).alias("sumsq"),
-    )
-    try:
-        prev = spark.read.parquet(f"{table}/summaries").filter(F.col("batch") < batch_id)
-        last = prev.agg(F.max("batch")).collect()[0][0]
-        base = prev.filter(F.col("batch") == last).drop("batch") if last is not None else None
-    except Exception:
-        base = None
-    merged = delta if base is None else merge_summaries(base, delta, ["cluster_id"], dim)
-    merged.write.mode("overwrite").parquet(f"{table}/summaries/batch={batch_id}")
-
+    """Recompute the summaries of every id bucket that the batch touches.
 
-def latest_summaries(spark: SparkSession, table: str) -> DataFrame:
+    Nothing is ever subtracted: taking a huge square out of a sum would wipe
+    out the small ones beside it.
+    """
+    touched = [r[0] for r in batch.select(_bucket()).distinct().collect()]
+    others = latest_states(spark, table, before=batch_id).filter(_bucket().isin(touched)) \
+        .join(batch.select("point_id"), "point_id", "left_anti")
+    current = visible(others.unionByName(batch.select("point_id", "hi", "lo")))
+    near = nearest_centroid("features", model)
+    found = summarize(current.select(_bucket().alias("bucket"), near["cluster_id"].alias("cluster_id"), "features"),
+                      ["bucket", "cluster_id"], dim)
+    stored = read_if_present(spark, f"{table}/summaries")
+    if stored is not None:
+        stored = stored.filter(F.col("batch") < batch_id)
+        last = stored.agg(F.max("batch")).collect()[0][0]
+        found = found.unionByName(
+            stored.filter((F.col("batch") == last) & ~F.col("bucket").isin(touched)).drop("batch"))
+    found.write.mode("overwrite").parquet(f"{table}/summaries/batch={batch_id}")
+
+
+def latest_summaries(spark: SparkSession, table: str, dim: int = VECTOR_DIM) -> DataFrame:
+    """Count, sum and sum of squares of the current points per nearest centre."""
     df = spark.read.parquet(f"{table}/summaries")
     last = df.agg(F.max("batch")).collect()[0][0]
-    return df.filter(F.col("batch") == last).drop("batch").filter(F.col("n") > 0)
+    return add_summaries(df.filter(F.col("batch") == last), ["cluster_id"], dim)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vectorfold.functions.vectors import valid_vector
 from vectorfold.operators.bfr import BfrParams, BfrState, first_round, next_round
 from vectorfold.operators.kmeans import farthest_first, lloyd
+from vectorfold.session import read_if_present
 from vectorfold.sources.feature_vectors import VECTOR_DIM, latest_per_point
 from vectorfold.streaming.vectors import run_until_done
 
@@ -40,17 +41,13 @@ def stage_days(stream: DataFrame, staging: str, checkpoint: str, dim: int = VECT
 
 
 def _last_batch(spark: SparkSession, staging: str) -> int:
-    try:
-        return spark.read.parquet(staging).agg(F.max("batch")).collect()[0][0] or 0
-    except Exception:
-        return 0
+    staged = read_if_present(spark, staging)
+    return 0 if staged is None else staged.agg(F.max("batch")).collect()[0][0] or 0
 
 
 def staged_days(spark: SparkSession, staging: str) -> list:
-    try:
-        return [r.day for r in spark.read.parquet(staging).select("day").distinct().orderBy("day").collect()]
-    except Exception:
-        return []
+    staged = read_if_present(spark, staging)
+    return [] if staged is None else [r.day for r in staged.select("day").distinct().orderBy("day").collect()]
 
 
 def _day_points(spark: SparkSession, staging: str, days: list) -> DataFrame:
@@ -79,10 +76,8 @@ def daily_kmeans(stream: DataFrame, path: str, k: int = 7, dim: int = VECTOR_DIM
     staging, models = f"{path}/staging", f"{path}/models"
 
     def done_days(spark):
-        try:
-            return {r.day for r in spark.read.parquet(models).select("day").distinct().collect()}
-        except Exception:
-            return set()
+        fitted = read_if_present(spark, models)
+        return set() if fitted is None else {r.day for r in fitted.select("day").distinct().collect()}
 
     def step(spark: SparkSession, batch_id: int, final: bool) -> None:
         days = staged_days(spark, staging)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -98,6 +98,12 @@ def assign_stream(stream: DataFrame, centres: dict, dim: int = VECTOR_DIM) -> Da
         near["distance"].alias("distance"))
 
 
+def hour_start(column: str) -> Column:
+    """Start of the hour of a time without zone, whatever the session's zone."""
+    parts = (F.year, F.month, F.day, F.hour)
+    return F.make_timestamp_ntz(*(part(column) for part in parts), F.lit(0), F.lit(0))
+
+
 def hourly_cluster_counts(stream: DataFrame, centres: dict, dim: int = VECTOR_DIM) -> DataFrame:
     """Distinct valid rows per event-time hour and nearest centre.
 
@@ -107,7 +113,7 @@ def hourly_cluster_counts(stream: DataFrame, centres: dict, dim: int = VECTOR_DI
     near = nearest_centroid("features", centres)
     rows = distinct_rows(stream).filter(valid_vector(F.col("features"), dim))
     return rows.groupBy(
-        F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("window_start"),
+        hour_start("sent_at").alias("window_start"),
         near["cluster_id"].alias("cluster_id"),
     ).agg(F.count(F.lit(1)).alias("n_rows"))
 
