@@ -16,7 +16,8 @@ from vectorfold.llm.components import connected_components
 from vectorfold.llm.vectors import bounded_sample, matrix, usable_vectors
 
 SAMPLE_ROWS = 10_000
-ROWS_PER_CELL = 64
+# Small cells make each vector look up many of them, and each look-up is a stored copy.
+ROWS_PER_CELL = 2048
 MAX_CODEBOOK = 64
 CHUNK_ROWS = 1024
 
