@@ -10,9 +10,10 @@ from vectorfold.operators.kmeans import (
     BFR_KMEANS_RULE, KMeansResult, farthest_first, kmeans, lloyd, with_nearest,
 )
 from vectorfold.operators.metrics import approximate_silhouette, centroid_silhouette
+from vectorfold.operators.quantiles import coordinate_quantiles
 from vectorfold.operators.sampling import in_hash_sample
 from vectorfold.plans.common import DIM, LATE_CUTOFF, current_model, points, wall_time
-from vectorfold.session import join_small, scratch_path
+from vectorfold.session import join_small, scratch_path, stored_copy
 from vectorfold.sources.feature_vectors import normalise_source
 
 K = 7
@@ -55,6 +56,26 @@ def kmeans_vector_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def kmeans_without_extremes(spark: SparkSession, folder: str, k: int = K, fence: float = 3.0) -> DataFrame:
+    """k = 7 labels after setting extreme points aside, written as a table.
+
+    Farthest-first seeding picks outliers first, which leaves nearly all points
+    in one cluster.  So points with a coordinate more than ``fence``
+    interquartile ranges outside the quartiles get -1 and take no part.
+    """
+    pts = stored_copy(points(spark, folder).select("point_id", "features"), "current_points")
+    extreme = F.lit(False)
+    for j, (q1, q3) in enumerate(coordinate_quantiles(pts, DIM, [0.25, 0.75])):
+        x, reach = F.col("features")[j], fence * (q3 - q1)
+        extreme = extreme | (x < q1 - reach) | (x > q3 + reach)
+    kept = pts.filter(~extreme)
+    label = F.lit(-1)
+    if not kept.isEmpty():
+        result, _ = kmeans(kept, k, DIM)
+        label = F.when(extreme, label).otherwise(result.assign("features")["cluster_id"])
+    return stored_copy(pts.select("point_id", label.cast("int").alias("cluster_id")), "kmeans_labels")
+
+
 def kmeans_vector_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The k = 7 model: centres, sizes and iterations run."""
     _, result, _ = fit(spark, folder)
@@ -155,6 +176,12 @@ def kmeans_per_source(spark: SparkSession, folder: str, k: int = 3) -> DataFrame
     ).select("source", "point_id", "cluster_id")
 
 
+def kmeans_per_source_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many current points each cluster of each producer holds."""
+    return kmeans_per_source(spark, folder).groupBy("source", "cluster_id").agg(
+        F.count(F.lit(1)).alias("n_points"))
+
+
 def kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
     """Refit the current saved model on the current points, keeping its numbers."""
     pts = points(spark, folder).select("point_id", "features")

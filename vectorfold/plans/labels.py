@@ -10,9 +10,10 @@ from vectorfold.operators.assign import assign_nearest
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, kmeans, relabel
 from vectorfold.operators.summaries import MAX_SUMMARIES, collect_summaries, describe, summarize
-from vectorfold.plans.common import DIM, NEWER_RUN, OLDER_RUN, ROUTE_CUTOFF, points, wall_time
+from vectorfold.plans.common import DIM, NEWER_RUN, OLDER_RUN, ROUTE_CUTOFF, points, vectors, wall_time
 from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL
-from vectorfold.session import read_table, scratch_path
+from vectorfold.session import read_table, scratch_path, stored_copy
+from vectorfold.sources.feature_vectors import normalise_source, valid_rows
 from vectorfold.sources.labels import (
     read_json_object_lines, resolve_labels, run_labels, write_json_object,
 )
@@ -183,15 +184,15 @@ def daily_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
 
     Daily partial summaries (days x clusters rows) are aggregated from the
     points; each cluster then gets one row per day from its first member's
-    day to the last day overall, and a running window sum per cluster adds
-    the days up.
+    day to the last day on which any current point arrived, and a running
+    window sum per cluster adds the days up.
     """
     m = members(spark, folder, NEWER_RUN).withColumn("day", F.to_date("arrived_at"))
     daily = summarize(m, ["day", "cluster_id"], DIM)
     flat = daily.select("day", "cluster_id", "n",
                         *[F.col("sum")[j].alias(f"s{j}") for j in range(DIM)],
                         *[F.col("sumsq")[j].alias(f"q{j}") for j in range(DIM)])
-    last_day = daily.agg(F.max("day")).collect()[0][0]
+    last_day = points(spark, folder).agg(F.max(F.to_date("arrived_at"))).first()[0]
     grid = (
         daily.groupBy("cluster_id").agg(F.min("day").alias("first_day"))
         .select("cluster_id", F.explode(F.sequence("first_day", F.lit(last_day))).alias("day"))
@@ -208,6 +209,32 @@ def daily_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def emerging_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The newer run's clusters whose mean no cluster of the older run admits.
+
+    Each comes with its size and mean, the first and last time its members were
+    measured, and from how many producers.  Where several latest rows of a
+    member tie, all of them count for times and producers.
+    """
+    both = stored_copy(
+        members(spark, folder).select("run_name", "cluster_id", "point_id", "arrived_at", "features"), "members")
+    older = collect_summaries(summarize(both.filter(F.col("run_name") == OLDER_RUN), ["cluster_id"], DIM))
+    newer = both.filter(F.col("run_name") == NEWER_RUN)
+    means = summarize(newer, ["cluster_id"], DIM).select(
+        "cluster_id", F.col("n").alias("n_points"), F.transform("sum", lambda s: s / F.col("n")).alias("centroid"))
+    emerging = with_gate(means, "centroid", older, DIM, "_older").filter(F.col("_older").isNull())
+    sent = (
+        valid_rows(vectors(spark, folder))
+        .select("point_id", "arrived_at", "sent_at", normalise_source(F.col("source")).alias("source")).distinct()
+        .join(newer.select("cluster_id", "point_id", "arrived_at"), ["point_id", "arrived_at"])
+        .groupBy("cluster_id")
+        .agg(F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"),
+             F.count_distinct("source").alias("n_sources"))
+    )
+    return emerging.join(sent, "cluster_id").select(
+        "cluster_id", "n_points", "first_sent", "last_sent", "n_sources", "centroid")
+
+
 def late_points(spark: SparkSession, folder: str) -> DataFrame:
     return points(spark, folder).filter(F.col("arrived_at") >= wall_time(ROUTE_CUTOFF))
 
