@@ -9,8 +9,9 @@ from vectorfold.operators.bfr import (
     REPORT_COLUMNS, BfrParams, BfrState, finalize, first_round, report_frame, run_chunks,
     summaries_frame,
 )
+from vectorfold.operators.kmeans import kmeans
 from vectorfold.plans.common import DIM, points
-from vectorfold.plans.lines import ingest_chunks
+from vectorfold.plans.lines import ingest_chunks, ingest_text_folder
 from vectorfold.session import scratch_path
 from vectorfold.sources.labels import read_json_object_lines, write_single_json_object
 from vectorfold.sources.lines import LINE_DIM
@@ -70,7 +71,11 @@ def bfr_sub_batches(spark: SparkSession, folder: str) -> DataFrame:
 def bfr_label_file_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the chunk-file BFR labels as one JSON object and the round report
     as a CSV with header; returns the labels read back from the written file."""
-    state = run_on_chunks(spark, folder)
+    return export_run(spark, run_on_chunks(spark, folder))
+
+
+def export_run(spark: SparkSession, state: BfrState) -> DataFrame:
+    """Write a run's labels and round report below its state; returns the labels as written."""
     _, labels = finalize(spark, state)
     out = f"{state.path}/export"
     write_single_json_object(labels, f"{out}/labels")
@@ -79,6 +84,26 @@ def bfr_label_file_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_json_object_lines(spark.read.text(f"{out}/labels")).select("point_id", "cluster_id")
 
 
+def compare_methods(spark: SparkSession, path: str, k: int = CHUNK_K) -> DataFrame:
+    """Run k-means and BFR on a folder of text files and cross-tabulate their clusters.
+
+    Each method writes its labels as one JSON object; BFR also writes its round
+    report.  Returns ``kmeans_id, bfr_id, n_points``, with -1 for BFR's outliers.
+    """
+    out = scratch_path(spark, "both_methods")
+    pts = ingest_text_folder(spark, path, f"{out}/ingest")
+    result, _ = kmeans(pts, k, LINE_DIM)
+    write_single_json_object(
+        pts.select("point_id", result.assign("features")["cluster_id"].alias("cluster_id")), f"{out}/kmeans_labels")
+    by_kmeans = read_json_object_lines(spark.read.text(f"{out}/kmeans_labels"))
+    state = run_chunks(spark, pts, BfrParams(k=k, dim=LINE_DIM), f"{out}/bfr", partitioned=True)
+    by_bfr = export_run(spark, state).withColumnRenamed("cluster_id", "bfr_id")
+    return (
+        by_kmeans.select("point_id", F.col("cluster_id").alias("kmeans_id")).join(by_bfr, "point_id")
+        .groupBy("kmeans_id", "bfr_id").agg(F.count(F.lit(1)).alias("n_points"))
+    )
+
+
 def day_chunks(pts: DataFrame) -> DataFrame:
     """Number the arrival days of the kept rows 1, 2, ... as chunks."""
     day = F.to_date("arrived_at")

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorfold.operators.kmeans import kmeans
-from vectorfold.session import join_small, read_table, scratch_path
+from vectorfold.session import join_small, read_table, scratch_path, stored_copy
 from vectorfold.sources.labels import write_single_json_object
 from vectorfold.sources.lines import (
-    LINE_DIM, chunk_numbers, chunk_table, ingest_report, invalid_lines, parse_lines, point_table, valid_lines,
+    LINE_DIM, chunk_numbers, chunk_table, ingest_report, invalid_lines, parse_lines, point_table, read_line_files,
+    valid_lines,
 )
 
 
@@ -61,17 +62,30 @@ def parsed_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_chunks(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Ingest the chunk directory into ``out``: a point table partitioned by
-    chunk (per id the last valid line by chunk and line number) and a
-    quarantine table of invalid lines.  Returns the point table as written."""
-    parsed = parsed_chunks(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    """Ingest the chunk directory, given as tables, into ``out``."""
+    return write_points(parsed_chunks(spark, folder), out)
+
+
+def ingest_text_folder(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Ingest a folder of text files into ``out``, numbered in order of their names."""
+    raw = read_line_files(spark, path)
+    number = F.row_number().over(Window.orderBy("file_name")).cast("int")
+    chunks = stored_copy(raw.select("file_name").distinct().select("file_name", number.alias("chunk_id")), "chunks")
+    return write_points(join_small(parse_lines(raw), chunks, "file_name"), out)
+
+
+def write_points(parsed: DataFrame, out: str) -> DataFrame:
+    """Write a point table partitioned by chunk (per id the last valid line by
+    chunk and line number) and a quarantine table of invalid lines.  Returns
+    the point table as written."""
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         point_table(parsed, ["chunk_id", "line_no"]).write.partitionBy("chunk_id").parquet(f"{out}/points")
         parsed.filter(~F.col("valid")).select("file_name", "line_no", "line") \
             .write.parquet(f"{out}/quarantine")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out}/points")
+    return parsed.sparkSession.read.parquet(f"{out}/points")
 
 
 def lines_to_point_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ becomes the double nearest to its text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import is_finite_number
@@ -28,6 +28,18 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files in ``path``: ``file_name, line_no, line``.
+
+    ``line_no`` is the place in the file, the start of the block that was read
+    and the row within it.  It puts lines in order however files are split.
+    Only a newline ends a line; Spark skips names that begin with ``_`` or ``.``.
+    """
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), place.alias("line_no"), F.col("value").alias("line"))
+
+
 def _fields(line: Column) -> Column:
     stripped = F.regexp_replace(line, r"\r\z", "")
     return F.transform(F.split(stripped, ",", -1), lambda f: F.trim(f))
