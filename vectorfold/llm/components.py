@@ -54,20 +54,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each task first shrinks its edges to a spanning forest, so dense groups
     never cross the network.  Then every node's neighbours are linked to its
-    smallest neighbour, from the larger and the smaller side in turn, until the
-    table stops changing: a number of rounds logarithmic in the longest path.
+    smallest neighbour, from the larger and the smaller side in turn, until only
+    stars are left: a number of rounds logarithmic in the longest path.
     """
     a, b = edges.columns
     edges = save(
         edges.select(F.col(a).alias("a"), F.col(b).alias("b")).mapInArrow(_forest, "hi bigint, lo bigint"), "edges"
     )
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-        before = state
         both = edges.select(F.col("hi").alias("node"), F.col("lo").alias("other")).union(edges.select("lo", "hi"))
+        # In a star, every node but the smallest has one edge, and that leads to the smallest.
+        links = both.groupBy("node").agg(
+            F.count_if(F.col("other") < F.col("node")).alias("down"), F.count_if(F.col("other") > F.col("node")).alias("up")
+        )
+        if links.where("down > 1 OR (down = 1 AND up > 0)").isEmpty():
+            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
         least = both.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
         larger = (
             both.join(least, "node")
