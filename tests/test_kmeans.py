@@ -124,3 +124,17 @@ def test_many_groups_share_passes(spark):
         got = {r.point_id: r.c for r in sub.select("point_id", res[g].assign("features")["cluster_id"].alias("c")).collect()}
         assert got == want
         assert res[g].iterations == iters
+
+
+@pytest.mark.parametrize("candidates", [1, 4, 999])
+def test_seeds_do_not_depend_on_the_candidates_per_pass(spark, candidates):
+    pts = make_points(90, 3)
+    rows = [(i, v, src) for i, v in pts.items() for src in ("a", "b")]
+    df = spark.createDataFrame(rows, "point_id bigint, features array<double>, src string")
+    want = [min(pts, key=lambda i: (h(42, i), i))]
+    while len(want) < 12:
+        want.append(max(pts, key=lambda i: (min(dist(pts[i], pts[s]) for s in want), -i)))
+    one = farthest_first(df.filter("src = 'a'"), 12, candidates=candidates)
+    both = farthest_first(df, {"a": 12, "b": 7}, run_col="src", candidates=candidates)
+    assert [s.point_id for s in one[None]] == [s.point_id for s in both["a"]] == want
+    assert [s.point_id for s in both["b"]] == want[:7]

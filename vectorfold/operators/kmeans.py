@@ -32,9 +32,10 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
+from math import sqrt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import (
@@ -51,6 +52,11 @@ LITERAL_MAX_RUNS = 16
 LITERAL_MAX_TERMS = 64
 KERNEL_MAX_CENTRES = 200_000
 
+# Seeding fetches this many of the farthest points per pass and run, and at most
+# SEED_CANDIDATES_ALL over all runs.  The seeds are the same for any number.
+SEED_CANDIDATES = 999
+SEED_CANDIDATES_ALL = 5_000
+
 Centres = dict[int, list[float]]
 RUN = "_run"
 
@@ -229,11 +235,16 @@ def farthest_first(
     id_col: str = "point_id",
     features: str = "features",
     run_col: str | None = None,
+    candidates: int = SEED_CANDIDATES,
 ) -> dict[Hashable, list[Seed]]:
-    """Farthest-first traversal, one pass over the points per seed and all runs.
+    """Farthest-first traversal, with several exact seeds from one pass.
 
     ``k`` and ``seed`` are either single values or per-run mappings.  With no
     ``run_col`` the result has the single key ``None``.
+
+    A pass returns each run's ``candidates`` farthest points and the distance of
+    the next one.  New seeds only bring points nearer, so while the best
+    candidate stays beyond that distance no other point can be the next seed.
     """
     base = points.select(
         *([F.col(run_col).alias(RUN)] if run_col else [F.lit(None).cast("int").alias(RUN)]),
@@ -273,31 +284,51 @@ def farthest_first(
         model = {r: {s.seed_no: s.features for s in seeds[r]} for r in active}
         df = with_nearest(base.filter(F.col(RUN).isin(list(active))) if rcol else base,
                           "_x", {"_near": model}, rcol)
-        far = F.struct(
-            F.col("_near.distance").alias("d"),
-            F.bitwise_not(F.col("_id")).alias("neg_id"),
-            F.col("_id").alias("id"),
-            F.col("_x").alias("x"),
-        )
+        df = df.select(RUN, F.col("_near.distance").alias("d"), "_id", "_x")
+        most = max(1, min(candidates, SEED_CANDIDATES_ALL // len(active))) + 1
+        farthest = [F.col("d").desc(), F.col("_id").asc()]
         if rcol is None:
-            best = (
-                df.select(RUN, far.alias("m"))
-                .orderBy(F.col("m.d").desc(), F.col("m.id").asc()).limit(1)
-                .collect()
-            )
+            df = df.orderBy(*farthest).limit(most)
         else:
-            best = df.groupBy(RUN).agg(F.max(far).alias("m")).collect()
-        for r in best:
-            run = r[RUN]
-            if r.m is None or r.m.d is None or r.m.d == 0.0:
-                active.discard(run)
-                continue
-            seeds[run].append(Seed(len(seeds[run]), int(r.m.id), [float(v) for v in r.m.x]))
-            if len(seeds[run]) >= want(run):
+            df = df.withColumn("_rank", F.row_number().over(Window.partitionBy(RUN).orderBy(*farthest)))
+            df = df.filter(F.col("_rank") <= most)
+        found: dict[Hashable, list[tuple[float, int, list[float]]]] = {}
+        for r in df.select(RUN, "d", "_id", "_x").collect():
+            found.setdefault(r[RUN], []).append((r.d, -r._id, list(r._x)))
+        for run, far in found.items():
+            far.sort(reverse=True)
+            beyond = far.pop()[0] if len(far) == most else -1.0
+            if not _take_seeds(seeds[run], far, beyond, want(run)):
                 active.discard(run)
     return seeds
 
 
+def _take_seeds(seeds: list[Seed], far: list[tuple[float, int, list[float]]], beyond: float, k: int) -> bool:
+    """Append the seeds that the candidates ``(distance, -id, vector)`` settle.
+
+    No other point is farther than ``beyond``.  Returns whether more seeds are
+    needed.  The first candidate is always right: it is the farthest of all.
+    """
+    best = far[0]
+    while best[0] > 0.0:
+        seeds.append(Seed(len(seeds), -best[1], best[2]))
+        if len(seeds) == k:
+            return False
+        far = [(min(d, _distance(x, best[2])), neg_id, x) for d, neg_id, x in far]
+        best = max(far)
+        if best[0] <= beyond:
+            return True
+    return False
+
+
+def _distance(a: list[float], b: list[float]) -> float:
+    """Euclidean distance, summed in index order like the kernels."""
+    total = 0.0
+    for x, y in zip(a, b, strict=True):
+        total += (x - y) * (x - y)
+    return sqrt(total)
+
+
 def _per_run_seed_hash(seed, run_col: str | None) -> Column:
     if not isinstance(seed, Mapping):
         return seed_hash(seed, F.col("_id"))
