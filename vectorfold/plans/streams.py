@@ -17,7 +17,7 @@ from vectorfold.plans.common import DIM, OLDER_RUN, current_model
 from vectorfold.plans.labels import _LATE_POINTS_SQL, MAHALANOBIS_GATE_ASSIGN_SQL, entries
 from vectorfold.plans.models import _DIST_SQL, _MODEL_SQL
 from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL as _POINTS_SQL
-from vectorfold.session import scratch_path
+from vectorfold.session import read_table, scratch_path
 from vectorfold.sources.labels import run_labels
 from vectorfold.streaming import current as cur
 from vectorfold.streaming import rounds
@@ -67,9 +67,15 @@ def stream_daily_centroid_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_watermark_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly counts per nearest centre with a two-hour watermark on event time."""
-    frame = sv.watermarked_hourly_counts(sv.vector_stream(spark, folder), current_model(spark, folder))
-    return _complete(spark, frame, "stream_watermark", ["window_start", "cluster_id"])
+    """Hourly counts per nearest centre with a two-hour watermark on event time.
+
+    The feed is loaded one arrival day at a time; rows whose hour had closed
+    by the end of the day before are dropped.
+    """
+    path, model = scratch_path(spark, "stream_watermark"), current_model(spark, folder)
+    sv.replay_days(read_table(spark, folder, "feature_vectors"), f"{path}/feed", lambda feed: sv.start_versioned(
+        sv.watermarked_hourly_counts(feed, model), f"{path}/out", f"{path}/checkpoint", "update"))
+    return sv.latest_version(spark, f"{path}/out", ["window_start", "cluster_id"])
 
 
 def vectors_current_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,22 @@ def run_until_done(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def replay_days(feed: DataFrame, path: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Load a stored feed into a stream day by day, in order of arrival.
+
+    Each arrival day is appended to ``path``; then ``start`` runs the job on
+    that folder, resuming from its checkpoint, so a day is one micro-batch
+    however many files it has.  Read as one table, nothing could arrive late.
+    """
+    arrived = F.col("arrived_at")
+    days = feed.select(F.to_date(arrived).alias("day")).filter("day IS NOT NULL").distinct().orderBy("day").collect()
+    for (day,) in days:
+        first = F.lit(day).cast("timestamp_ntz")
+        today = feed.filter((arrived >= first) & (arrived < first + F.expr("INTERVAL 1 DAY")))
+        today.write.mode("append").parquet(path)
+        run_until_done(start(stream_dir(feed.sparkSession, path)))
+
+
 def distinct_rows(stream: DataFrame) -> DataFrame:
     """Each distinct row once: exact re-deliveries are dropped."""
     return stream.dropDuplicates(ROW_COLUMNS)
@@ -158,11 +174,10 @@ def watermarked_hourly_counts(stream: DataFrame, centres: dict, dim: int = VECTO
     arrive are dropped, which bounds the state to the open hours.
     """
     near = nearest_centroid("features", centres)
-    rows = (
-        stream.filter(valid_vector(F.col("features"), dim))
-        .withColumn("_event", F.col("sent_at").cast("timestamp"))
-        .withWatermark("_event", delay)
-    )
-    return rows.groupBy(F.window("_event", "1 hour"), near["cluster_id"].alias("cluster_id")).agg(
-        F.count(F.lit(1)).alias("n_rows")
-    ).select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "cluster_id", "n_rows")
+    parts = (F.year, F.month, F.day, F.hour, F.minute, F.second)
+    # Watermarks need a time with a zone; UTC has no hour that is skipped or repeated.
+    event = F.make_timestamp(*(part("sent_at") for part in parts), F.lit("UTC"))
+    rows = stream.filter(valid_vector(F.col("features"), dim)).withColumn("_event", event).withWatermark("_event", delay)
+    return rows.groupBy(
+        F.window("_event", "1 hour"), hour_start("sent_at").alias("window_start"), near["cluster_id"].alias("cluster_id")
+    ).agg(F.count(F.lit(1)).alias("n_rows")).select("window_start", "cluster_id", "n_rows")
