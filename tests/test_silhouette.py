@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from vectorfold.operators.kmeans import kmeans
 from vectorfold.operators.metrics import approximate_silhouette
@@ -37,6 +38,8 @@ def test_estimate_within_five_percent(spark, data_dir):
     pts = points(spark, os.path.join(data_dir, "sf0.01")).select("point_id", "features").cache()
     result, _ = kmeans(pts, 7, 8)
     est = {r.cluster_id: r.silhouette for r in approximate_silhouette(pts, result, 8, sample_size=500).collect()}
+    split = approximate_silhouette(pts, result, 8, sample_size=500, block_rows=900).collect()
+    assert {r.cluster_id: r.silhouette for r in split} == pytest.approx(est, rel=1e-12)
     rows = pts.select("point_id", "features", result.assign("features")["cluster_id"].alias("c")).collect()
     x = np.array([r.features for r in rows])
     labels = np.array([r.c for r in rows])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from vectorfold.operators.kmeans import KMeansResult
 # Members per cluster that stand in for the whole cluster when estimating
 # mean distances; clusters no larger than this are used whole (exact).
 SILHOUETTE_SAMPLE = 2000
-# Hard limit on the broadcast sample, far above k * SILHOUETTE_SAMPLE.
-SILHOUETTE_SAMPLE_MAX_ROWS = 200_000
+# Sampled rows that one pass ships to the tasks; more clusters take more passes.
+SILHOUETTE_BLOCK_ROWS = 200_000
 
 
 def centroid_silhouette(pts: DataFrame, result: KMeansResult) -> DataFrame:
@@ -45,58 +44,44 @@ def centroid_silhouette(pts: DataFrame, result: KMeansResult) -> DataFrame:
     )
 
 
-def _silhouette_batches(sample_ids, sample_x, sample_c, clusters):
-    """Per-point silhouette estimate against a per-cluster member sample."""
-    sq = (sample_x * sample_x).sum(axis=1)
-    groups = {c: np.flatnonzero(sample_c == c) for c in clusters}
+def _silhouette_batches(sample_ids, sample_x, sample_c):
+    """Update each point's mean distance ``a`` to its own cluster and ``b`` to
+    the nearest other one by the clusters of this sample."""
+    groups = [(c, np.flatnonzero(sample_c == c)) for c in np.unique(sample_c)]
 
     def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(float)
-            ids = pdf["point_id"].to_numpy()
-            own = pdf["cluster_id"].to_numpy()
+            ids, own = pdf["point_id"].to_numpy(), pdf["cluster_id"].to_numpy()
+            a, b = pdf["a"].to_numpy().copy(), pdf["b"].to_numpy().copy()
             xsq = (x * x).sum(axis=1)
-            dots = x @ sample_x.T
-            d = np.sqrt(np.maximum(xsq[:, None] + sq[None, :] - 2.0 * dots, 0.0))
-            same = ids[:, None] == sample_ids[None, :]
-            mean_to = np.full((len(x), len(clusters)), np.nan)
-            own_n = np.zeros(len(x))
-            for i, c in enumerate(clusters):
-                cols = groups[c]
-                dc = d[:, cols]
-                excl = same[:, cols]
-                cnt = len(cols) - excl.sum(axis=1)
-                tot = np.where(excl, 0.0, dc).sum(axis=1)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    mean_to[:, i] = np.where(cnt > 0, tot / np.maximum(cnt, 1), np.nan)
-                own_n = np.where(own == c, cnt, own_n)
-            idx = np.searchsorted(np.asarray(clusters), own)
-            a = mean_to[np.arange(len(x)), idx]
-            other = mean_to.copy()
-            other[np.arange(len(x)), idx] = np.inf
-            b = np.nanmin(np.where(np.isnan(other), np.inf, other), axis=1)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                s = (b - a) / np.maximum(a, b)
-            s = np.where(own_n == 0, 0.0, s)
-            s = np.where(np.isfinite(b), s, 0.0)
-            s = np.where((a == 0) & (b == 0), 0.0, s)
-            yield pd.DataFrame({"cluster_id": own.astype("int32"), "s": s})
+            for c, rows in groups:
+                y = sample_x[rows]
+                d = np.sqrt(np.maximum(xsq[:, None] + (y * y).sum(axis=1) - 2.0 * (x @ y.T), 0.0))
+                # A point is not its own neighbour.
+                same = ids[:, None] == sample_ids[rows]
+                others = len(rows) - same.sum(axis=1)
+                mean = np.where(others > 0, np.where(same, 0.0, d).sum(axis=1) / np.maximum(others, 1), np.nan)
+                a = np.where(own == c, mean, a)
+                b = np.where(own == c, b, np.fmin(b, mean))
+            yield pdf.assign(a=a, b=b)
 
     return run
 
 
 def approximate_silhouette(pts: DataFrame, result: KMeansResult, dim: int,
-                           sample_size: int = SILHOUETTE_SAMPLE, seed: int = 42) -> DataFrame:
+                           sample_size: int = SILHOUETTE_SAMPLE, seed: int = 42,
+                           block_rows: int = SILHOUETTE_BLOCK_ROWS) -> DataFrame:
     """Estimated full (pairwise) silhouette per cluster.
 
     Mean distances to a cluster are taken over a seeded hash sample of about
     ``sample_size`` of its members (the whole cluster when it is smaller), so
     each point costs ``k * sample_size`` distances instead of ``n``.  The
-    sample is bounded, checked, and shipped once to the tasks, which compute
-    the distances with NumPy on Arrow batches; no pairs are materialised as
-    rows.
+    sample is shipped to the tasks in blocks of whole clusters with about
+    ``block_rows`` rows each, so there may be any number of clusters.  The tasks
+    compute the distances with NumPy; no pairs are materialised as rows.
     """
     labelled = pts.select("point_id", "features",
                           result.assign("features")["cluster_id"].alias("cluster_id"))
@@ -108,15 +93,28 @@ def approximate_silhouette(pts: DataFrame, result: KMeansResult, dim: int,
         t = F.lit(frac * 2**32)
         thresholds = F.when(cond, t) if thresholds is None else thresholds.when(cond, t)
     sample = labelled.filter(seed_hash(seed, F.col("point_id")) < thresholds)
-    rows = sample.limit(SILHOUETTE_SAMPLE_MAX_ROWS + 1).collect()
-    if len(rows) > SILHOUETTE_SAMPLE_MAX_ROWS:
-        raise ValueError("silhouette sample exceeds its bound; lower sample_size")
-    sample_ids = np.array([r.point_id for r in rows], dtype=np.int64)
-    sample_x = np.array([list(r.features) for r in rows], dtype=float).reshape(len(rows), dim)
-    sample_c = np.array([r.cluster_id for r in rows], dtype=np.int64)
-    clusters = sorted(sizes)
-    fn = _silhouette_batches(sample_ids, sample_x, sample_c, clusters)
-    scored = labelled.mapInPandas(fn, "cluster_id int, s double")
+    blocks: list[list[int]] = []
+    room = 0
+    for c, n in sorted(sizes.items()):
+        if room < min(n, sample_size) or not blocks:
+            blocks.append([])
+            room = block_rows
+        blocks[-1].append(c)
+        room -= min(n, sample_size)
+    scored = labelled.select("*", F.lit(float("nan")).alias("a"), F.lit(float("inf")).alias("b"))
+    for block in blocks:
+        rows = sample.filter(F.col("cluster_id").isin(block)).collect()
+        fn = _silhouette_batches(
+            np.array([r.point_id for r in rows], dtype=np.int64),
+            np.array([list(r.features) for r in rows], dtype=float).reshape(len(rows), dim),
+            np.array([r.cluster_id for r in rows], dtype=np.int64),
+        )
+        scored = scored.mapInPandas(fn, "point_id bigint, features array<double>, cluster_id int, a double, b double")
+    a, b = F.col("a"), F.col("b")
+    # Points alone in their cluster, and points of an only cluster, score 0.
+    alone = a.isNull() | F.isnan(a) | (b == float("inf"))
+    s = F.when(alone | ((a == 0) & (b == 0)), 0.0).otherwise((b - a) / F.greatest(a, b))
+    scored = scored.select("cluster_id", s.alias("s"))
     per = scored.groupBy("cluster_id").agg(F.avg("s").alias("silhouette"))
     counts = pts.sparkSession.createDataFrame(list(sizes.items()), "cluster_id int, n_points bigint")
     return counts.join(F.broadcast(per), "cluster_id", "left").select(
