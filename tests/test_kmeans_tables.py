@@ -88,3 +88,10 @@ def test_warm_start(spark, folder, current):
     got = {r.cluster_id: (r.n_points, r.iterations) for r in km.kmeans_warm_start(spark, folder).collect()}
     want = {c: (sum(1 for v in assign.values() if v == c), t) for c in set(assign.values())}
     assert got == want
+
+
+def test_restarts_choose_the_smallest_seed_of_the_best_clustering(spark, data_dir):
+    rows = km.kmeans_seed_restarts(spark, os.path.join(data_dir, "sf0.001")).collect()
+    lowest = min(r.total_sse for r in rows)
+    tied = [r.seed for r in rows if r.total_sse <= lowest * (1 + 1e-9)]
+    assert [r.seed for r in rows if r.chosen] == [min(tied)]

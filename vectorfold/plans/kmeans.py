@@ -127,7 +127,9 @@ def kmeans_elbow(spark: SparkSession, folder: str, ks=range(2, 11)) -> DataFrame
 def kmeans_seed_restarts(spark: SparkSession, folder: str, seeds=range(1, 6)) -> DataFrame:
     """k = 7 from five differently seeded first centres; the lowest error wins.
 
-    The five runs share every pass over the points.
+    The five runs share every pass over the points.  Runs that end in the same
+    clusters tie, whatever the last digits of their errors; the smallest seed
+    of them is chosen.
     """
     seeds = list(seeds)
     pts = points(spark, folder).select("point_id", "features")
@@ -140,7 +142,9 @@ def kmeans_seed_restarts(spark: SparkSession, folder: str, seeds=range(1, 6)) ->
     finally:
         runs.unpersist()
     sse = {s: results[s].total_sse() for s in seeds}
-    best = min(seeds, key=lambda s: (sse[s], s))
+    clusters = {s: sorted((c.min_id, c.n) for c in results[s].stats.values()) for s in seeds}
+    lowest = min(seeds, key=sse.get)
+    best = min(s for s in seeds if clusters[s] == clusters[lowest])
     rows = [(s, sse[s], s == best) for s in seeds]
     return spark.createDataFrame(rows, "seed int, total_sse double, chosen boolean")
 
