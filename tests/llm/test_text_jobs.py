@@ -149,6 +149,22 @@ def test_language_scores(docs, nothing, texts):
     assert score_documents(nothing, train).count() == 0
 
 
+def test_rare_grams_keep_their_counts(docs, monkeypatch):
+    from vectorfold.llm import lm_scoring, ppm
+
+    # Nearly all grams are looked up, in several portions.
+    monkeypatch.setattr(lm_scoring, "GRAM_SHARE", 0.01)
+    monkeypatch.setattr(lm_scoring, "VALUED_AT_ONCE", 50)
+    grams = lambda t: ppm.grams([b" ".join((t or "").encode().lower().split())])[0]
+    held = lambda i: zlib.crc32(str(i).encode()) % 10 == 0
+    source = [(r.doc_id, grams(r.text)) for r in docs.collect()]
+    seen = np.concatenate([g for i, g in source if not held(i)])
+    trie = ppm.ContextTrie([np.unique(seen & np.uint64(ppm.mask(j)), return_counts=True) for j in range(ppm.ORDER + 1)])
+    rows = score_documents(docs, training_row(F.col("doc_id"), 10, 0)).collect()
+    expected = sorted((i, float(trie.log10(g).sum())) for i, g in source)
+    assert np.allclose(sorted((r.doc_id, r.score) for r in rows), expected)
+
+
 def test_byte_model_is_a_distribution():
     from vectorfold.llm import ppm
 

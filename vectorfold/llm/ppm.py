@@ -34,6 +34,23 @@ def mask(order: int) -> int:
     return (1 << 8 * (order + 1)) - 1
 
 
+def levels(packed: np.ndarray, counts: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Grams with each number of context bytes; shorter ones sum up the longer."""
+    out = []
+    for order in orders:
+        keys, back = np.unique(packed & np.uint64(mask(order)), return_inverse=True)
+        out.append((keys, np.bincount(back, counts, len(keys)).astype(np.int64)))
+    return out
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands in the sorted ``keys``, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
 class ContextTrie:
     """Counts of each byte after each context, for every order up to ``ORDER``.
 
@@ -43,10 +60,11 @@ class ContextTrie:
     longer context has seen: they can no longer come.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels = []
-        lower: tuple | None = None
-        for order, (keys, counts) in enumerate(levels):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], shorter: ContextTrie | None = None):
+        """Build the levels that follow those of ``shorter``, which are shared."""
+        self.levels = [*shorter.levels] if shorter else []
+        for keys, counts in levels:
+            order = len(self.levels)
             by = np.argsort(keys)
             keys, counts = keys[by], counts[by].astype(np.int64)
             contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
@@ -54,18 +72,10 @@ class ContextTrie:
             distinct = np.diff(np.append(first, len(keys)))
             shared = total * 0
             if order and len(keys):
+                lower = self.levels[-1]
                 below = lower[1][np.searchsorted(lower[0], keys & np.uint64(mask(order - 1)))]
                 shared = np.add.reduceat(below, first)
             self.levels.append((keys, counts, contexts, total, distinct, shared))
-            lower = (keys, counts)
-        self.memo = None
-
-    @staticmethod
-    def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(keys):
-            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return at, keys[at] == wanted
 
     def log10(self, packed: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each gram after the others."""
@@ -75,9 +85,9 @@ class ContextTrie:
         for order in range(len(self.levels) - 1, -1, -1):
             keys, counts, contexts, total, distinct, shared = self.levels[order]
             wanted = packed[left] & np.uint64(mask(order))
-            at, known = self._find(contexts, wanted >> np.uint64(8))
+            at, known = find(contexts, wanted >> np.uint64(8))
             room = np.where(known, total[at] - gone, 0) if len(total) else np.zeros(len(left), np.int64)
-            place, found = self._find(keys, wanted)
+            place, found = find(keys, wanted)
             found &= room > 0
             out[left[found]] += np.log10((2 * counts[place[found]] - 1) / (2 * room[found]))
             escape = ~found & (room > 0)
@@ -88,22 +98,28 @@ class ContextTrie:
         out[left] -= np.log10(np.maximum(1, 256 - gone_kinds))
         return out
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of every text with its end."""
-        if not texts:
-            return np.zeros(0)
-        if self.memo is None:
-            self.memo = (np.full(1 << MEMO_BITS, np.uint64(2**64 - 1)), np.zeros(1 << MEMO_BITS, np.float32))
-        packed, starts = grams(texts)
+
+class CommonGrams:
+    """log10 probabilities of the grams that every task keeps at hand."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        """``keys`` must be sorted."""
+        self.keys, self.values = keys, values
+        self.memo = (np.full(1 << MEMO_BITS, np.uint64(2**64 - 1)), np.zeros(1 << MEMO_BITS))
+
+    def log10(self, packed: np.ndarray) -> np.ndarray:
+        """The probability of each gram, or NaN for those not at hand."""
         keys, values = self.memo
         slot = (packed * SPREAD) >> np.uint64(64 - MEMO_BITS)
-        out = values[slot].astype(np.float64)
+        out = values[slot]
         new = np.flatnonzero(keys[slot] != packed)
         some, back = np.unique(packed[new], return_inverse=True)
-        found = self.log10(some)
+        at, known = find(self.keys, some)
+        found = np.full(len(some), np.nan)
+        found[known] = self.values[at[known]]
         out[new] = found[back]
         slot = (some * SPREAD) >> np.uint64(64 - MEMO_BITS)
         keys[slot] = some
         stays = keys[slot] == some  # of grams that share a slot
         values[slot[stays]] = found[stays]
-        return np.add.reduceat(out, starts)
+        return out
