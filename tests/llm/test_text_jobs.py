@@ -208,6 +208,23 @@ def test_licenses(spark, nothing):
     assert markers & set(clause)
 
 
+def test_licenses_in_their_published_wording(spark):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
+    ).split()
+    others = {
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1",
+    }
+    # One word of the clause is changed, each in turn.
+    rows = [("MIT", " ".join([*mit[:i], "changed", *mit[i + 1 :]])) for i in range(0, len(mit), 6)] + [*others.items()]
+    found = scan_licenses(spark.createDataFrame(rows, "name string, text string"), key="name").collect()
+    assert sorted((r.name, r.license) for r in found) == sorted((name, name) for name, _ in rows)
+
+
 def test_decoded_text_round_trips(texts):
     with open(MODEL, "rb") as file:
         model = sentencepiece_model.PieceModel(file.read())

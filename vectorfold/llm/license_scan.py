@@ -7,37 +7,14 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vectorfold.llm.license_texts import TEMPLATES
+
 SHINGLE = 5
 LEAST = 0.8
 HASHES = 64
 
-# Notices and opening clauses of well-known licenses, as their owners publish them.
-TEMPLATES = {
-    "MIT notice": "Released under the MIT License.",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software"
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met"
-    ),
-    "Apache-2.0": (
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
-    ),
-    "GPL": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation"
-    ),
-}
-
 # Words too common to tell a license from other text.
-COMMON = set("a and any are as at by can for in is it of on or that the this to use with you work".split())
+COMMON = set("a and any are as at be by can for in is it not of on or that the this to use was with you work".split())
 
 
 def words(text: Column) -> Column:
