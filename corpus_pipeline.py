@@ -24,9 +24,14 @@ from vectorfold.session import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a language (null, or no letters) and fill in missing ``lang``."""
-    found = language_id.predict_languages(docs, language_id.fit(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop texts that are null or have no letters and set ``lang`` to the predicted language.
+
+    Without any labelled text there is nothing to predict from, and ``lang`` stays as it is.
+    """
+    predicted = F.nullif("lang_pred", F.lit(language_id.UNKNOWN))
+    found = language_id.predict_languages(docs, language_id.fit(docs))
+    found = found.where(predicted.isNotNull() | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce(predicted, "lang")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

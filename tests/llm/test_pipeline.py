@@ -1,5 +1,7 @@
 """The corpus pipeline on a sample table."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from vectorfold.llm.common import save
 
@@ -22,3 +24,14 @@ def test_empty_table(spark, data_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = save(stage(spark, docs, folder), name)
         assert docs.count() == 0
+
+
+def test_languages_are_set_and_unlabelled_tables_kept(spark):
+    # Invented sentences, one with a wrong label.
+    english, german = "the cat and the dog were in the house", "der hund und die katze sind nicht in dem haus"
+    rows = [(english, "en")] * 5 + [(german, "de")] * 5 + [(f"{german} gewesen", "en"), (english, None), (None, "en"), ("123 !?", "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.text, r.lang) for r in found) == sorted([(english, "en")] * 6 + [(german, "de")] * 5 + [(f"{german} gewesen", "de")])
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert [r.lang for r in corpus_pipeline.keep_known_languages(spark, bare, "").collect()] == [None] * 12
