@@ -43,8 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 400 bytes or more that recur; a character cut in two goes whole."""
-    kept = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("�"), F.lit(""))
-    found = remove_repeats(docs).withColumn("text", kept)
+    found = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("repeats.kept").cast("string"))
     return found.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

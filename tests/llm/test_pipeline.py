@@ -35,3 +35,12 @@ def test_languages_are_set_and_unlabelled_tables_kept(spark):
     assert sorted((r.text, r.lang) for r in found) == sorted([(english, "en")] * 6 + [(german, "de")] * 5 + [(f"{german} gewesen", "de")])
     bare = docs.withColumn("lang", F.lit(None).cast("string"))
     assert [r.lang for r in corpus_pipeline.keep_known_languages(spark, bare, "").collect()] == [None] * 12
+
+
+def test_cuts_keep_replacement_characters_and_split_none(spark):
+    # Invented texts; "é" and "è" share their first byte, so the repeat ends within them.
+    passage = "".join(chr(0x4E00 + i) for i in range(200))
+    texts = [f"one \ufffd {passage}é end", f"two {passage}è end", "plain \ufffd text"]
+    docs = save(spark.createDataFrame([(t, 0) for t in texts], "text string, n_chars bigint"), "texts")
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert sorted((r.text, r.n_chars) for r in found) == [("one \ufffd end", 9), ("plain \ufffd text", 12), ("two end", 7)]

@@ -138,13 +138,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return known.union(again).groupBy("at").agg(F.collect_list("block").alias("blocks"))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole_characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes found elsewhere.
 
     Elsewhere means at any other place of any text, the same text included;
     strings never run from one text into the next.  All occurrences go, and
     what is left is not judged again.  Returns the other columns of ``docs`` and a
-    struct ``repeats``: ``kept`` (binary: a cut can split a character),
+    struct ``repeats``: ``kept`` (binary: a cut can split a character, unless
+    ``whole_characters`` widens it to the next character's start),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (separate cuts).  A column of
     that name is replaced.  Null and short texts lose nothing; a null counts as
     empty.  ``docs`` must be a stored table, since it is read several times.
@@ -174,7 +175,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> Da
                 np.add.at(change, packed // shift, 1)
                 np.add.at(change, packed // shift + packed % shift - 1 + length, -1)
                 gone = np.cumsum(change[:-1]) > 0
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                codes = np.frombuffer(data, np.uint8)
+                if whole_characters:
+                    character = np.cumsum(codes & 0xC0 != 0x80) - 1
+                    gone = (np.bincount(character, gone) > 0)[character]
+                kept = codes[~gone].tobytes()
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 out.append({"kept": kept, "n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": spans})
             kind = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
