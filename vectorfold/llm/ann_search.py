@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorfold.llm.common import save
-from vectorfold.llm.vectors import bounded_sample, matrix, usable_vectors
+from vectorfold.llm.vectors import bounded_sample, by_length, matrix, numbered_vectors, usable_vectors
 
 SAMPLE_ROWS = 10_000
 SAMPLE_QUERIES = 300
@@ -20,6 +20,7 @@ ROTATION_STEPS = 20
 TARGET_RECALL = 0.98
 QUERIES_AT_ONCE = 8192
 ROWS_AT_ONCE = 1 << 15
+FOUND = "query_at bigint, query_id bigint, key bigint, score double"
 DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
 
 
@@ -94,7 +95,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``, the Euclidean
     distance between the original vectors in double precision; ties go to the
     smaller key.  Queries find all candidates if these are fewer than ``k``.
-    Vectors that ``usable_vectors`` leaves out take no part.  Of rows with equal
+    Vectors that ``usable_vectors`` leaves out take no part, and each length is
+    searched by itself.  Of rows with equal
     keys each is its own candidate (and query).  An empty table gives no rows.
 
     The codes are fitted on at most ``SAMPLE_ROWS`` vectors; every row is
@@ -102,25 +104,10 @@ def nearest_neighbours(
     neither the driver nor a task holds more than one group.  Each task indexes
     its rows in blocks, looks up every query and returns k rows a query.
     """
-    vectors = save(usable_vectors(rows, key, vector, F.coalesce(queries, F.lit(False)).alias("asks")), "vectors")
-    spark = rows.sparkSession
-    sample = bounded_sample(vectors, SAMPLE_ROWS)
-    schema = "query_at bigint, query_id bigint, key bigint, score double"
-    asking = vectors.where("asks")
-    total = asking.count()
-    if len(sample) < 2 or not total:
-        found = spark.createDataFrame([], schema)
-    else:
-        codes = fit_codes(sample, k)
-        groups = -(-total // QUERIES_AT_ONCE)
-        parts = []
-        for group in range(groups):
-            own = asking.where(F.pmod(F.xxhash64("at"), F.lit(groups)) == group).toArrow()
-            shared = spark.sparkContext.broadcast(
-                (codes, own.column("at").to_numpy(), own.column("key").to_pylist(), matrix(own.column("vector")))
-            )
-            parts.append(vectors.select("at", "key", "vector").mapInArrow(_searcher(shared, k), schema))
-        found = reduce(DataFrame.union, parts)
+    numbered = numbered_vectors(rows, key, vector, F.coalesce(queries, F.lit(False)).alias("asks"))
+    parts = [part for own in by_length(usable_vectors(numbered)) for part in _search(own, k)]
+    empty = rows.sparkSession.createDataFrame([], FOUND)
+    found = reduce(DataFrame.union, parts, empty)
     nearest = Window.partitionBy("query_at").orderBy("score", F.col("key").asc_nulls_last())
     return (
         found.withColumn("rank", F.row_number().over(nearest))
@@ -129,6 +116,25 @@ def nearest_neighbours(
     )
 
 
+def _search(vectors: DataFrame, k: int) -> list[DataFrame]:
+    """Candidates for all queries among vectors of one length, a table for each group of queries."""
+    sample = bounded_sample(vectors, SAMPLE_ROWS)
+    asking = vectors.where("asks")
+    total = asking.count()
+    if len(sample) < 2 or not total:
+        return []
+    codes = fit_codes(sample, k)
+    groups = -(-total // QUERIES_AT_ONCE)
+    parts = []
+    for group in range(groups):
+        own = asking.where(F.pmod(F.xxhash64("at"), F.lit(groups)) == group).toArrow()
+        shared = vectors.sparkSession.sparkContext.broadcast(
+            (codes, own.column("at").to_numpy(), own.column("key").to_pylist(), matrix(own.column("vector")))
+        )
+        parts.append(vectors.select("at", "key", "vector").mapInArrow(_searcher(shared, k), FOUND))
+    return parts
+
+
 def _searcher(shared, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, query_at, query_key, queries = shared.value

@@ -24,6 +24,15 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Store ``rows`` once as ``(row, at)``: the row as a struct, and a number of its own.
+
+    Spark numbers rows by how it splits the files, which changes with the cores
+    at hand.  Only numbers read back from storage may serve as join keys.
+    """
+    return save(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")), name)
+
+
 def training_row(key: Column, folds: int, held_out: int) -> Column:
     """True for rows outside the held-out fold, which crc32 of the key decides.
 

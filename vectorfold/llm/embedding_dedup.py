@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vectorfold.llm.common import save
 from vectorfold.llm.components import connected_components
-from vectorfold.llm.vectors import bounded_sample, matrix, usable_vectors
+from vectorfold.llm.vectors import bounded_sample, by_length, matrix, numbered_vectors, usable_vectors
 
 SAMPLE_ROWS = 10_000
 # Small cells make each vector look up many of them, and each look-up is a stored copy.
@@ -114,21 +115,21 @@ def near_duplicate_vectors(
     Returns for every row ``key``, ``n_links`` (other rows linked directly),
     ``component_id`` (smallest key reachable, its own included) and ``kept``
     (the row has that key).  Rows with a null label and vectors that
-    ``usable_vectors`` leaves out link with nothing.  Repeated keys keep their
-    rows.
+    ``usable_vectors`` leaves out link with nothing, and so do vectors of
+    different lengths.  Repeated keys keep their rows.
 
     Exact copies are merged first.  Each vector is filed in its home cell and
     looks up the later cells within reach.  Cells are split into chunks of about
     ``CHUNK_ROWS`` rows, and each task compares two chunks.
     """
-    named = rows.select(F.monotonically_increasing_id().alias("at"), F.col(key).cast("bigint").alias("key"))
-    usable = usable_vectors(rows, key, vector, F.col(label).cast("string").alias("label")).where("label IS NOT NULL")
+    named = numbered_vectors(rows, key, vector, F.col(label).cast("string").alias("label"))
+    usable = usable_vectors(named).where("label IS NOT NULL")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     usable = save(
         usable.withColumn("norm", norm)
         .withColumn("vector", F.transform("vector", lambda x: x / F.col("norm") + 0.0))
         .withColumn("code", F.array(F.xxhash64("label", "vector"), F.xxhash64("vector", "label"))),
-        "vectors",
+        "directions",
     )
     copies = save(
         usable.groupBy("code").agg(
@@ -137,10 +138,12 @@ def near_duplicate_vectors(
         ),
         "copies",
     )
-    sample = bounded_sample(copies, SAMPLE_ROWS)
-    links = _block_links(copies, fit_grid(sample, copies.count()), least) if len(sample) else None
-    if links is None:
+    parts = [
+        _block_links(own, fit_grid(bounded_sample(own, SAMPLE_ROWS), own.count()), least) for own in by_length(copies)
+    ]
+    if not parts:
         return named.select(F.col("key").alias(key), F.lit(0).cast("bigint").alias("n_links"), F.col("key").alias("component_id"), F.lit(True).alias("kept"))
+    links = reduce(DataFrame.union, parts)
     parts = connected_components(links.select("at", "root")).withColumnRenamed("node", "at")
     degree = links.groupBy("at").agg(F.sum("links").alias("links"))
     classes = (

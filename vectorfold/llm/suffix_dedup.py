@@ -3,25 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vectorfold.llm.common import save, text_slices
+from vectorfold.llm.common import number_rows, save, text_slices
 from vectorfold.session import join_small
 
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 ALL, SOME = 1, 2
 BLOCK_BITS = 10
+LEADING_BYTES = 8
 PLACE_BITS = 20
 
 
+def digest(data: bytes, size: int = 12) -> bytes:
+    """Stands for the bytes when they are compared: equal digests mean equal bytes."""
+    return blake2b(data, digest_size=size).digest()
+
+
 class Hashes:
-    """Polynomial hashes of any substring of one text, modulo 2^64."""
+    """Polynomial hashes of any substring of one text, modulo 2^64.
+
+    They only choose suffixes; whether bytes are equal is for ``digest`` to say.
+    """
 
     powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -81,14 +92,18 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
+            leads: list[bytes] = []
+            wholes: list[bytes] = []
             found: list[tuple] = []
             for at, t in zip(batch.column("at").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 data = t.encode()
-                hashes = Hashes(data)
-                first, count, suffix = sampled_suffixes(hashes, len(data), length)
-                whole = hashes.of(first, first + count - 1 + length) + (suffix - first).astype(np.uint64) * np.uint64(BASE)
-                found.append((hashes.of(suffix, suffix + lead), whole, np.full(len(first), at), first * shift + count))
-            columns = [pa.array(np.concatenate([f[i] for f in found]).astype(np.int64)) for i in range(4)]
+                first, count, suffix = sampled_suffixes(Hashes(data), len(data), length)
+                leads.extend(data[s : s + LEADING_BYTES] + digest(data[s : s + lead]) for s in suffix.tolist())
+                ends = (first + count - 1 + length).tolist()
+                wholes.extend(digest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True))
+                found.append((np.full(len(first), at), first * shift + count))
+            columns = [pa.array(leads, pa.binary()), pa.array(wholes, pa.binary())]
+            columns += [pa.array(np.concatenate([f[i] for f in found]).astype(np.int64)) for i in range(2)]
             yield pa.RecordBatch.from_arrays(columns, names=["lead", "whole", "at", "block"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +117,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            lead, whole = (batch.column(i).to_numpy() for i in (0, 1))
-            run = np.cumsum(np.append(True, lead[1:] != lead[:-1])) - 1
-            same = np.append(True, (whole[1:] != whole[:-1]) | (lead[1:] != lead[:-1]))
+            new_lead, new_whole = (
+                np.append(True, pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False)) for c in batch.columns[:2]
+            )
+            run = np.cumsum(new_lead) - 1
+            same = new_whole | new_lead
             group = np.cumsum(same) - 1
             kinds = np.bincount(run[same])
             unsure = (kinds[run] > 1) | (run == 0) | (run == run[-1])
@@ -117,14 +134,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             for at, t, blocks in zip(*(batch.column(c).to_pylist() for c in ("at", "text", "blocks")), strict=True):
-                hashes, blocks = Hashes(t.encode()), np.array(blocks, np.int64)
+                data, blocks = t.encode(), np.array(blocks, np.int64)
                 first, count = blocks // shift, blocks % shift
                 start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                found = hashes.of(start, start + length).astype(np.int64)
-                columns = [pa.array(found), pa.array(np.full(len(start), at)), pa.array(start * shift + 1)]
-                yield pa.RecordBatch.from_arrays(columns, names=["hash", "at", "block"])
+                found = pa.array([digest(data[s : s + length]) for s in start.tolist()], pa.binary())
+                columns = [found, pa.array(np.full(len(start), at)), pa.array(start * shift + 1)]
+                yield pa.RecordBatch.from_arrays(columns, names=["bytes", "at", "block"])
 
-    suffixes = save(rows.mapInArrow(sample, "lead bigint, whole bigint, at bigint, block bigint"), "suffixes")
+    suffixes = rows.mapInArrow(sample, "lead binary, whole binary, at bigint, block bigint")
     states = save(
         suffixes.repartitionByRange("lead", "whole", "at", "block")
         .sortWithinPartitions("lead", "whole")
@@ -132,8 +149,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         "states",
     )
     unsure = states.where(F.col("state").bitwiseAND(SOME) > 0).groupBy("at").agg(F.collect_list("block").alias("blocks"))
-    single = join_small(rows, save(unsure, "unsure"), "at").mapInArrow(windows, "hash bigint, at bigint, block bigint")
-    again = single.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("n > 1").select("at", "block")
+    single = join_small(rows, save(unsure, "unsure"), "at").mapInArrow(windows, "bytes binary, at bigint, block bigint")
+    again = single.withColumn("n", F.count("*").over(Window.partitionBy("bytes"))).where("n > 1").select("at", "block")
     known = states.where(F.col("state").bitwiseAND(ALL) > 0).select("at", "block")
     return known.union(again).groupBy("at").agg(F.collect_list("block").alias("blocks"))
 
@@ -148,7 +165,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole
     ``whole_characters`` widens it to the next character's start),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (separate cuts).  A column of
     that name is replaced.  Null and short texts lose nothing; a null counts as
-    empty.  ``docs`` must be a stored table, since it is read several times.
+    empty.  The rows are numbered and stored first.
 
     Suffixes are sampled by content, range-partitioned by their leading bytes
     with sampled splitters, sorted, and compared with their neighbours.  Ties
@@ -156,9 +173,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole
     be at most 2,000.
     """
     others = [c for c in docs.columns if c not in (text, "repeats")]
-    whole = docs.select(
-        F.monotonically_increasing_id().alias("at"), F.struct(*others).alias("row"), F.col(text).alias("text")
-    )
+    kept = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"))
+    whole = number_rows(kept, "texts").select("at", "row.row", "row.text")
     blocks = repeated_spans(whole.select("at", "text"), length)
     shift = 1 << BLOCK_BITS
 

@@ -4,27 +4,39 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vectorfold.functions.vectors import is_finite_number
+from vectorfold.llm.common import save
 
-def usable_vectors(rows: DataFrame, key: str, vector: str, *more: str) -> DataFrame:
-    """``(at, key, vector, *more)`` of the rows whose vector can be compared.
+
+def numbered_vectors(rows: DataFrame, key: str, vector: str, *more: Column) -> DataFrame:
+    """Store ``(at, key, vector, *more)`` once; ``at`` numbers the rows, since keys may repeat."""
+    return save(
+        rows.select(
+            F.monotonically_increasing_id().alias("at"),
+            F.col(key).cast("bigint").alias("key"),
+            F.col(vector).cast("array<double>").alias("vector"),
+            *more,
+        ),
+        "vectors",
+    )
+
+
+def usable_vectors(numbered: DataFrame) -> DataFrame:
+    """The rows whose vector can be compared.
 
     Left out are vectors that are null, empty or zero, or hold a null or
-    non-finite number, and those whose length is not the most common one.
-    ``at`` numbers the rows, since keys may repeat; ``vector`` holds doubles.
+    non-finite number.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    named = rows.select(
-        F.monotonically_increasing_id().alias("at"),
-        F.col(key).cast("bigint").alias("key"),
-        F.col(vector).cast("array<double>").alias("vector"),
-        *more,
-    )
-    good = named.where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    common = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("vector") == (common["n"] if common else 0))
+    return numbered.where(F.forall("vector", is_finite_number) & F.exists("vector", lambda x: x != 0))
+
+
+def by_length(vectors: DataFrame) -> list[DataFrame]:
+    """The vectors of each length, which can only be compared with each other."""
+    length = F.size("vector")
+    return [vectors.where(length == n) for (n,) in vectors.select(length).distinct().orderBy(length).collect()]
 
 
 def matrix(column: pa.Array) -> np.ndarray:
