@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorfold.llm import language_id
-from vectorfold.llm.common import save
+from vectorfold.llm.common import number_rows, save
 from vectorfold.llm.mixing import mix_sources
 from vectorfold.llm.queries import MODEL_FILE, document_words, seeded_order
 from vectorfold.llm.simhash_dedup import near_duplicate_groups
@@ -23,37 +23,44 @@ from vectorfold.llm.tokens import encode_documents
 from vectorfold.session import read_table
 
 
+# Passages of 50 words are seldom shorter.
+PASSAGE_BYTES = 240
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that are null or have no letters and set ``lang`` to the predicted language.
 
     Without any labelled text there is nothing to predict from, and ``lang`` stays as it is.
     """
     predicted = F.nullif("lang_pred", F.lit(language_id.UNKNOWN))
-    found = language_id.predict_languages(docs, language_id.fit(docs))
+    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
+    found = language_id.predict_languages(rows, language_id.fit(docs))
     found = found.where(predicted.isNotNull() | F.col("text").rlike(r"\p{L}"))
-    return found.withColumn("lang", F.coalesce(predicted, "lang")).select(docs.columns)
+    changed = {"lang": F.coalesce(predicted, "lang")}
+    return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every group with fingerprints at most 3 bits apart."""
-    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
+    rows = number_rows(docs, "documents")
     groups = near_duplicate_groups(rows.select("at", "row.text"), key="at")
     return rows.join(groups.where("at = component_id"), "at", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that recur; a character cut in two goes whole."""
-    found = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("repeats.kept").cast("string"))
-    return found.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Cut passages of ``PASSAGE_BYTES`` or more that recur; a character cut in two goes whole."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = remove_repeats(rows, length=PASSAGE_BYTES, whole_characters=True)
+    text = F.col("repeats.kept").cast("string")
+    changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents by source weight; one taken twice gives two rows."""
-    sized = docs.select("*", document_words().alias("_words"), seeded_order().alias("_order"))
-    mixed = mix_sources(sized, F.array("source"), F.col("_words"), F.col("_order"))
-    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(
-        *(F.col("row")[c].alias(c) for c in docs.columns)
-    )
+    sized = docs.select(F.struct("*").alias("doc"), "source", document_words().alias("words"), seeded_order().alias("order"))
+    mixed = mix_sources(sized, F.array("source"), F.col("words"), F.col("order"))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.doc.*")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
