@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorfold.functions.vectors import is_finite_number
 from vectorfold.llm import language_id
 from vectorfold.llm.ann_search import nearest_neighbours
-from vectorfold.llm.common import WORD, training_row
+from vectorfold.llm.common import WORD, save, training_row
 from vectorfold.llm.embedding_dedup import near_duplicate_vectors
 from vectorfold.llm.license_scan import scan_licenses
 from vectorfold.llm.lm_scoring import score_documents
 from vectorfold.llm.mixing import mix_sources
+from vectorfold.llm.ranked_search import rank_documents
+from vectorfold.llm.secret_scan import CERTAIN, scan_secrets
 from vectorfold.llm.sharding import shuffle_into_shards
 from vectorfold.llm.simhash_dedup import near_duplicate_groups
 from vectorfold.llm.suffix_dedup import remove_repeats
 from vectorfold.llm.tokens import encode_documents
+from vectorfold.llm.vectors import by_length, numbered_vectors
+from vectorfold.llm.whitening import fit_whitening, whiten
 from vectorfold.session import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -110,3 +116,43 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, learned from nine tenths of them."""
     return score_documents(read_table(spark, folder, "documents"), training_row(F.col("doc_id"), 10, 0))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document; a source is an owner, each of its documents a repository."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    found = scan_secrets(docs, "text", F.col("source"), F.col("doc_id"))
+    listed = lambda s: F.array_join(F.transform(s, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda test: F.size(F.filter("secrets", test)).cast("bigint")
+    return found.select(
+        "doc_id",
+        *(count(lambda s: s["kind"] == kind).alias(f"n_{kind}") for kind in CERTAIN),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(*CERTAIN))).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(lambda s: s["live"]).alias("n_live"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding, on a grid of 1/64."""
+    grid = F.transform("vector", lambda c: F.floor(c * 64) + 1_000_000)
+    named = numbered_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    usable = named.where((F.size("vector") > 0) & F.forall("vector", is_finite_number))
+    rows = save(usable.select(F.col("key").alias("vec_id"), grid.alias("x")), "grid")
+    parts = []
+    for own in by_length(rows, "x"):
+        model = fit_whitening(own)
+        shares = F.array(*(F.lit(float(v / model.total)) for v in model.values))
+        found = whiten(own, model).select("*", F.posexplode("whitened").alias("at", "coordinate"))
+        parts.append(found.select(
+            "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+            F.col("coordinate").alias("whitened"), shares[F.col("at")].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        ))
+    kinds = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    return reduce(DataFrame.union, parts, spark.createDataFrame([], kinds))

@@ -33,9 +33,9 @@ def usable_vectors(numbered: DataFrame) -> DataFrame:
     return numbered.where(F.forall("vector", is_finite_number) & F.exists("vector", lambda x: x != 0))
 
 
-def by_length(vectors: DataFrame) -> list[DataFrame]:
+def by_length(vectors: DataFrame, column: str = "vector") -> list[DataFrame]:
     """The vectors of each length, which can only be compared with each other."""
-    length = F.size("vector")
+    length = F.size(column)
     return [vectors.where(length == n) for (n,) in vectors.select(length).distinct().orderBy(length).collect()]
 
 
