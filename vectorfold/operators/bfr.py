@@ -46,7 +46,10 @@ REPORT_COLUMNS = [
     "nof_cluster_compression", "nof_point_compression", "nof_point_retained",
 ]
 REPORT_SCHEMA = ", ".join(["round_id int"] + [f"{c} bigint" for c in REPORT_COLUMNS[1:]])
-MEMBER_SCHEMA = "point_id bigint, kind string, cluster_id int"
+MEMBER_SCHEMA = "point_id bigint, version int, kind string, cluster_id int"
+
+
+POINT_COLUMNS = ["point_id", "version", "features"]
 
 
 @dataclass
@@ -60,6 +63,8 @@ class BfrParams:
     rs_per_cluster: int = 50
     rs_fraction: float = 0.01
     sub_batches: int = 1
+    # Ids may return in later rounds with another version of their vector.
+    returning_ids: bool = False
 
 
 @dataclass
@@ -118,11 +123,11 @@ class BfrState:
     def retained(self, spark: SparkSession) -> DataFrame:
         parts = []
         if self.rs_base:
-            parts.append(spark.read.parquet(self.rs_base).select("point_id", "features"))
+            parts.append(spark.read.parquet(self.rs_base).select(*POINT_COLUMNS))
         for p in self.rs_parts:
-            parts.append(spark.read.parquet(p).filter(F.col("kind") == "RS").select("point_id", "features"))
+            parts.append(spark.read.parquet(p).filter(F.col("kind") == "RS").select(*POINT_COLUMNS))
         if not parts:
-            return spark.createDataFrame([], "point_id bigint, features array<double>")
+            return spark.createDataFrame([], "point_id bigint, version int, features array<double>")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -132,7 +137,7 @@ class BfrState:
         if not self.member_parts:
             return spark.createDataFrame([], MEMBER_SCHEMA)
         return spark.read.parquet(*self.member_parts).filter(
-            F.col("kind").isin("DS", "CS")).select("point_id", "kind", "cluster_id")
+            F.col("kind").isin("DS", "CS")).select("point_id", "version", "kind", "cluster_id")
 
     def n_retained(self) -> int:
         return self.n_seen - sum(s[0] for s in self.ds.values()) - sum(s[0] for s in self.cs.values())
@@ -152,9 +157,20 @@ def _summaries_of(df: DataFrame, dim: int) -> dict[tuple[str, int], Summary]:
                                          [float(v) for v in r.sumsq]) for r in rows}
 
 
-def _kmeans_clusters(points: DataFrame, k: int, dim: int):
-    result, _ = kmeans(points.select("point_id", "features"), k, dim, **BFR_KMEANS_RULE)
-    return result
+def _versioned(chunk: DataFrame) -> DataFrame:
+    """The columns a round needs; a chunk without versions has only one."""
+    version = F.col("version").cast("int") if "version" in chunk.columns else F.lit(0)
+    return chunk.select("point_id", version.alias("version"), "features")
+
+
+def _kmeans_clusters(points: DataFrame, p: BfrParams):
+    """k-means on retained points.  Of equal ids the earlier version comes first."""
+    if not p.returning_ids:
+        return kmeans(points, p.cs_factor * p.k, p.dim, **BFR_KMEANS_RULE)[0]
+    # Ids fill 64 bits, so a number that orders by id and version is wider.
+    key = F.col("point_id").cast("decimal(20,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("version")
+    keyed = points.select(key.cast("decimal(38,0)").alias("key"), "point_id", "features")
+    return kmeans(keyed, p.cs_factor * p.k, p.dim, id_col="key", hash_col="point_id", **BFR_KMEANS_RULE)[0]
 
 
 def first_round(spark: SparkSession, chunk: DataFrame, params: BfrParams, path: str,
@@ -165,27 +181,27 @@ def first_round(spark: SparkSession, chunk: DataFrame, params: BfrParams, path:
     as two runs of one multi-run k-means, so they share every pass.
     """
     state = BfrState(params=params, path=path, round_id=1)
-    chunk = chunk.select("point_id", "features")
+    chunk = _versioned(chunk)
     if sample is None:
         part = in_hash_sample(F.col("point_id"), params.sample_fraction, params.seed).cast("int")
         tagged = chunk.withColumn("_part", part)
     else:
         ids = sample.select("point_id", F.lit(1).alias("_s"))
         tagged = chunk.join(ids, "point_id", "left").select(
-            "point_id", "features", F.coalesce("_s", F.lit(0)).alias("_part"))
+            *POINT_COLUMNS, F.coalesce("_s", F.lit(0)).alias("_part"))
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ks = {1: params.k, 0: params.cs_factor * params.k}
         seeds = farthest_first(tagged, ks, params.seed, run_col="_part")
-        if 1 not in seeds:
-            raise ValueError("the sample of the first chunk is empty")
         init = {r: {s.seed_no: s.features for s in ss} for r, ss in seeds.items()}
         fits = lloyd(tagged, init, params.dim, run_col="_part", persist=False, **BFR_KMEANS_RULE)
     finally:
         tagged.unpersist()
-    ds_fit, cs_fit = fits[1], fits.get(0)
-    state.ds = {cid: (st.n, st.total, st.total_sq) for cid, _, _, st in ds_fit.published()}
-    models = {"_ds": {None: ds_fit.centroids}}
+    ds_fit, cs_fit = fits.get(1), fits.get(0)
+    models = {}
+    if ds_fit is not None:
+        state.ds = {cid: (st.n, st.total, st.total_sq) for cid, _, _, st in ds_fit.published()}
+        models["_ds"] = {None: ds_fit.centroids}
     cs_ids: dict[int, int] = {}
     if cs_fit is not None:
         multi = {c: st for c, st in cs_fit.stats.items() if st.n > 1}
@@ -194,13 +210,13 @@ def first_round(spark: SparkSession, chunk: DataFrame, params: BfrParams, path:
         state.cs = {cs_ids[c]: (multi[c].n, multi[c].total, multi[c].total_sq) for c in order}
         models["_cs"] = {None: cs_fit.centroids}
     scored = with_nearest(tagged, "features", models, None)
-    ds_label = relabel(F.col("_ds.cluster_id"), ds_fit.renumber)
+    ds_label = relabel(F.col("_ds.cluster_id"), ds_fit.renumber) if ds_fit is not None else F.lit(-1)
     cs_label = (relabel(F.col("_cs.cluster_id"), {c: cs_ids.get(c, -1) for c in cs_fit.centroids})
                 if cs_fit is not None else F.lit(-1))
     in_sample = F.col("_part") == 1
     cid = F.when(in_sample, ds_label).otherwise(cs_label).cast("int")
     kind = F.when(in_sample, F.lit("DS")).when(cid == -1, F.lit("RS")).otherwise(F.lit("CS"))
-    rows = scored.select("point_id", kind.alias("kind"), cid.alias("cluster_id"),
+    rows = scored.select("point_id", "version", kind.alias("kind"), cid.alias("cluster_id"),
                          F.when(kind == "RS", F.col("features")).alias("features"))
     part = f"{path}/routed/round={state.round_id}/part=0"
     rows.write.mode("overwrite").parquet(part)
@@ -238,13 +254,13 @@ def _compress(spark: SparkSession, state: BfrState, step: str) -> None:
     if not (n_rs > p.rs_per_cluster * p.k and n_rs > state.n_seen * p.rs_fraction):
         return
     rs = state.retained(spark)
-    fit = _kmeans_clusters(rs, p.cs_factor * p.k, p.dim)
+    fit = _kmeans_clusters(rs, p)
     minis = [(cid, (st.n, st.total, st.total_sq)) for cid, _, _, st in fit.published() if st.n > 1]
     target, new_cs = fold_mini_clusters(minis, state.cs, p.dim, p.alpha)
     mapping = {c: target.get(c, -1) for c in fit.renumber.values()}
     lab = relabel(fit.assign("features")["cluster_id"], mapping)
-    out = rs.select("point_id", lab.alias("_c"), "features").select(
-        "point_id",
+    out = rs.select("point_id", "version", lab.alias("_c"), "features").select(
+        "point_id", "version",
         F.when(F.col("_c") == -1, F.lit("RS")).otherwise(F.lit("CS")).alias("kind"),
         F.col("_c").cast("int").alias("cluster_id"),
         F.when(F.col("_c") == -1, F.col("features")).alias("features"),
@@ -253,7 +269,7 @@ def _compress(spark: SparkSession, state: BfrState, step: str) -> None:
     out.write.mode("overwrite").parquet(part)
     state.member_parts.append(part)
     base = f"{state.path}/retained/round={state.round_id}"
-    spark.read.parquet(part).filter(F.col("kind") == "RS").select("point_id", "features") \
+    spark.read.parquet(part).filter(F.col("kind") == "RS").select(*POINT_COLUMNS) \
         .write.mode("overwrite").parquet(base)
     state.rs_base = base
     state.rs_parts = []
@@ -265,19 +281,19 @@ def next_round(spark: SparkSession, state: BfrState, chunk: DataFrame) -> BfrSta
     p = state.params
     st = BfrState.from_json(state.to_json())
     st.round_id = state.round_id + 1
-    chunk = chunk.select("point_id", "features")
+    chunk = _versioned(chunk)
     for b, cond in enumerate(_id_ranges(chunk, p.sub_batches)):
         gated = with_gate(chunk.filter(cond), "features", st.ds, p.dim, "_ds", p.alpha)
         gated = with_gate(gated, "features", st.cs, p.dim, "_cs", p.alpha)
         dsg, csg = F.col("_ds"), F.col("_cs")
         kind = F.when(dsg.isNotNull(), F.lit("DS")).when(csg.isNotNull(), F.lit("CS")).otherwise(F.lit("RS"))
         cid = F.coalesce(dsg["cluster_id"], csg["cluster_id"], F.lit(-1)).cast("int")
-        routed = gated.select("point_id", kind.alias("kind"), cid.alias("cluster_id"), "features") \
+        routed = gated.select("point_id", "version", kind.alias("kind"), cid.alias("cluster_id"), "features") \
             .persist(StorageLevel.MEMORY_AND_DISK)
         part = f"{st.path}/routed/round={st.round_id}/part={b}"
         # Coordinates are kept only for retained points; the others live on
         # in their cluster's summary.
-        routed.select("point_id", "kind", "cluster_id",
+        routed.select("point_id", "version", "kind", "cluster_id",
                       F.when(F.col("kind") == "RS", F.col("features")).alias("features")) \
             .write.mode("overwrite").parquet(part)
         sums = _summaries_of(routed, p.dim)
@@ -297,13 +313,19 @@ def next_round(spark: SparkSession, state: BfrState, chunk: DataFrame) -> BfrSta
 
 def finalize(spark: SparkSession, state: BfrState) -> tuple[dict[int, int], DataFrame]:
     """``(cs_to_label, labels)``: the final merge and a label per point."""
+    mapping, labels = finalize_versions(spark, state)
+    return mapping, labels.select("point_id", "cluster_id")
+
+
+def finalize_versions(spark: SparkSession, state: BfrState) -> tuple[dict[int, int], DataFrame]:
+    """Like :func:`finalize`, with a label for every version of a point."""
     mapping = final_cs_labels(state.cs, state.ds, state.params.dim, state.params.alpha)
     cs_map = relabel(F.col("cluster_id"), mapping) if mapping else F.lit(None).cast("int")
     members = state.members(spark).select(
-        "point_id",
+        "point_id", "version",
         F.when(F.col("kind") == "DS", F.col("cluster_id")).otherwise(cs_map).cast("int").alias("cluster_id"),
     )
-    rs = state.retained(spark).select("point_id", F.lit(-1).alias("cluster_id"))
+    rs = state.retained(spark).select("point_id", "version", F.lit(-1).alias("cluster_id"))
     return mapping, members.unionByName(rs)
 
 

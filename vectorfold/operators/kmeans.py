@@ -235,12 +235,14 @@ def farthest_first(
     id_col: str = "point_id",
     features: str = "features",
     run_col: str | None = None,
+    hash_col: str | None = None,
     candidates: int = SEED_CANDIDATES,
 ) -> dict[Hashable, list[Seed]]:
     """Farthest-first traversal, with several exact seeds from one pass.
 
     ``k`` and ``seed`` are either single values or per-run mappings.  With no
-    ``run_col`` the result has the single key ``None``.
+    ``run_col`` the result has the single key ``None``.  ``hash_col`` is what the
+    first seed's hash is taken of, if that is not the id.
 
     A pass returns each run's ``candidates`` farthest points and the distance of
     the next one.  New seeds only bring points nearer, so while the best
@@ -248,7 +250,7 @@ def farthest_first(
     """
     base = points.select(
         *([F.col(run_col).alias(RUN)] if run_col else [F.lit(None).cast("int").alias(RUN)]),
-        F.col(id_col).alias("_id"), F.col(features).alias("_x"),
+        F.col(id_col).alias("_id"), F.col(features).alias("_x"), F.col(hash_col or id_col).alias("_key"),
     )
     rcol = RUN if run_col else None
     first_hash = _per_run_seed_hash(seed, rcol)
@@ -331,11 +333,11 @@ def _distance(a: list[float], b: list[float]) -> float:
 
 def _per_run_seed_hash(seed, run_col: str | None) -> Column:
     if not isinstance(seed, Mapping):
-        return seed_hash(seed, F.col("_id"))
+        return seed_hash(seed, F.col("_key"))
     expr = None
     for r, s in seed.items():
         cond = F.col(run_col) == F.lit(r)
-        h = seed_hash(s, F.col("_id"))
+        h = seed_hash(s, F.col("_key"))
         expr = F.when(cond, h) if expr is None else expr.when(cond, h)
     return expr
 
@@ -454,14 +456,15 @@ def kmeans(
     seed: int = 42,
     id_col: str = "point_id",
     features: str = "features",
+    hash_col: str | None = None,
     max_iter: int = 20,
     tol: float = 0.0,
     min_moved: int = 0,
 ) -> tuple[KMeansResult, list[Seed]]:
     """One k-means run from farthest-first seeds: ``(result, seeds)``."""
-    points = points.select(id_col, features).persist(StorageLevel.MEMORY_AND_DISK)
+    points = points.select(id_col, features, *([hash_col] if hash_col else [])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        seeds = farthest_first(points, k, seed, id_col=id_col, features=features)[None]
+        seeds = farthest_first(points, k, seed, id_col=id_col, features=features, hash_col=hash_col)[None]
         init = {None: {s.seed_no: s.features for s in seeds}}
         result = lloyd(points, init, dim, id_col=id_col, features=features,
                        max_iter=max_iter, tol=tol, min_moved=min_moved, persist=False)[None]

@@ -137,6 +137,19 @@ def bfr_vector_stream_restart(spark: SparkSession, folder: str, stop_after: int
     return finalize(spark, state)[1]
 
 
+def bfr_stream_corrections(spark: SparkSession, folder: str, job: str | None = None,
+                           max_rounds: int | None = None) -> DataFrame:
+    """The streaming BFR in which a corrected point ends with its corrected vector's label.
+
+    The state lies in the folder ``job`` (a fresh one by default).  Called again
+    with the same folder, the job goes on after the last completed round.
+    """
+    job = job or scratch_path(spark, "bfr_corrections")
+    params = BfrParams(k=7, dim=DIM, returning_ids=True)
+    rounds.bfr_days(sv.vector_stream(spark, folder), job, params, max_rounds)
+    return rounds.latest_labels(spark, job)
+
+
 # Final results of the streaming jobs stated as DuckDB SQL over the same
 # tables (views named after them): a stream over all rows ends where the
 # corresponding query over the whole table does.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import valid_vector
-from vectorfold.operators.bfr import BfrParams, BfrState, first_round, next_round
+from vectorfold.operators.bfr import BfrParams, BfrState, finalize_versions, first_round, next_round
 from vectorfold.operators.kmeans import farthest_first, lloyd
 from vectorfold.session import read_if_present
 from vectorfold.sources.feature_vectors import VECTOR_DIM, latest_per_point
@@ -98,9 +98,11 @@ def bfr_days(stream: DataFrame, path: str, params: BfrParams, max_rounds: int |
 
     A round for day ``d`` takes the rows staged for days after the previous
     round's day up to ``d``, plus rows of earlier days staged since the
-    previous round; keeps the latest valid row per point, and drops ids an
-    earlier round has seen.  State (with this cursor) is saved after every
-    round; a run stopped after ``max_rounds`` rounds resumes from it.
+    previous round, and keeps the latest valid row per point.  An id that an
+    earlier round has seen is dropped or, with ``params.returning_ids``, routed
+    again as a new version of its point, numbered by its day.  State (with this
+    cursor) is saved after every round; a run stopped after ``max_rounds``
+    rounds resumes from it.
     """
     staging = f"{path}/staging"
 
@@ -121,10 +123,13 @@ def bfr_days(stream: DataFrame, path: str, params: BfrParams, max_rounds: int |
                 fresh = (fresh & (F.col("day") > F.lit(last_day))) | (
                     (F.col("day") <= F.lit(last_day)) & (F.col("batch") > F.lit(cursor["batch"])))
             pts = latest_per_point(rows.filter(fresh), "point_id")
-            if state is not None:
+            if state is not None and not params.returning_ids:
                 seen = spark.read.parquet(*state.member_parts).select("point_id")
                 pts = pts.join(seen, "point_id", "left_anti")
-            pts = pts.select("point_id", "features")
+            version = F.unix_date(F.to_date("arrived_at")) if params.returning_ids else F.lit(0)
+            pts = pts.select("point_id", version.alias("version"), "features")
+            if params.returning_ids and pts.isEmpty():
+                continue
             state = first_round(spark, pts, params, path) if state is None \
                 else next_round(spark, state, pts)
             last_day = day.isoformat()
@@ -135,6 +140,16 @@ def bfr_days(stream: DataFrame, path: str, params: BfrParams, max_rounds: int |
     stage_days(stream, staging, f"{path}/checkpoint", params.dim, step)
 
 
+def latest_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Final label of the last version of every point: ``point_id, day, cluster_id``."""
+    state = BfrState.load(spark, path)
+    if state is None:
+        return spark.createDataFrame([], "point_id bigint, day date, cluster_id int")
+    labels = finalize_versions(spark, state)[1].groupBy("point_id").agg(
+        F.max("version").alias("version"), F.max_by("cluster_id", "version").alias("cluster_id"))
+    return labels.select("point_id", F.date_from_unix_date("version").alias("day"), "cluster_id")
+
+
 def bfr_files(spark: SparkSession, input_dir: str, path: str, params: BfrParams,
               line_dim: int) -> None:
     """BFR fed by chunk files arriving in a folder, one file per round.
