@@ -53,6 +53,48 @@ def _row_groups(keys: pa.Array) -> dict:
     return {values[j]: order[bounds[j]:bounds[j + 1]] for j in range(len(values))}
 
 
+def _matrix(column: pa.Array, dim: int) -> np.ndarray:
+    """An Arrow column of vectors, all ``dim`` long, as a two-dimensional array."""
+    if column.null_count or not np.all(np.diff(column.offsets.to_numpy()) == dim):
+        raise ValueError(f"every vector must have exactly {dim} elements")
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), dim)
+
+
+def cluster_sums(features: str, run_col: str | None, run_name: str, id_col: str, models, dim: int):
+    """A ``mapInArrow`` function summing up each batch by run and nearest centre.
+
+    ``models`` has ``_cur`` and ``_prev`` per run.  A row holds the run, the
+    cluster, the number of points, their smallest id, how many were in another
+    cluster under ``_prev``, and the sums and sums of squares by dimension.
+    """
+    prepared = _prepared(models)
+
+    def run(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, keys, ids = _matrix(batch.column(features), dim), batch.column(run_name), batch.column(id_col)
+            groups = {None: np.arange(len(x))} if run_col is None else _row_groups(keys)
+            for key, rows in groups.items():
+                own = x[rows]
+                _, cluster = nearest_distances(own, *prepared["_cur"][key])
+                before = prepared["_prev"].get(key)
+                moved = np.zeros(len(own), bool) if before is None else nearest_distances(own, *before)[1] != cluster
+                order = np.argsort(cluster, kind="stable")
+                found, starts, counts = np.unique(cluster[order], return_index=True, return_counts=True)
+                smallest = pa.table({"c": cluster, "id": ids.take(pa.array(rows))}).group_by("c", use_threads=False)
+                smallest = smallest.aggregate([("id", "min")]).sort_by("c").column("id_min").combine_chunks()
+                sums = np.concatenate([np.add.reduceat(v[order], starts, axis=0) for v in (own, own * own)], axis=1)
+                columns = [
+                    keys.take(pa.array(np.repeat(rows[:1], len(found)))), pa.array(found.astype(np.int32)), pa.array(counts),
+                    smallest, pa.array(np.add.reduceat(moved[order].astype(np.int64), starts)), *map(pa.array, sums.T),
+                ]
+                names = [run_name, "_a", "n", "min_id", "moved", *(f"{k}{j}" for k in "sq" for j in range(dim))]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return run
+
+
 def nearest_batches(features: str, run_col: str | None, models, dim: int):
     """A ``mapInArrow`` function adding one nearest-centre struct per model name."""
     prepared = _prepared(models)
@@ -61,10 +103,7 @@ def nearest_batches(features: str, run_col: str | None, models, dim: int):
     def run(batches):
         for batch in batches:
             n = batch.num_rows
-            col = batch.column(features)
-            if col.null_count or (n and not np.all(np.diff(col.offsets.to_numpy()) == dim)):
-                raise ValueError(f"every vector must have exactly {dim} elements")
-            x = col.flatten().to_numpy(zero_copy_only=False).reshape(n, dim) if n else np.zeros((0, dim))
+            x = _matrix(batch.column(features), dim)
             groups = {None: np.arange(n)} if run_col is None else _row_groups(batch.column(run_col))
             arrays = list(batch.columns)
             for name in names:
@@ -97,10 +136,7 @@ def gate_batches(features: str, name: str, ids: np.ndarray, means: np.ndarray,
     def run(batches):
         for batch in batches:
             n = batch.num_rows
-            col = batch.column(features)
-            if col.null_count or (n and not np.all(np.diff(col.offsets.to_numpy()) == dim)):
-                raise ValueError(f"every vector must have exactly {dim} elements")
-            x = col.flatten().to_numpy(zero_copy_only=False).reshape(n, dim) if n else np.zeros((0, dim))
+            x = _matrix(batch.column(features), dim)
             acc = np.zeros((n, len(ids)))
             for j in range(dim):
                 z = (x[:, j:j + 1] - means[None, :, j]) / stds[None, :, j]

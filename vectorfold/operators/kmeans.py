@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from vectorfold.functions.vectors import (
     hof_distance, nearest_centroid, nearest_centroid_sql, seed_hash,
 )
-from vectorfold.operators.arrow_kernels import NEAREST_TYPE, nearest_batches
+from vectorfold.operators.arrow_kernels import NEAREST_TYPE, cluster_sums, nearest_batches
 from vectorfold.session import join_small
 
 # Up to this many runs, and up to this many centre coordinates per model, the
@@ -156,6 +156,19 @@ def _centre_array(centres: Centres) -> list:
     return [(int(c), [float(v) for v in vec]) for c, vec in sorted(centres.items())]
 
 
+def suits_kernel(models: Mapping[str, Mapping[Hashable, Centres | None]], run_col: str | None) -> bool:
+    """Whether the Arrow kernel should compare points with these models.
+
+    Every model of every run is part of the literal form's generated code, with
+    one CASE branch per run.
+    """
+    runs = {r for per_run in models.values() for r in per_run}
+    known = [c for per_run in models.values() for c in per_run.values() if c]
+    terms = sum(len(c) * len(next(iter(c.values()))) for c in known)
+    return (terms > LITERAL_MAX_TERMS or (run_col is not None and len(runs) > LITERAL_MAX_RUNS)) \
+        and sum(map(len, known)) <= KERNEL_MAX_CENTRES
+
+
 def with_nearest(
     df: DataFrame,
     features: str,
@@ -166,13 +179,7 @@ def with_nearest(
     nearest centre of the row's run (null where the run has no such model)."""
     runs = {r for per_run in models.values() for r in per_run}
     struct_type = "STRUCT<distance: DOUBLE, cluster_id: INT>"
-    # Code size of the literal form: every model of every run is part of the
-    # same generated code (one CASE branch per run).
-    terms = sum(len(c) * len(next(iter(c.values())))
-                for per_run in models.values() for c in per_run.values() if c)
-    centres = sum(len(c) for per_run in models.values() for c in per_run.values() if c)
-    if (terms > LITERAL_MAX_TERMS or (run_col is not None and len(runs) > LITERAL_MAX_RUNS)) \
-            and centres <= KERNEL_MAX_CENTRES:
+    if suits_kernel(models, run_col):
         dim = next(len(next(iter(c.values()))) for per_run in models.values()
                    for c in per_run.values() if c)
         fn = nearest_batches(features, run_col, models, dim)
@@ -365,6 +372,17 @@ def _collect_pass(
         "_prev": {r: (states[r].previous if states[r].iterations >= 2 else None) for r in live},
     }
     df = base.filter(F.col(RUN).isin(live)) if rcol else base
+    sums = [f"{kind}{j}" for kind in "sq" for j in range(dim)]
+    if suits_kernel(models, rcol):
+        # The kernel adds up each batch itself, so no vector comes back from Python.
+        types = {f.name: f.dataType.simpleString() for f in df.schema}
+        schema = f"{RUN} {types[RUN]}, _a int, n bigint, min_id {types['_id']}, moved bigint, " + ", ".join(
+            f"{name} double" for name in sums)
+        parts = df.select(RUN, "_id", "_x").mapInArrow(cluster_sums("_x", rcol, RUN, "_id", models, dim), schema)
+        rows = parts.groupBy(RUN, "_a").agg(
+            F.sum("n").alias("n"), F.min("min_id").alias("min_id"), F.sum("moved").alias("moved"),
+            *[F.sum(name).alias(name) for name in sums]).collect()
+        return _stats_of(rows, live, dim)
     df = with_nearest(df, "_x", models, rcol)
     a = F.col("_cur.cluster_id")
     p = F.col("_prev.cluster_id")
@@ -375,7 +393,10 @@ def _collect_pass(
     ]
     aggs += [F.expr(f"sum(_x[{j}]) AS s{j}") for j in range(dim)]
     aggs += [F.expr(f"sum(_x[{j}] * _x[{j}]) AS q{j}") for j in range(dim)]
-    rows = df.groupBy(F.col(RUN), a.alias("_a")).agg(*aggs).collect()
+    return _stats_of(df.groupBy(F.col(RUN), a.alias("_a")).agg(*aggs).collect(), live, dim)
+
+
+def _stats_of(rows: list, live: list, dim: int) -> dict[Hashable, dict[int, tuple[ClusterStats, int]]]:
     out: dict[Hashable, dict[int, tuple[ClusterStats, int]]] = {r: {} for r in live}
     for row in rows:
         st = ClusterStats(

@@ -1,9 +1,9 @@
 """Cluster summaries ``(N, SUM, SUMSQ)``: the compact form BFR keeps.
 
 Summaries of disjoint member sets add element-wise, so they are built with
-map-side partial aggregation and merged by a second aggregation.  The models
-used for routing (at most a few hundred summaries) are collected to the driver
-and folded into the plan as literals.
+map-side partial aggregation and merged by a second aggregation.  A routing
+model of up to ``MODEL_MAX_SUMMARIES`` summaries is collected to the driver and
+folded into the plan; more are joined as a table (``gate_index``).
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from vectorfold.functions.vectors import VARIANCE_FLOOR
 
 Summary = tuple[int, list[float], list[float]]
 
-# Summaries are collected to the driver to become routing models.
-MAX_SUMMARIES = 100_000
+# Up to this many summaries become a model folded into the plan; more are joined as a table.
+MODEL_MAX_SUMMARIES = 10_000
 
 
 def summarize(members: DataFrame, keys: Sequence[str], dim: int,
@@ -64,9 +64,7 @@ def describe(summaries: DataFrame, var_floor: float = VARIANCE_FLOOR) -> DataFra
 
 def collect_summaries(summaries: DataFrame, key: str = "cluster_id") -> dict[int, Summary]:
     """A summary table as ``{cluster_id: (N, SUM, SUMSQ)}`` on the driver."""
-    rows = summaries.select(key, "n", "sum", "sumsq").limit(MAX_SUMMARIES + 1).collect()
-    if len(rows) > MAX_SUMMARIES:
-        raise ValueError("too many summaries to route against")
+    rows = summaries.select(key, "n", "sum", "sumsq").collect()
     return {
         int(r[key]): (int(r.n), [float(v) for v in r["sum"]], [float(v) for v in r.sumsq])
         for r in rows

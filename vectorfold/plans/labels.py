@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from vectorfold.functions.vectors import with_gate
 from vectorfold.operators.assign import assign_nearest
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
+from vectorfold.operators.gate_index import with_summaries
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, kmeans, relabel
-from vectorfold.operators.summaries import MAX_SUMMARIES, collect_summaries, describe, summarize
+from vectorfold.operators.summaries import Summary, collect_summaries, describe, summarize
 from vectorfold.plans.common import DIM, NEWER_RUN, OLDER_RUN, ROUTE_CUTOFF, points, vectors, wall_time
 from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL
 from vectorfold.session import read_table, scratch_path, stored_copy
@@ -164,19 +165,21 @@ def run_summaries(spark: SparkSession, folder: str, run: str) -> dict:
     return collect_summaries(summarize(members(spark, folder, run), ["cluster_id"], DIM))
 
 
-def both_run_summaries(spark: SparkSession, folder: str) -> tuple[dict, dict]:
+def both_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Summaries of the older run (main clusters) and the newer run
     (mini-clusters), aggregated in one job over one join with the points."""
     m = members(spark, folder).filter(F.col("run_name").isin(OLDER_RUN, NEWER_RUN))
-    rows = summarize(m, ["run_name", "cluster_id"], DIM)
-    both = rows.limit(MAX_SUMMARIES + 1).collect()
-    if len(both) > MAX_SUMMARIES:
-        raise ValueError("too many summaries to route against")
-    ds = {int(r.cluster_id): (int(r.n), [float(v) for v in r["sum"]], [float(v) for v in r.sumsq])
-          for r in both if r.run_name == OLDER_RUN}
-    cs = {int(r.cluster_id): (int(r.n), [float(v) for v in r["sum"]], [float(v) for v in r.sumsq])
-          for r in both if r.run_name == NEWER_RUN}
-    return ds, cs
+    return stored_copy(summarize(m, ["run_name", "cluster_id"], DIM), "summaries")
+
+
+def main_and_mini(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The older run's and the newer run's part of :func:`both_runs`."""
+    return tuple(both.filter(F.col("run_name") == run).drop("run_name") for run in (OLDER_RUN, NEWER_RUN))
+
+
+def both_run_summaries(spark: SparkSession, folder: str) -> tuple[dict[int, Summary], dict[int, Summary]]:
+    """Both runs' summaries on the driver, for steps that act on summaries alone."""
+    return tuple(map(collect_summaries, main_and_mini(both_runs(spark, folder))))
 
 
 def daily_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,17 +244,20 @@ def late_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def mahalanobis_gate_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Late points admitted to the older run's clusters by the Mahalanobis gate."""
-    ds = run_summaries(spark, folder, OLDER_RUN)
-    gated = with_gate(late_points(spark, folder), "features", ds, DIM, "_g")
+    ds = stored_copy(summarize(members(spark, folder, OLDER_RUN), ["cluster_id"], DIM), "summaries")
+    gated = with_summaries(late_points(spark, folder), ds, DIM, "_g")
     return gated.select(
         "point_id", F.coalesce(F.col("_g.cluster_id"), F.lit(-1)).alias("cluster_id"),
         F.col("_g.distance").alias("distance"))
 
 
-def route_points(pts: DataFrame, ds: dict, cs: dict, dim: int) -> DataFrame:
+def route_points(pts: DataFrame, ds: DataFrame, cs: DataFrame, dim: int, **limits) -> DataFrame:
     """Route points the way a BFR round does: DS if a DS gate admits them
-    (even when a CS is nearer), else CS, else RS with -1."""
-    gated = with_gate(with_gate(pts, "features", ds, dim, "_ds"), "features", cs, dim, "_cs")
+    (even when a CS is nearer), else CS, else RS with -1.
+
+    ``ds`` and ``cs`` are stored tables of summaries, of any size.
+    """
+    gated = with_summaries(with_summaries(pts, ds, dim, "_ds", **limits), cs, dim, "_cs", **limits)
     dsg, csg = F.col("_ds"), F.col("_cs")
     kind = F.when(dsg.isNotNull(), F.lit("DS")).when(csg.isNotNull(), F.lit("CS")).otherwise(F.lit("RS"))
     cid = F.coalesce(dsg["cluster_id"], csg["cluster_id"], F.lit(-1))
@@ -260,7 +266,7 @@ def route_points(pts: DataFrame, ds: dict, cs: dict, dim: int) -> DataFrame:
 
 def route_ds_cs_rs(spark: SparkSession, folder: str) -> DataFrame:
     """Late points routed to main clusters, mini-clusters or the retained set."""
-    ds, cs = both_run_summaries(spark, folder)
+    ds, cs = main_and_mini(both_runs(spark, folder))
     return route_points(late_points(spark, folder), ds, cs, DIM).select(
         "point_id", "kind", "cluster_id")
 
@@ -290,10 +296,10 @@ def compress_points(rs: DataFrame, cs: dict, k: int, dim: int) -> tuple[DataFram
 
 def compress_retained(spark: SparkSession, folder: str) -> DataFrame:
     """Compress the retained late points (k = 35) into the newer run's CS."""
-    ds, cs = both_run_summaries(spark, folder)
+    ds, cs = main_and_mini(both_runs(spark, folder))
     routed = route_points(late_points(spark, folder), ds, cs, DIM)
     rs = routed.filter(F.col("kind") == "RS").select("point_id", "features")
-    out, _ = compress_points(rs, cs, 35, DIM)
+    out, _ = compress_points(rs, collect_summaries(cs), 35, DIM)
     return out.select("point_id", "kind", "cluster_id")
 
 

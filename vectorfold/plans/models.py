@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import distance_to, nearest_centroid
-from vectorfold.operators.assign import assign_nearest
+from vectorfold.operators.assign import assign_model
 from vectorfold.operators.kmeans import with_nearest
 from vectorfold.operators.assign import centroid_distances as distances_to_centres
 from vectorfold.plans.vectors import LATEST_VALID_VECTORS_SQL as _POINTS_SQL
@@ -22,10 +22,15 @@ def centroid_distances(spark: SparkSession, folder: str) -> DataFrame:
     return distances_to_centres(points(spark, folder), current_model(spark, folder))
 
 
+def assign_current(rows: DataFrame, spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """``point_id, *more, cluster_id, distance`` by the current model, however many centres it has."""
+    centres = latest_centres(saved(spark, folder).filter(F.col("model_name") == CURRENT_MODEL))
+    return assign_model(rows, centres, DIM, keep=["point_id", *more])
+
+
 def nearest_saved_centroid(spark: SparkSession, folder: str) -> DataFrame:
     """Every current point with its nearest centre of the current model."""
-    return assign_nearest(points(spark, folder), current_model(spark, folder),
-                          keep=["point_id"])
+    return assign_current(points(spark, folder), spark, folder)
 
 
 def assign_every_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +107,7 @@ def distance_outliers_top100(spark: SparkSession, folder: str, top: int = 100) -
     A top-k: each partition keeps its own best ``top`` rows before the final
     merge, so no full sort happens.
     """
-    scored = assign_nearest(points(spark, folder), current_model(spark, folder),
-                            keep=["point_id"]).withColumnRenamed("distance", "d_min")
+    scored = assign_current(points(spark, folder), spark, folder).withColumnRenamed("distance", "d_min")
     best = scored.orderBy(F.col("d_min").desc(), F.col("point_id").asc()).limit(top)
     w = Window.orderBy(F.col("d_min").desc(), F.col("point_id").asc())
     return best.select(F.row_number().over(w).cast("int").alias("rank"),
@@ -113,8 +117,7 @@ def distance_outliers_top100(spark: SparkSession, folder: str, top: int = 100) -
 def approx_cluster_radius_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 95th percentile of distance to the nearest centre, per centre,
     from mergeable quantile sketches in one pass."""
-    scored = assign_nearest(points(spark, folder), current_model(spark, folder),
-                            keep=["point_id"])
+    scored = assign_current(points(spark, folder), spark, folder)
     q = F.percentile_approx("distance", F.array(F.lit(0.5), F.lit(0.95)), 10000)
     return (
         scored.groupBy("cluster_id")
@@ -127,7 +130,7 @@ def approx_distinct_points_per_cluster(spark: SparkSession, folder: str) -> Data
     """Estimated distinct point ids per centre over every valid row, from
     HyperLogLog sketches merged across partitions."""
     rows = valid_rows(vectors(spark, folder), DIM)
-    scored = assign_nearest(rows, current_model(spark, folder), keep=["point_id"])
+    scored = assign_current(rows, spark, folder)
     return scored.groupBy("cluster_id").agg(
         F.approx_count_distinct("point_id", 0.005).cast("bigint").alias("n_points"))
 
@@ -147,8 +150,7 @@ def moved_between_models(spark: SparkSession, folder: str) -> DataFrame:
 def source_cluster_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Current points per normalised producer and nearest current-model centre,
     with each pair's share of the producer's points."""
-    scored = assign_nearest(points(spark, folder), current_model(spark, folder),
-                            keep=["point_id", "source"])
+    scored = assign_current(points(spark, folder), spark, folder, "source")
     counts = (
         scored.groupBy(normalise_source(F.col("source")).alias("source"), "cluster_id")
         .agg(F.count(F.lit(1)).alias("n_points"))

@@ -1,8 +1,9 @@
 """Saved centroid models.
 
-A model is a handful of rows, one per centre, so it is resolved in Spark and
-then collected to the driver, where the assignment kernels fold it into the
-plan as literals.  Where a model repeats a cluster id, the row saved last
+A model is usually a handful of rows, one per centre, so it is resolved in Spark
+and then collected to the driver, where the assignment kernels fold it into the
+plan as literals.  ``operators.assign.assign_stored`` takes a model of any size
+as a table instead.  Where a model repeats a cluster id, the row saved last
 counts.
 """
 
@@ -13,9 +14,6 @@ from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import valid_vector
 
-# Models are collected to the driver; a larger one is a mistake in the input.
-MAX_MODEL_ROWS = 100_000
-
 
 def latest_centres(saved: DataFrame) -> DataFrame:
     """Per (model_name, cluster_id), the row with the latest ``trained_at``."""
@@ -38,19 +36,9 @@ def usable_model_names(saved: DataFrame, dim: int) -> DataFrame:
     )
 
 
-def _collect(df: DataFrame) -> list:
-    rows = df.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("saved model is too large to serve from the driver")
-    return rows
-
-
 def load_model(saved: DataFrame, model_name: str) -> dict[int, list[float]]:
     """Centres of one model as ``{cluster_id: centre}``."""
-    rows = _collect(
-        latest_centres(saved.filter(F.col("model_name") == model_name))
-        .select("cluster_id", "centroid")
-    )
+    rows = latest_centres(saved.filter(F.col("model_name") == model_name)).select("cluster_id", "centroid").collect()
     model = {int(r.cluster_id): [float(v) for v in r.centroid] for r in rows}
     if not model:
         raise ValueError(f"no saved model named {model_name!r}")
@@ -61,6 +49,6 @@ def load_usable_models(saved: DataFrame, dim: int) -> dict[str, dict[int, list[f
     """All usable models as ``{model_name: {cluster_id: centre}}``."""
     usable = latest_centres(saved).join(usable_model_names(saved, dim), "model_name", "left_semi")
     models: dict[str, dict[int, list[float]]] = {}
-    for r in _collect(usable.select("model_name", "cluster_id", "centroid")):
+    for r in usable.select("model_name", "cluster_id", "centroid").collect():
         models.setdefault(r.model_name, {})[int(r.cluster_id)] = [float(v) for v in r.centroid]
     return models
