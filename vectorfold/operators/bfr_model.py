@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
 from vectorfold.functions.vectors import VARIANCE_FLOOR, describe_summary
 from vectorfold.operators.summaries import Summary, add_summary
 
@@ -80,3 +82,31 @@ def final_cs_labels(cs: Mapping[int, Summary], ds: Mapping[int, Summary], dim: i
             fresh += 1
         labels[cid] = lab
     return labels
+
+
+def join_clusters(clusters: Mapping[int, tuple[int, Sequence[float]]], k: int) -> list[tuple[int, int, float]]:
+    """Join clusters until ``k`` remain, each time the pair that adds the least squared error.
+
+    ``clusters`` maps a number to ``(N, SUM)``.  Joining a and b adds
+    ``Na Nb / (Na + Nb)`` times the squared distance of their means; ties go to
+    the lowest smaller number, then to the lowest larger one.  Returns the joins
+    in order as ``(kept, joined, error)``; the smaller number is kept.
+    """
+    numbers = sorted(clusters)
+    n = np.array([clusters[c][0] for c in numbers], float)
+    total = np.array([clusters[c][1] for c in numbers], float)
+    alive = np.ones(len(numbers), bool)
+
+    def errors(i: int) -> np.ndarray:
+        apart = ((total[i] / n[i] - total / n[:, None]) ** 2).sum(axis=1)
+        return np.where(alive & (np.arange(len(n)) != i), n[i] * n / (n[i] + n) * apart, np.inf)
+
+    added = np.array([errors(i) for i in range(len(numbers))])
+    joins = []
+    for _ in range(len(numbers) - k):
+        a, b = sorted(np.unravel_index(added.argmin(), added.shape))
+        joins.append((numbers[a], numbers[b], float(added[a, b])))
+        n[a], total[a], alive[b] = n[a] + n[b], total[a] + total[b], False
+        added[b, :] = added[:, b] = np.inf
+        added[a, :] = added[:, a] = errors(a)
+    return joins

@@ -9,7 +9,9 @@ from vectorfold.operators.bfr import (
     REPORT_COLUMNS, BfrParams, BfrState, finalize, first_round, report_frame, run_chunks,
     summaries_frame,
 )
-from vectorfold.operators.kmeans import kmeans
+from vectorfold.operators.bfr_model import join_clusters
+from vectorfold.operators.kmeans import kmeans, relabel
+from vectorfold.operators.summaries import add_summary
 from vectorfold.plans.common import DIM, points
 from vectorfold.plans.lines import ingest_chunks, ingest_text_folder
 from vectorfold.session import scratch_path
@@ -48,6 +50,38 @@ def bfr_chunk_labels(spark: SparkSession, folder: str) -> DataFrame:
     return finalize(spark, state)[1]
 
 
+def bfr_exactly_k(spark: SparkSession, folder: str, k: int = CHUNK_K) -> DataFrame:
+    """BFR over the chunk directory, with clusters joined until at most ``k`` remain.
+
+    The plain method leaves a cluster for every mini-cluster that no main one
+    admits.  The joins act on the run's summaries and are written as the table
+    ``joins``, in order, next to the labels.
+    """
+    return limit_clusters(spark, run_on_chunks(spark, folder), k, scratch_path(spark, "bfr_exactly_k"))
+
+
+def limit_clusters(spark: SparkSession, state: BfrState, k: int, out: str) -> DataFrame:
+    """Final labels of a run (``first_id``) and the same after joining down to ``k`` clusters."""
+    mapping, labels = finalize(spark, state)
+    clusters = dict(state.ds)
+    for c, own in state.cs.items():
+        label = mapping[c]
+        clusters[label] = add_summary(clusters[label], own) if label in clusters else own
+    joins = join_clusters({c: s[:2] for c, s in clusters.items()}, k)
+    spark.createDataFrame(
+        [(i, *join) for i, join in enumerate(joins)], "step int, cluster_id int, joined_id int, error double",
+    ).coalesce(1).write.parquet(f"{out}/joins")
+    target = {c: c for c in clusters}
+    for kept, joined, _ in joins:
+        target = {c: kept if t == joined else t for c, t in target.items()}
+    labels.withColumnRenamed("cluster_id", "first_id").write.parquet(f"{out}/first")
+    first = spark.read.parquet(f"{out}/first")
+    joined = relabel(F.col("first_id"), target | {-1: -1})
+    least = first.groupBy(joined.alias("c")).agg(F.min("point_id").alias("id")).filter("c != -1").orderBy("id").collect()
+    number = {r.c: i for i, r in enumerate(least)} | {-1: -1}
+    return first.select("point_id", "first_id", relabel(joined, number).alias("cluster_id"))
+
+
 def bfr_chunk_round_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per round: DS, CS and RS totals after the round."""
     return report_frame(spark, run_on_chunks(spark, folder))

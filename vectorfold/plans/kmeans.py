@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorfold.operators.kmeans import (
@@ -56,18 +56,23 @@ def kmeans_vector_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_extreme(pts: DataFrame, fence: float = 3.0) -> Column:
+    """True for points with a coordinate more than ``fence`` interquartile ranges outside the quartiles of ``pts``."""
+    extreme = F.lit(False)
+    for j, (q1, q3) in enumerate(coordinate_quantiles(pts, DIM, [0.25, 0.75])):
+        x, reach = F.col("features")[j], fence * (q3 - q1)
+        extreme = extreme | (x < q1 - reach) | (x > q3 + reach)
+    return extreme
+
+
 def kmeans_without_extremes(spark: SparkSession, folder: str, k: int = K, fence: float = 3.0) -> DataFrame:
     """k = 7 labels after setting extreme points aside, written as a table.
 
     Farthest-first seeding picks outliers first, which leaves nearly all points
-    in one cluster.  So points with a coordinate more than ``fence``
-    interquartile ranges outside the quartiles get -1 and take no part.
+    in one cluster.  So extreme points get -1 and take no part.
     """
     pts = stored_copy(points(spark, folder).select("point_id", "features"), "current_points")
-    extreme = F.lit(False)
-    for j, (q1, q3) in enumerate(coordinate_quantiles(pts, DIM, [0.25, 0.75])):
-        x, reach = F.col("features")[j], fence * (q3 - q1)
-        extreme = extreme | (x < q1 - reach) | (x > q3 + reach)
+    extreme = is_extreme(pts, fence)
     kept = pts.filter(~extreme)
     label = F.lit(-1)
     if not kept.isEmpty():
