@@ -1,13 +1,11 @@
 """Jobs on embeddings and whole tables against brute force."""
 
-import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vectorfold.llm.ann_search import nearest_neighbours
-from vectorfold.llm.components import connected_components
 from vectorfold.llm.embedding_dedup import near_duplicate_vectors
 from vectorfold.llm.mixing import mix_sources, route, source_targets
 from vectorfold.llm.sharding import communication_matrix, shuffle_into_shards
@@ -65,14 +63,6 @@ def test_neighbours_reach_recall(spark, table, vectors):
     assert nearest_neighbours(spark.createDataFrame([], table.schema), F.lit(True)).count() == 0
 
 
-def test_components_of_paths_and_stars(spark):
-    draw = random.Random(2)
-    edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 200)] + [(300, 300), (401, 400), (400, 401)]
-    draw.shuffle(edges)
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint").repartition(7)).collect()}
-    assert found == {**{i: 0 for i in range(1, 51)}, **{i: 100 for i in range(101, 200)}, 401: 400}
-
-
 def test_shards_are_even_gapless_and_repeatable(spark):
     rows = spark.range(0, 1003, 1, 7).select((F.col("id") % 5).alias("doc_id"), F.lit("x").alias("shard"), "id")
     first, again = (sorted(map(tuple, shuffle_into_shards(rows, 16).select("id", "shard", "slot").collect())) for _ in range(2))

@@ -128,6 +128,8 @@ def test_spans_match_the_library(rules):
     for text in ["", " ", "ﬁ  ½ Ａ\t b ", *("".join(draw.choices("ab é\n▁日\U0001f600 ﬁＡ", k=draw.randint(1, 60))) for _ in range(300))]:
         ids = own.encode(text)
         begins, ends = own.spans(text, ids)
+        assert np.frombuffer(own.span_ends(text, ids), "<u4").tolist() == ends.tolist()
+        assert begins[1:].tolist() == ends[:-1].tolist()
         pieces = library.encode(text, return_type="proto").pieces
         assert np.frombuffer(ids, "<u4").tolist()[1:-1] == [p.id for p in pieces]
         assert [*zip(begins[1:-1].tolist(), ends[1:-1].tolist(), strict=True)] == [(p.begin, p.end) for p in pieces]
@@ -184,9 +186,10 @@ def test_language_of_mixed_and_odd_texts(spark, nothing):
     found = language_id.predict_languages(spark.createDataFrame(rows, "text string"), model).collect()
     assert [r.lang_pred for r in found] == ["en", "de", "ru", "und", "und", "und", "de"]
     assert 0.5 < found[-1].lang_score < 0.8
+    assert [tuple(s) for s in found[-1].lang_spans] == [("en", 0, 12), ("de", 12, 22)] and found[3].lang_spans == []
     labels, _ = model.label_words([f"{samples['en']} {samples['ru']}"])
     assert [model.names[i] for i in labels[0]] == ["en"] * 12 + ["ru"] * 8
-    assert language_id.fit(nothing).predict(["text"]) == [("und", 0.0)]
+    assert language_id.fit(nothing).predict(["text"]) == [("und", 0.0, [])]
 
 
 def test_licenses(spark, nothing):

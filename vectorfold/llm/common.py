@@ -33,20 +33,6 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     return save(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")), name)
 
 
-def join_counted(rows: DataFrame, facts: DataFrame, key: str, most: int = 10_000, how: str = "inner") -> DataFrame:
-    """Join ``facts`` (one row for each ``key``) to ``rows``, whatever the skew.
-
-    ``facts.n`` says how many rows have the key.  Keys with more than one
-    ``most``-th of all rows number fewer than ``most``: they are broadcast.  The
-    rest is shuffled, and no task gets more than such a share.  Both tables
-    must be stored, since they are read twice.
-    """
-    total = facts.agg(F.sum("n")).first()[0] or 0
-    often = F.broadcast(facts.where(F.col("n") > total / most))
-    seldom = rows.join(often.select(key), key, "left_anti").join(facts.where(F.col("n") <= total / most), key, how)
-    return rows.join(often, key).unionByName(seldom)
-
-
 def training_row(key: Column, folds: int, held_out: int) -> Column:
     """True for rows outside the held-out fold, which crc32 of the key decides.
 

@@ -156,16 +156,22 @@ class LanguageModel:
             out[i] = (labels[place], letters[place])
         return [o[0] for o in out], [o[1] for o in out]
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Language with the most letters in a text, and its share of them."""
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float, list[dict]]]:
+        """Language with the most letters in a text, its share of them, and the spans of each language."""
         if not self.names:
-            return [(UNKNOWN, 0.0)] * len(texts)
+            return [(UNKNOWN, 0.0, [])] * len(texts)
         found = []
         for labels, letters in zip(*self.label_words([t or "" for t in texts]), strict=True):
             share = np.bincount(labels, letters, len(self.names))
             total = share.sum()
             top = int(share.argmax())
-            found.append((self.names[top], float(share[top] / total)) if total else (UNKNOWN, 0.0))
+            if not total:
+                found.append((UNKNOWN, 0.0, []))
+                continue
+            starts = np.flatnonzero(np.append(True, labels[1:] != labels[:-1]))
+            sizes = np.diff(np.append(starts, len(labels))).tolist()
+            spans = [{"lang": self.names[labels[at]], "first_word": at, "n_words": n} for at, n in zip(starts.tolist(), sizes, strict=True)]
+            found.append((self.names[top], float(share[top] / total), spans))
         return found
 
 
@@ -217,13 +223,16 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", most_rows: int
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (0 to 1) to every row.
+    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_spans`` to every row.
 
-    A text that is null or has no letters gets ``und`` and 0.  Columns of the
+    Spans cover the text in order: ``lang``, ``first_word`` (from 0) and
+    ``n_words``, words being what white space separates.  A text that is null or
+    has no letters gets ``und``, 0 and no spans.  Columns of the
     input with these names are replaced; only ``text`` is looked at.
     """
-    docs = docs.drop("lang_pred", "lang_score")
-    names = [*docs.columns, "lang_pred", "lang_score"]
+    docs = docs.drop("lang_pred", "lang_score", "lang_spans")
+    names = [*docs.columns, "lang_pred", "lang_score", "lang_spans"]
+    kinds = pa.string(), pa.float64(), pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
     at = names.index(text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -231,8 +240,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
         known = shared.value
         for batch in text_slices(batches, text):
             found = known.predict(batch.column(at).to_pylist())
-            new = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+            new = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=names)
 
-    schema = StructType([*docs.schema.fields]).add("lang_pred", "string").add("lang_score", "double")
+    added = StructType.fromDDL("lang_pred string, lang_score double, lang_spans array<struct<lang:string,first_word:int,n_words:int>>")
+    schema = StructType([*docs.schema.fields, *added.fields])
     return docs.mapInArrow(labelled, schema)

@@ -35,14 +35,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, with digests of the ids and of the decoded text."""
+    """Tokens of every document, with digests of the ids, the decoded text and the pieces' places in the source."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    coded = encode_documents(read_table(spark, folder, "documents"), model)
+    coded = encode_documents(read_table(spark, folder, "documents"), model, spans=True)
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("ends", 256).alias("ends_sha256"),
     )
 
 
@@ -109,7 +110,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     trains = training_row(F.col("doc_id"), 4, 2)
     model = language_id.fit(docs.where(trains))
     return language_id.predict_languages(docs.select("doc_id", "text"), model).select(
-        "doc_id", (~trains).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+        "doc_id", (~trains).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_spans"
     )
 
 

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorfold.llm.common import join_counted, save, text_slices
+from vectorfold.llm.common import save, text_slices
+from vectorfold.session import join_counted
 
 # Always reported.  Group 2, if any, is the secret, which needs the given length.
 CERTAIN = {

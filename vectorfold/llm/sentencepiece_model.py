@@ -102,6 +102,10 @@ class PieceModel:
         crosses = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
         self.words = re.compile(r"(?s).+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.seen: dict[str, bytes] = {}
+        # Source bytes of each piece where the normaliser changes nothing but spaces; -1 if that takes a closer look.
+        plain = [len(p.encode()) - 2 * p.count(SPACE) if kind in (NORMAL, UNUSED) else -(kind != CONTROL)
+                 for p, kind in zip(self.pieces, self.kinds, strict=True)]
+        self.source_sizes = np.array(plain, np.int64)
 
     def _raw(self, i: int) -> bytes:
         """The bytes that piece ``i`` stands for in decoded text."""
@@ -232,6 +236,16 @@ class PieceModel:
             ends.append(source[at])
         return np.array(begins, np.int64), np.array(ends, np.int64)
 
+    def span_ends(self, text: str, ids: bytes) -> bytes:
+        """Ends of ``spans`` as little-endian unsigned 32-bit integers; each piece begins where the last one ended."""
+        sizes = self.source_sizes[np.frombuffer(ids, "<u4")]
+        if self.map.units or self.trim or SPACE in text or (sizes < 0).any():
+            ends = self.spans(text, ids)[1]
+        else:
+            # The space put before the text has no source.
+            ends = np.maximum(np.cumsum(sizes) - self.dummy_prefix, 0)
+        return ends.astype("<u4").tobytes()
+
     def decode(self, ids: bytes) -> str:
         """Text of packed ids; a byte that is no valid UTF-8 becomes U+FFFD."""
         numbers = np.frombuffer(ids, "<u4").tolist()

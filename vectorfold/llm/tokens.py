@@ -19,8 +19,9 @@ def encode_documents(
     """Encode every text and decode its ids again.
 
     Returns ``key``, ``ids`` (packed little-endian unsigned 32-bit integers,
-    begin and end ids included), ``decoded`` and, with ``spans``, the arrays
-    ``begins`` and ``ends``: each piece's bytes in the original text.  A null
+    begin and end ids included), ``decoded`` and, with ``spans``, ``ends`` (packed
+    alike): the byte of the original text where each piece ends; it begins where
+    the last one ended.  A null
     text counts as empty.  Rows are neither dropped nor merged, and only
     ``key`` and ``text`` are read.
 
@@ -37,10 +38,9 @@ def encode_documents(
             ids = [model.encode(t) for t in texts]
             out = [batch.column("key"), pa.array(ids, pa.binary()), pa.array(map(model.decode, ids), pa.string())]
             if spans:
-                found = [model.spans(t, i) for t, i in zip(texts, ids, strict=True)]
-                out += [pa.array([f[side] for f in found], pa.list_(pa.int64())) for side in (0, 1)]
-            yield pa.RecordBatch.from_arrays(out, names=["key", "ids", "decoded", "begins", "ends"][: len(out)])
+                out.append(pa.array(map(model.span_ends, texts, ids), pa.binary()))
+            yield pa.RecordBatch.from_arrays(out, names=["key", "ids", "decoded", "ends"][: len(out)])
 
-    schema = f"key {kind}, ids binary, decoded string" + ", begins array<bigint>, ends array<bigint>" * spans
+    schema = f"key {kind}, ids binary, decoded string" + ", ends binary" * spans
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return named.mapInArrow(coded, schema).withColumnRenamed("key", key)
