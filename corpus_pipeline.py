@@ -64,8 +64,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids (packed, 4 bytes each), their number and the text they decode to."""
-    coded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    """Token ids and their ends in the text (packed, 4 bytes each), their number and the text they decode to."""
+    coded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), spans=True)
     return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
 
 
