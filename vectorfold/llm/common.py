@@ -14,13 +14,13 @@ from vectorfold.session import scratch_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
+def save(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Cuts lineage: a lost executor costs only the tasks that read the files.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -30,7 +30,7 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     Spark numbers rows by how it splits the files, which changes with the cores
     at hand.  Only numbers read back from storage may serve as join keys.
     """
-    return save(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")), name)
+    return save(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")), name, "zstd")
 
 
 def training_row(key: Column, folds: int, held_out: int) -> Column:

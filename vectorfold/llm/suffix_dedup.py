@@ -20,6 +20,8 @@ BYTE_CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 ALL, SOME = 1, 2
 BLOCK_BITS = 10
 LEADING_BYTES = 8
+# Leads that only seem equal cost a closer look, no more, so a short digest will do.
+LEAD_DIGEST = 6
 PLACE_BITS = 20
 
 
@@ -81,9 +83,10 @@ def sampled_suffixes(hashes: Hashes, size: int, length: int) -> tuple[np.ndarray
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``(at, blocks)``: for every row, the windows that occur elsewhere too.
+    """``(at, starts, ends)``: for every row, the bytes covered by windows that occur elsewhere too.
 
-    A block packs its first window and their number.  ``docs`` has ``text`` and
+    Rows without any are left out.  On the way, blocks of windows are packed
+    as the first one and their number.  ``docs`` has ``text`` and
     ``at``, a number for each row.
     """
     shift = np.int64(1 << BLOCK_BITS)
@@ -98,7 +101,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             for at, t in zip(batch.column("at").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 data = t.encode()
                 first, count, suffix = sampled_suffixes(Hashes(data), len(data), length)
-                leads.extend(data[s : s + LEADING_BYTES] + digest(data[s : s + lead]) for s in suffix.tolist())
+                leads.extend(data[s : s + LEADING_BYTES] + digest(data[s : s + lead], LEAD_DIGEST) for s in suffix.tolist())
                 ends = (first + count - 1 + length).tolist()
                 wholes.extend(digest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True))
                 found.append((np.full(len(first), at), first * shift + count))
@@ -152,7 +155,21 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     single = join_small(rows, save(unsure, "unsure"), "at").mapInArrow(windows, "bytes binary, at bigint, block bigint")
     again = single.withColumn("n", F.count("*").over(Window.partitionBy("bytes"))).where("n > 1").select("at", "block")
     known = states.where(F.col("state").bitwiseAND(ALL) > 0).select("at", "block")
-    return known.union(again).groupBy("at").agg(F.collect_list("block").alias("blocks"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, ends = [], []
+            for packed in batch.column("blocks").to_pylist():
+                packed = np.sort(np.array(packed, np.int64))
+                start, end = packed // shift, np.maximum.accumulate(packed // shift + packed % shift - 1 + length)
+                new = np.append(True, start[1:] > end[:-1])
+                starts.append(start[new])
+                ends.append(end[np.append(new[1:], True)])
+            columns = [pa.array(side, pa.list_(pa.int64())) for side in (starts, ends)]
+            yield pa.RecordBatch.from_arrays([batch.column("at"), *columns], names=["at", "starts", "ends"])
+
+    blocks = known.union(again).groupBy("at").agg(F.collect_list("block").alias("blocks"))
+    return save(blocks.mapInArrow(merge, "at bigint, starts array<bigint>, ends array<bigint>"), "spans")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole_characters: bool = False) -> DataFrame:
@@ -175,21 +192,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole
     others = [c for c in docs.columns if c not in (text, "repeats")]
     kept = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"))
     whole = number_rows(kept, "texts").select("at", "row.row", "row.text")
-    blocks = repeated_spans(whole.select("at", "text"), length)
-    shift = 1 << BLOCK_BITS
+    spans = repeated_spans(whole.select("at", "text"), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             out = []
-            for t, found in zip(batch.column("text").to_pylist(), batch.column("blocks").to_pylist(), strict=True):
+            for t, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "ends")), strict=True):
                 data = (t or "").encode()
-                if not found:
+                if not starts:
                     out.append({"kept": data, "n_bytes": len(data), "n_removed": 0, "n_spans": 0})
                     continue
-                packed = np.array(found, np.int64)
-                change = np.zeros(len(data) + 1, np.int64)
-                np.add.at(change, packed // shift, 1)
-                np.add.at(change, packed // shift + packed % shift - 1 + length, -1)
+                change = np.zeros(len(data) + 1, np.int8)
+                change[starts], change[ends] = 1, -1
                 gone = np.cumsum(change[:-1]) > 0
                 codes = np.frombuffer(data, np.uint8)
                 if whole_characters:
@@ -203,4 +217,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole
 
     result = StructType.fromDDL("repeats struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
     schema = StructType([whole.schema["row"], *result.fields])
-    return whole.join(blocks, "at", "left").mapInArrow(cut, schema).select("row.*", "repeats")
+    return join_small(whole, spans, "at", "left").mapInArrow(cut, schema).select("row.*", "repeats")
