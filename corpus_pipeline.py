@@ -20,7 +20,7 @@ from vectorfold.llm.queries import MODEL_FILE, document_words, seeded_order
 from vectorfold.llm.simhash_dedup import near_duplicate_groups
 from vectorfold.llm.suffix_dedup import remove_repeats
 from vectorfold.llm.tokens import encode_documents
-from vectorfold.session import read_table
+from vectorfold.session import join_small, read_table
 
 
 # Passages of 50 words are seldom shorter.
@@ -44,7 +44,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """Keep the first document of every group with fingerprints at most 3 bits apart."""
     rows = number_rows(docs, "documents")
     groups = near_duplicate_groups(rows.select("at", "row.text"), key="at")
-    return rows.join(groups.where("at = component_id"), "at", "left_semi").select("row.*")
+    others = save(groups.where("at != component_id").select("at"), "near_copies")
+    return join_small(rows, others, "at", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
