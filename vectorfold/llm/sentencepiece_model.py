@@ -103,9 +103,13 @@ class PieceModel:
         self.words = re.compile(r"(?s).+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.seen: dict[str, bytes] = {}
         # Source bytes of each piece where the normaliser changes nothing but spaces; -1 if that takes a closer look.
-        plain = [len(p.encode()) - 2 * p.count(SPACE) if kind in (NORMAL, UNUSED) else -(kind != CONTROL)
+        plain = [len(p.encode()) - 2 * p.count(SPACE) if kind in (NORMAL, UNUSED) else -(kind == UNKNOWN)
                  for p, kind in zip(self.pieces, self.kinds, strict=True)]
         self.source_sizes = np.array(plain, np.int64)
+        # Bytes of the character that a byte piece begins, 0 for other pieces.
+        self.begun = np.zeros(len(pieces), np.int64)
+        for value, i in self.byte_ids.items():
+            self.begun[i] = 0 if value & 0xC0 == 0x80 else 1 + (value >= 0xC0) + (value >= 0xE0) + (value >= 0xF0)
 
     def _raw(self, i: int) -> bytes:
         """The bytes that piece ``i`` stands for in decoded text."""
@@ -238,7 +242,10 @@ class PieceModel:
 
     def span_ends(self, text: str, ids: bytes) -> bytes:
         """Ends of ``spans`` as little-endian unsigned 32-bit integers; each piece begins where the last one ended."""
-        sizes = self.source_sizes[np.frombuffer(ids, "<u4")]
+        numbers = np.frombuffer(ids, "<u4")
+        sizes, begun = self.source_sizes[numbers], self.begun[numbers]
+        if len(first := np.flatnonzero(begun)):
+            sizes[first + begun[first] - 1] = begun[first]
         if self.map.units or self.trim or SPACE in text or (sizes < 0).any():
             ends = self.spans(text, ids)[1]
         else:
