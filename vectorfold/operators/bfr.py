@@ -39,7 +39,7 @@ from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, farthest_first, kmeans, lloyd, relabel, with_nearest
 from vectorfold.operators.sampling import in_hash_sample
 from vectorfold.operators.summaries import Summary, add_summary, summarize
-from vectorfold.session import read_if_present
+from vectorfold.session import read_if_present, writer_by_folder
 
 REPORT_COLUMNS = [
     "round_id", "nof_cluster_discard", "nof_point_discard",
@@ -352,8 +352,8 @@ def run_chunks(spark: SparkSession, points: DataFrame, params: BfrParams, path:
         data = points.select("point_id", "features", F.col(chunk_col).alias("chunk"))
     else:
         staged = f"{path}/chunks"
-        points.select("point_id", "features", F.col(chunk_col).alias("chunk")) \
-            .write.mode("overwrite").partitionBy("chunk").parquet(staged)
+        rows = points.select("point_id", "features", F.col(chunk_col).alias("chunk"))
+        writer_by_folder(rows, "chunk", "point_id").mode("overwrite").parquet(staged)
         data = spark.read.parquet(staged)
     chunk_ids = [r.chunk for r in data.select("chunk").distinct().orderBy("chunk").collect()]
     if not chunk_ids:

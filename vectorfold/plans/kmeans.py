@@ -19,11 +19,19 @@ from vectorfold.sources.feature_vectors import normalise_source
 K = 7
 
 
-def fit(spark: SparkSession, folder: str, k: int = K, **rule) -> tuple[DataFrame, KMeansResult, list]:
-    """k-means on the current points: ``(points, result, seeds)``."""
-    pts = points(spark, folder).select("point_id", "features")
-    result, seeds = kmeans(pts, k, DIM, **rule)
-    return pts, result, seeds
+def fit(spark: SparkSession, folder: str, k: int = K, **rule) -> tuple[DataFrame, KMeansResult]:
+    """k-means on the current points: ``(points, result)``.
+
+    The points are stored first, so that labelling them later does not choose
+    the latest vectors anew.
+    """
+    pts = stored_copy(points(spark, folder).select("point_id", "features"), "current_points")
+    return pts, kmeans(pts, k, DIM, **rule)[0]
+
+
+def fit_model(spark: SparkSession, folder: str) -> KMeansResult:
+    """The k = 7 model alone, for jobs that do not need the points again."""
+    return kmeans(points(spark, folder).select("point_id", "features"), K, DIM)[0]
 
 
 def labels_of(pts: DataFrame, result: KMeansResult) -> DataFrame:
@@ -50,7 +58,7 @@ def farthest_first_seeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_vector_labels(spark: SparkSession, folder: str) -> DataFrame:
     """k = 7 labels of the current points, written as a table keyed by point_id."""
-    pts, result, _ = fit(spark, folder)
+    pts, result = fit(spark, folder)
     path = scratch_path(spark, "kmeans_labels")
     labels_of(pts, result).write.parquet(path)
     return spark.read.parquet(path)
@@ -83,13 +91,13 @@ def kmeans_without_extremes(spark: SparkSession, folder: str, k: int = K, fence:
 
 def kmeans_vector_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The k = 7 model: centres, sizes and iterations run."""
-    _, result, _ = fit(spark, folder)
+    result = fit_model(spark, folder)
     return model_table(spark, result)
 
 
 def kmeans_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """How many current points each of the 7 clusters holds."""
-    _, result, _ = fit(spark, folder)
+    result = fit_model(spark, folder)
     return model_table(spark, result).select("cluster_id", "n_points")
 
 
@@ -98,14 +106,14 @@ def kmeans_sse_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
 
     It comes from the last pass's N, SUM and SUMSQ, so no extra scan is needed.
     """
-    _, result, _ = fit(spark, folder)
+    result = fit_model(spark, folder)
     rows = [(cid, st.n, st.sse()) for cid, _, _, st in result.published()]
     return spark.createDataFrame(rows, "cluster_id int, n_points bigint, sse double")
 
 
 def kmeans_bfr_stop_rule(spark: SparkSession, folder: str) -> DataFrame:
     """k = 7 labels under the early stop of the one-pass method's inner runs."""
-    pts, result, _ = fit(spark, folder, **BFR_KMEANS_RULE)
+    pts, result = fit(spark, folder, **BFR_KMEANS_RULE)
     return labels_of(pts, result)
 
 
@@ -201,7 +209,7 @@ def kmeans_warm_start(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_sample_fit_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Fit k = 7 on the seeded 10% sample, then label every current point."""
-    pts = points(spark, folder).select("point_id", "features")
+    pts = stored_copy(points(spark, folder).select("point_id", "features"), "current_points")
     sample = pts.filter(in_hash_sample(F.col("point_id")))
     result, _ = kmeans(sample, K, DIM)
     return labels_of(pts, result)
@@ -209,7 +217,7 @@ def kmeans_sample_fit_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_fit_early_score_late(spark: SparkSession, folder: str) -> DataFrame:
     """Fit k = 7 on points measured before the cut-off; score the later ones."""
-    pts = points(spark, folder)
+    pts = stored_copy(points(spark, folder).select("point_id", "sent_at", "features"), "current_points")
     early = pts.filter(F.col("sent_at") < wall_time(LATE_CUTOFF)).select("point_id", "features")
     result, _ = kmeans(early, K, DIM)
     near = result.assign("features")
@@ -219,11 +227,11 @@ def kmeans_fit_early_score_late(spark: SparkSession, folder: str) -> DataFrame:
 
 def simplified_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Centroid-based silhouette per cluster of the k = 7 clustering."""
-    pts, result, _ = fit(spark, folder)
+    pts, result = fit(spark, folder)
     return centroid_silhouette(pts, result)
 
 
 def approx_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated pairwise silhouette per cluster of the k = 7 clustering."""
-    pts, result, _ = fit(spark, folder)
+    pts, result = fit(spark, folder)
     return approximate_silhouette(pts, result, DIM)

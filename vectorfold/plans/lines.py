@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorfold.operators.kmeans import kmeans
-from vectorfold.session import join_small, read_table, scratch_path, stored_copy
+from vectorfold.session import join_small, read_table, scratch_path, stored_copy, writer_by_folder
 from vectorfold.sources.labels import write_single_json_object
 from vectorfold.sources.lines import (
     LINE_DIM, chunk_numbers, chunk_table, ingest_report, invalid_lines, parse_lines, point_table, read_line_files,
@@ -80,7 +80,8 @@ def write_points(parsed: DataFrame, out: str) -> DataFrame:
     the point table as written."""
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        point_table(parsed, ["chunk_id", "line_no"]).write.partitionBy("chunk_id").parquet(f"{out}/points")
+        kept = point_table(parsed, ["chunk_id", "line_no"])
+        writer_by_folder(kept, "chunk_id", "point_id").parquet(f"{out}/points")
         parsed.filter(~F.col("valid")).select("file_name", "line_no", "line") \
             .write.parquet(f"{out}/quarantine")
     finally:

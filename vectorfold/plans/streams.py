@@ -1,8 +1,8 @@
 """Streaming jobs over the typed vector feed, run over all available input.
 
 Each job reads ``feature_vectors`` as a stream, keeps its checkpoint and
-outputs below a fresh folder of the session's checkpoint root, and returns
-the final result read back from its sink.
+outputs below a fresh folder of the session's checkpoint root (or one that the
+caller names), and returns the final result read back from its sink.
 """
 
 from __future__ import annotations
@@ -78,17 +78,25 @@ def stream_watermark_hourly_counts(spark: SparkSession, folder: str) -> DataFram
     return sv.latest_version(spark, f"{path}/out", ["window_start", "cluster_id"])
 
 
-def vectors_current_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The current-vector table maintained from the feed by per-batch upserts."""
-    path = scratch_path(spark, "current_vectors")
+def vectors_current_upsert_stream(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """The current-vector table maintained from the feed by per-batch upserts.
+
+    The table lies in the folder ``job`` (a fresh one by default).  Called again
+    with the same folder, the job reads only what is new in the feed.
+    """
+    path = job or scratch_path(spark, "current_vectors")
     cur.upsert_current(sv.vector_stream(spark, folder), f"{path}/table", f"{path}/checkpoint")
     return cur.current_table(spark, f"{path}/table")
 
 
-def stream_cluster_summaries_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cluster_summaries_upsert(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Running N, SUM and SUMSQ per nearest centre over the current vectors,
-    retracting superseded vectors."""
-    path = scratch_path(spark, "stream_summaries")
+    retracting superseded vectors.
+
+    Called again with the same folder ``job``, it reads only what is new in the
+    feed.  The model must then be the same, too.
+    """
+    path = job or scratch_path(spark, "stream_summaries")
     cur.upsert_current(sv.vector_stream(spark, folder), f"{path}/table", f"{path}/checkpoint",
                        summaries_model=current_model(spark, folder))
     return cur.latest_summaries(spark, f"{path}/table").select("cluster_id", "n", "sum", "sumsq")
@@ -109,9 +117,13 @@ def stream_gate_outlier_days(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_daily_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """A k = 7 model per arrival day, fitted as each day completes."""
-    path = scratch_path(spark, "stream_daily_kmeans")
+def stream_daily_kmeans(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """A k = 7 model per arrival day, fitted as each day completes.
+
+    The models lie in the folder ``job`` (a fresh one by default).  Called again
+    with the same folder, the job fits only the days that have no model yet.
+    """
+    path = job or scratch_path(spark, "stream_daily_kmeans")
     rounds.daily_kmeans(sv.vector_stream(spark, folder), path)
     return spark.read.parquet(f"{path}/models").select(
         F.col("day").cast("date"), "cluster_id", "n_points", "centroid")
@@ -122,9 +134,13 @@ def _bfr_stream(spark: SparkSession, folder: str, path: str, max_rounds=None) ->
     return BfrState.load(spark, path)
 
 
-def bfr_vector_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """BFR over the feed, one round per arrival day; final labels from stored state."""
-    state = _bfr_stream(spark, folder, scratch_path(spark, "bfr_stream"))
+def bfr_vector_stream(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """BFR over the feed, one round per arrival day; final labels from stored state.
+
+    The state lies in the folder ``job`` (a fresh one by default).  Called again
+    with the same folder, the job goes on after the last completed round.
+    """
+    state = _bfr_stream(spark, folder, job or scratch_path(spark, "bfr_stream"))
     return finalize(spark, state)[1]
 
 

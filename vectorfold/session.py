@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a table may have before it is shipped to every
@@ -84,6 +84,16 @@ def stored_copy(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def writer_by_folder(rows: DataFrame, column: str, order: str) -> DataFrameWriter:
+    """A writer with a folder for each value of ``column``.
+
+    Rows are first divided into ranges of ``column`` and ``order``.  A task then
+    writes to a few neighbouring folders instead of all of them, and several
+    tasks share a value that most rows have.
+    """
+    return rows.repartitionByRange(column, order).write.partitionBy(column)
+
+
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there yet.
 

@@ -30,12 +30,13 @@ ROW_COLUMNS = ["point_id", "source", "sent_at", "arrived_at", "features"]
 
 def vector_stream(spark: SparkSession, folder: str, table: str = "feature_vectors",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table's Parquet files in ``folder`` read as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """The table in ``folder`` read as a stream, be it one Parquet file or a folder of them."""
+    folder = folder.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(f"{folder}/{table}.parquet").schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark streams from a single file only if a pattern names it.
+    return reader.parquet(f"{folder}/{table}.parque[t]")
 
 
 def stream_dir(spark: SparkSession, folder: str,
