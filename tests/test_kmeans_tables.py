@@ -95,3 +95,27 @@ def test_restarts_choose_the_smallest_seed_of_the_best_clustering(spark, data_di
     lowest = min(r.total_sse for r in rows)
     tied = [r.seed for r in rows if r.total_sse <= lowest * (1 + 1e-9)]
     assert [r.seed for r in rows if r.chosen] == [min(tied)]
+
+
+def centres_of(labels, pts):
+    groups = {}
+    for i in sorted(labels):
+        groups.setdefault(labels[i], []).append(pts[i])
+    return {c: [sum(x) / len(m) for x in zip(*m, strict=True)] for c, m in groups.items()}
+
+
+def test_models_fitted_on_a_part_label_the_rest(spark, folder, current):
+    pts = {i: v[2] for i, v in current.items()}
+    sample, steps = brute_kmeans({i: v for i, v in pts.items() if h(42, i) < 0.1 * 2**32}, 7)
+    assert steps < 20  # settled, so the centres are the means of their points
+    centres = centres_of(sample, pts)
+    got = {r.point_id: r.cluster_id for r in km.kmeans_sample_fit_assign(spark, folder).collect()}
+    assert got == {i: nearest(v, centres) for i, v in pts.items()}
+
+    late = {r.point_id for r in km.points(spark, folder).where("sent_at >= '2026-03-20'").collect()}
+    early, steps = brute_kmeans({i: v for i, v in pts.items() if i not in late}, 7)
+    assert steps < 20
+    centres = centres_of(early, pts)
+    got = {r.point_id: (r.cluster_id, r.distance) for r in km.kmeans_fit_early_score_late(spark, folder).collect()}
+    assert {i: c for i, (c, _) in got.items()} == {i: nearest(pts[i], centres) for i in late}
+    assert all(abs(d - dist(pts[i], centres[c])) < 1e-6 for i, (c, d) in got.items())
