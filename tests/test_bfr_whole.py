@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 from plain_bfr import plain_bfr
 
+from vectorfold.operators import bfr_routing
 from vectorfold.operators.bfr import BfrParams, finalize, run_chunks
 from vectorfold.streaming import rounds
 from vectorfold.streaming.vectors import stream_dir
@@ -33,6 +34,34 @@ def test_chunks_with_compression(spark, scratch):
     assert {r.point_id: r.cluster_id for r in finalize(spark, state)[1].collect()} == {i: c for (i, _), c in want.items()}
 
 
+def test_rounds_routed_in_slices_end_like_single_rounds(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bfr_routing, "SLICE_ROWS", 60)
+    draw = np.random.default_rng(13)
+    centres = draw.uniform(-20, 20, size=(4, 3))
+    sizes = [300, 20, 30, 25, 200, 10, 15, 40, 35, 150, 5, 45]
+    ends = np.cumsum(sizes)
+    x = np.concatenate([blobs(draw, n, centres, 400 * c, 0.1) for c, n in enumerate(sizes)])
+    chunks = [{(i, 0): x[i] for i in range(end - n, end)} for n, end in zip(sizes, ends)]
+    want, _ = plain_bfr(chunks, k=2)
+    rows = [(i, int(np.searchsorted(ends, i, side="right")), x[i].tolist()) for i in range(len(x))]
+    points = spark.createDataFrame(rows, "point_id bigint, chunk_id int, features array<double>")
+    state = run_chunks(spark, points, BfrParams(k=2, dim=3), f"{scratch}/run")
+    assert [r[0] for r in state.report] == list(range(1, 13))
+    assert {r.point_id: r.cluster_id for r in finalize(spark, state)[1].collect()} == {i: c for (i, _), c in want.items()}
+
+
+def test_more_chunks_take_hardly_more_jobs(spark, scratch):
+    draw = np.random.default_rng(14)
+    jobs = []
+    for n in (20, 40):
+        rows = [(i, i // 20, draw.normal(size=2).tolist()) for i in range(20 * n)]
+        points = spark.createDataFrame(rows, "point_id bigint, chunk_id int, features array<double>")
+        spark.sparkContext.setJobGroup(f"chunks-{n}", "chunks")
+        run_chunks(spark, points, BfrParams(k=2, dim=2, rs_per_cluster=1000), f"{scratch}/{n}")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"chunks-{n}")))
+    assert jobs[0] > 0 and jobs[1] - jobs[0] < 20
+
+
 def test_corrections_end_with_the_label_of_their_last_day(spark, scratch):
     draw = np.random.default_rng(12)
     centres = draw.uniform(-20, 20, size=(4, 3))

@@ -11,9 +11,9 @@ and k-means with ``cs_factor * k`` on the rest (multi-point clusters become
 CS, single points RS).  Every later round routes its chunk: a point goes to
 the nearest DS whose Mahalanobis gate admits it, else to the nearest
 admitting CS, else to RS.  Summaries stay frozen while a chunk (or one of its
-``sub_batches`` id ranges) is routed, so routing is a map over the chunk with
-the model folded in as literals, and only per-cluster partial sums are
-shuffled.  When RS grows past ``rs_per_cluster * k`` points and past
+``sub_batches`` id ranges) is routed.  Many rounds are
+routed together, with the results of routing them one by one
+(``bfr_routing``).  When RS grows past ``rs_per_cluster * k`` points and past
 ``rs_fraction`` of the points seen, it is compressed: k-means on RS, and each
 multi-point cluster joins the CS admitting its mean or becomes a new CS.
 At the end each CS takes the label of the DS admitting its mean, or a fresh
@@ -28,18 +28,19 @@ restart, and no state is held only in memory.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorfold.functions.vectors import with_gate
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
+from vectorfold.operators.bfr_routing import RoutedSteps, grown
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, farthest_first, kmeans, lloyd, relabel, with_nearest
 from vectorfold.operators.sampling import in_hash_sample
-from vectorfold.operators.summaries import Summary, add_summary, summarize
-from vectorfold.session import read_if_present, writer_by_folder
+from vectorfold.operators.summaries import Summary
+from vectorfold.session import join_small, read_if_present, stored_copy, writer_by_folder
 
 REPORT_COLUMNS = [
     "round_id", "nof_cluster_discard", "nof_point_discard",
@@ -47,10 +48,12 @@ REPORT_COLUMNS = [
 ]
 REPORT_SCHEMA = ", ".join(["round_id int"] + [f"{c} bigint" for c in REPORT_COLUMNS[1:]])
 MEMBER_SCHEMA = "point_id bigint, version int, kind string, cluster_id int"
-
-
 POINT_COLUMNS = ["point_id", "version", "features"]
 
+# How many rounds are routed together at first, and at most.
+ROUNDS_AT_FIRST = 16
+ROUNDS_AT_MOST = 1024
+
 
 @dataclass
 class BfrParams:
@@ -151,16 +154,10 @@ class BfrState:
         )
 
 
-def _summaries_of(df: DataFrame, dim: int) -> dict[tuple[str, int], Summary]:
-    rows = summarize(df, ["kind", "cluster_id"], dim).collect()
-    return {(r.kind, int(r.cluster_id)): (int(r.n), [float(v) for v in r["sum"]],
-                                         [float(v) for v in r.sumsq]) for r in rows}
-
-
-def _versioned(chunk: DataFrame) -> DataFrame:
+def _versioned(chunk: DataFrame, *more: str) -> DataFrame:
     """The columns a round needs; a chunk without versions has only one."""
     version = F.col("version").cast("int") if "version" in chunk.columns else F.lit(0)
-    return chunk.select("point_id", version.alias("version"), "features")
+    return chunk.select("point_id", version.alias("version"), "features", *more)
 
 
 def _kmeans_clusters(points: DataFrame, p: BfrParams):
@@ -227,32 +224,25 @@ def first_round(spark: SparkSession, chunk: DataFrame, params: BfrParams, path:
     return state
 
 
-def _id_ranges(chunk: DataFrame, m: int) -> list:
-    """Filters splitting a chunk into ``m`` ranges of ids of similar size."""
+def _with_steps(chunks: DataFrame, m: int) -> DataFrame:
+    """Number the steps: each chunk, or its ``m`` ranges of ids of similar size."""
     if m <= 1:
-        return [F.lit(True)]
-    qs = [i / m for i in range(1, m)]
-    cuts = chunk.agg(F.percentile_approx("point_id", qs, 10000)).collect()[0][0] or []
-    cuts = sorted(set(int(c) for c in cuts))
-    conds = []
-    lo = None
-    for c in cuts + [None]:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("point_id") > F.lit(lo))
-        if c is not None:
-            cond = cond & (F.col("point_id") <= F.lit(c))
-        conds.append(cond)
-        lo = c
-    return conds
+        return chunks.withColumn("step", F.col("chunk").cast("bigint"))
+    cuts = stored_copy(chunks.groupBy("chunk").agg(
+        F.percentile_approx("point_id", [i / m for i in range(1, m)], 10000).alias("_cuts")), "cuts")
+    part = F.size(F.filter("_cuts", lambda c: c < F.col("point_id")))
+    return join_small(chunks, cuts, "chunk").withColumn("step", F.col("chunk").cast("bigint") * m + part).drop("_cuts")
+
+
+def _compression_due(state: BfrState) -> bool:
+    """Whether RS has grown past both triggers."""
+    p, n_rs = state.params, state.n_retained()
+    return n_rs > p.rs_per_cluster * p.k and n_rs > state.n_seen * p.rs_fraction
 
 
 def _compress(spark: SparkSession, state: BfrState, step: str) -> None:
-    """Compress RS into CS when it has grown past both triggers."""
+    """Compress RS into CS."""
     p = state.params
-    n_rs = state.n_retained()
-    if not (n_rs > p.rs_per_cluster * p.k and n_rs > state.n_seen * p.rs_fraction):
-        return
     rs = state.retained(spark)
     fit = _kmeans_clusters(rs, p)
     minis = [(cid, (st.n, st.total, st.total_sq)) for cid, _, _, st in fit.published() if st.n > 1]
@@ -278,39 +268,72 @@ def _compress(spark: SparkSession, state: BfrState, step: str) -> None:
 
 def next_round(spark: SparkSession, state: BfrState, chunk: DataFrame) -> BfrState:
     """Route one chunk, update the summaries, and compress RS if due."""
-    p = state.params
+    chunk = _versioned(chunk).withColumn("chunk", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return next_rounds(spark, state, chunk, [0])
+    finally:
+        chunk.unpersist()
+
+
+def next_rounds(spark: SparkSession, state: BfrState, chunks: DataFrame, order: list[int],
+                cursors: Mapping[int, dict] | None = None) -> BfrState:
+    """One round for each chunk number in ``order`` (ascending), with the results of routing them one by one.
+
+    ``chunks`` is a stored table with an integer ``chunk``.  Many rounds are
+    routed together (see ``bfr_routing``), more each time until a compression
+    ends them early.  The state is saved after each such group but the last,
+    with the cursor that ``cursors`` gives for its last chunk.
+    """
     st = BfrState.from_json(state.to_json())
-    st.round_id = state.round_id + 1
-    chunk = _versioned(chunk)
-    for b, cond in enumerate(_id_ranges(chunk, p.sub_batches)):
-        gated = with_gate(chunk.filter(cond), "features", st.ds, p.dim, "_ds", p.alpha)
-        gated = with_gate(gated, "features", st.cs, p.dim, "_cs", p.alpha)
-        dsg, csg = F.col("_ds"), F.col("_cs")
-        kind = F.when(dsg.isNotNull(), F.lit("DS")).when(csg.isNotNull(), F.lit("CS")).otherwise(F.lit("RS"))
-        cid = F.coalesce(dsg["cluster_id"], csg["cluster_id"], F.lit(-1)).cast("int")
-        routed = gated.select("point_id", "version", kind.alias("kind"), cid.alias("cluster_id"), "features") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        part = f"{st.path}/routed/round={st.round_id}/part={b}"
-        # Coordinates are kept only for retained points; the others live on
-        # in their cluster's summary.
-        routed.select("point_id", "version", "kind", "cluster_id",
-                      F.when(F.col("kind") == "RS", F.col("features")).alias("features")) \
-            .write.mode("overwrite").parquet(part)
-        sums = _summaries_of(routed, p.dim)
-        routed.unpersist()
-        for (kd, c), s in sums.items():
-            if kd == "DS":
-                st.ds[c] = add_summary(st.ds[c], s)
-            elif kd == "CS":
-                st.cs[c] = add_summary(st.cs[c], s)
-            st.n_seen += s[0]
-        st.member_parts.append(part)
-        st.rs_parts.append(part)
-    _compress(spark, st, "compress")
-    st.report.append(st.report_row())
+    data = _with_steps(_versioned(chunks, "chunk"), st.params.sub_batches)
+    sizes = {r.step: r["count"] for r in data.filter(F.col("chunk") >= order[0]).groupBy("step").count().collect()}
+    done, at_once = 0, ROUNDS_AT_FIRST
+    while done < len(order):
+        taken = _route_together(spark, st, data, sizes, order[done:done + at_once])
+        done += taken
+        if cursors:
+            st.cursor = cursors[order[done - 1]]
+        due = _compression_due(st)
+        if due:
+            _compress(spark, st, "compress")
+        st.report.append(st.report_row())
+        if done < len(order):
+            st.save(spark)
+        at_once = max(1, taken) if due else min(2 * at_once, ROUNDS_AT_MOST)
     return st
 
 
+def _route_together(spark: SparkSession, st: BfrState, data: DataFrame, sizes: dict[int, int], rounds: list[int]) -> int:
+    """Route several rounds together and add them to ``st``; returns how many were taken.
+
+    Rounds after one that calls for a compression are left for later.  The last
+    round's report is left to the caller.
+    """
+    p = st.params
+    m = max(1, p.sub_batches)
+    own = {s: n for s, n in sizes.items() if rounds[0] <= s // m <= rounds[-1]}
+    data = data.filter(F.col("chunk").between(rounds[0], rounds[-1]))
+    routed = RoutedSteps(data, own, (st.ds, st.cs), p.alpha, p.dim)
+    try:
+        for taken, c in enumerate(rounds, 1):
+            if taken > 1:
+                st.report.append(st.report_row())
+            for step in range(c * m, c * m + m):
+                sums = routed.sums.get(step, {})
+                st.ds, st.cs = grown((st.ds, st.cs), sums)
+                st.n_seen += sum(s[0] for s in sums.values())
+            st.round_id += 1
+            if _compression_due(st):
+                break
+        part = f"{st.path}/routed/round={st.round_id}/part=0"
+        routed.rows(c * m + m - 1, f"{MEMBER_SCHEMA}, features array<double>").write.mode("overwrite").parquet(part)
+    finally:
+        routed.data.unpersist()
+    st.member_parts.append(part)
+    st.rs_parts.append(part)
+    return taken
+
+
 def finalize(spark: SparkSession, state: BfrState) -> tuple[dict[int, int], DataFrame]:
     """``(cs_to_label, labels)``: the final merge and a label per point."""
     mapping, labels = finalize_versions(spark, state)
@@ -358,12 +381,19 @@ def run_chunks(spark: SparkSession, points: DataFrame, params: BfrParams, path:
     chunk_ids = [r.chunk for r in data.select("chunk").distinct().orderBy("chunk").collect()]
     if not chunk_ids:
         raise ValueError("no points to cluster")
-    state = None
-    for c in chunk_ids:
-        chunk = data.filter(F.col("chunk") == c)
-        if state is None:
-            state = first_round(spark, chunk, params, path)
-        else:
-            state = next_round(spark, state, chunk)
-        state.save(spark)
+    return run_rounds(spark, None, data, chunk_ids, params, path)
+
+
+def run_rounds(spark: SparkSession, state: BfrState | None, chunks: DataFrame, order: list[int], params: BfrParams,
+               path: str, cursors: Mapping[int, dict] | None = None) -> BfrState:
+    """Begin or continue a run with the chunks in ``order``, as in :func:`next_rounds`, and save its state."""
+    if state is None:
+        state = first_round(spark, chunks.filter(F.col("chunk") == order[0]), params, path)
+        state.cursor = cursors[order[0]] if cursors else {}
+        order = order[1:]
+        if order:
+            state.save(spark)
+    if order:
+        state = next_rounds(spark, state, chunks, order, cursors)
+    state.save(spark)
     return state
