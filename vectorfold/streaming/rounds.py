@@ -9,14 +9,17 @@ on where the previous one stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorfold.functions.vectors import valid_vector
-from vectorfold.operators.bfr import BfrParams, BfrState, finalize_versions, first_round, next_round
+from vectorfold.operators.bfr import BfrParams, BfrState, finalize_versions, run_rounds
 from vectorfold.operators.kmeans import farthest_first, lloyd
-from vectorfold.session import read_if_present
+from vectorfold.session import join_small, read_if_present, stored_copy, writer_by_folder
 from vectorfold.sources.feature_vectors import VECTOR_DIM, latest_per_point
+from vectorfold.sources.lines import parse_lines
 from vectorfold.streaming.vectors import run_until_done
 
 
@@ -93,6 +96,15 @@ def daily_kmeans(stream: DataFrame, path: str, k: int = 7, dim: int = VECTOR_DIM
 # BFR, one round per arrival day
 
 
+def _first_seen(spark: SparkSession, pts: DataFrame, state: BfrState | None) -> DataFrame:
+    """Each point in its first chunk only, without those that an earlier round has seen."""
+    rest = [c for c in pts.columns if c != "point_id"]
+    pts = pts.groupBy("point_id").agg(F.min(F.struct(*rest)).alias("p")).select("point_id", "p.*").select(*pts.columns)
+    if state is None:
+        return pts
+    return pts.join(spark.read.parquet(*state.member_parts).select("point_id"), "point_id", "left_anti")
+
+
 def bfr_days(stream: DataFrame, path: str, params: BfrParams, max_rounds: int | None = None) -> None:
     """BFR over the feed, one round per completed arrival day.
 
@@ -112,30 +124,31 @@ def bfr_days(stream: DataFrame, path: str, params: BfrParams, max_rounds: int |
         state = BfrState.load(spark, path)
         cursor = state.cursor if state else {}
         last_day = cursor.get("day")
-        for day in complete:
-            if last_day is not None and day.isoformat() <= last_day:
-                continue
-            if max_rounds is not None and (state.round_id if state else 0) >= max_rounds:
-                return
-            rows = spark.read.parquet(staging)
-            fresh = F.col("day") <= F.lit(day)
-            if last_day is not None:
-                fresh = (fresh & (F.col("day") > F.lit(last_day))) | (
-                    (F.col("day") <= F.lit(last_day)) & (F.col("batch") > F.lit(cursor["batch"])))
-            pts = latest_per_point(rows.filter(fresh), "point_id")
-            if state is not None and not params.returning_ids:
-                seen = spark.read.parquet(*state.member_parts).select("point_id")
-                pts = pts.join(seen, "point_id", "left_anti")
-            version = F.unix_date(F.to_date("arrived_at")) if params.returning_ids else F.lit(0)
-            pts = pts.select("point_id", version.alias("version"), "features")
-            if params.returning_ids and pts.isEmpty():
-                continue
-            state = first_round(spark, pts, params, path) if state is None \
-                else next_round(spark, state, pts)
-            last_day = day.isoformat()
-            cursor = {"day": last_day, "batch": batch_id}
-            state.cursor = cursor
-            state.save(spark)
+        days = [d for d in complete if last_day is None or d.isoformat() > last_day]
+        left = len(days) if max_rounds is None else max_rounds - (state.round_id if state else 0)
+        if not days or left <= 0:
+            return
+        # Rows of earlier days that were staged late belong to the next round.
+        fresh = F.col("day") <= F.lit(days[-1])
+        if last_day is not None:
+            fresh = fresh & ((F.col("day") > F.lit(last_day)) | (F.col("batch") > F.lit(cursor["batch"])))
+        chunk = F.unix_date(F.greatest("day", F.lit(days[0])))
+        pts = latest_per_point(spark.read.parquet(staging).filter(fresh).withColumn("chunk", chunk), ["chunk", "point_id"])
+        version = F.unix_date(F.to_date("arrived_at")) if params.returning_ids else F.lit(0)
+        pts = pts.select("chunk", "point_id", version.alias("version"), "features")
+        if not params.returning_ids:
+            pts = _first_seen(spark, pts, state)
+        staged = f"{path}/chunks/day={days[0]}"
+        writer_by_folder(pts, "chunk", "point_id").mode("overwrite").parquet(staged)
+        pts = spark.read.schema(pts.schema).parquet(staged)
+        number = {(d - dt.date(1970, 1, 1)).days: d for d in days}
+        if params.returning_ids:
+            held = {r.chunk for r in pts.select("chunk").distinct().collect()}
+            number = {c: d for c, d in number.items() if c in held}
+        order = list(number)[:left]
+        if order:
+            cursors = {c: {"day": d.isoformat(), "batch": batch_id} for c, d in number.items()}
+            run_rounds(spark, state, pts, order, params, path, cursors)
 
     stage_days(stream, staging, f"{path}/checkpoint", params.dim, step)
 
@@ -154,31 +167,35 @@ def bfr_files(spark: SparkSession, input_dir: str, path: str, params: BfrParams,
               line_dim: int) -> None:
     """BFR fed by chunk files arriving in a folder, one file per round.
 
-    The file source hands over one new file per micro-batch in modification
-    time order (hidden and marker files are skipped by the source).  A round
-    takes the file's valid lines, the last line per id, minus ids an earlier
-    round has seen; an empty file is no round.
+    The files that a micro-batch finds are taken in order of modification time
+    and name (hidden and marker files are skipped by the source).  A round takes
+    the file's valid lines, the last line per id, minus ids an earlier round has
+    seen; a file without such lines is no round.
     """
-    from vectorfold.sources.lines import parse_lines
 
-    def round_of(batch: DataFrame, batch_id: int) -> None:
+    def rounds_of(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        parsed = parse_lines(batch.withColumn("line_no", F.monotonically_increasing_id())
-                             .withColumnRenamed("value", "line"), line_dim)
-        pts = (parsed.filter("valid").groupBy("point_id")
-               .agg(F.max_by("features", "line_no").alias("features")))
         state = BfrState.load(spark_, path)
-        if state is not None and state.round_id > batch_id:
-            return
-        if state is not None:
-            seen = spark_.read.parquet(*state.member_parts).select("point_id")
-            pts = pts.join(seen, "point_id", "left_anti")
-        if pts.limit(1).count() == 0:
+        cursor = state.cursor if state else {}
+        if cursor.get("batch", -1) >= batch_id:
             return
-        state = first_round(spark_, pts, params, path) if state is None else next_round(spark_, state, pts)
-        state.save(spark_)
-
-    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(input_dir)
-    q = (stream.writeStream.foreachBatch(round_of).option("checkpointLocation", f"{path}/checkpoint")
+        place = F.struct("block", F.monotonically_increasing_id().alias("row"))
+        pts = parse_lines(batch.withColumn("line_no", place), line_dim).filter("valid").groupBy("file", "point_id").agg(
+            F.max_by("features", "line_no").alias("features"))
+        pts = stored_copy(_first_seen(spark_, pts.select("file", "point_id", "features"), state), "lines")
+        number = F.row_number().over(Window.orderBy("file"))
+        files = stored_copy(pts.select("file").distinct().withColumn("chunk", number), "files")
+        staged = f"{path}/chunks/batch={batch_id}"
+        pts = join_small(pts, files, "file").select("chunk", "point_id", "features")
+        writer_by_folder(pts, "chunk", "point_id").mode("overwrite").parquet(staged)
+        order = [r.chunk for r in files.select("chunk").orderBy("chunk").collect()]
+        if order:
+            cursors = dict.fromkeys(order, cursor) | {order[-1]: {"batch": batch_id}}
+            run_rounds(spark_, state, spark_.read.schema(pts.schema).parquet(staged), order, params, path, cursors)
+
+    stream = spark.readStream.text(input_dir).select(
+        F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    q = (stream.writeStream.foreachBatch(rounds_of).option("checkpointLocation", f"{path}/checkpoint")
          .trigger(availableNow=True).start())
     run_until_done(q)
