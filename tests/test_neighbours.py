@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from vectorfold.operators import neighbours
+from vectorfold.operators import density, neighbours
 from vectorfold.operators.components import connected_components
 from vectorfold.operators.density import density_clusters
 from vectorfold.plans.neighbours import outvoted_labels
@@ -70,3 +70,18 @@ def test_components_of_a_hub_and_a_path(spark):
     edges = [(5000, i) for i in range(3000)] + [(i, i + 1) for i in range(6000, 6040)] + [(7000, 7000)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint").repartition(5)).collect()}
     assert found == {**{i: 0 for i in range(1, 3000)}, 5000: 0, **{i: 6000 for i in range(6001, 6041)}}
+
+
+def test_points_in_dense_places_look_no_further(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHUNK_ROWS", 100)
+    asked = []
+
+    def counting(queries, *more, **options):
+        asked.append(queries.count())
+        return neighbours.compare_near(queries, *more, **options)
+
+    monkeypatch.setattr(density, "compare_near", counting)
+    x = np.random.default_rng(4).normal(size=(4000, 2)) + np.repeat([[0, 0], [100, 0]], 2000, axis=0)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point_id bigint, features array<double>")
+    assert {r.point_id: r.cluster_id for r in density_clusters(table, 3.0, 5).collect()} == {i: i // 2000 for i in range(4000)}
+    assert asked[0] < 400
