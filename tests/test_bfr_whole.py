@@ -50,6 +50,24 @@ def test_rounds_routed_in_slices_end_like_single_rounds(spark, scratch, monkeypa
     assert {r.point_id: r.cluster_id for r in finalize(spark, state)[1].collect()} == {i: c for (i, _), c in want.items()}
 
 
+def test_rounds_routed_together_are_limited_by_their_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bfr_routing, "SLICE_ROWS", 50)
+    monkeypatch.setattr(bfr_routing, "SLICES_AT_ONCE", 2)
+    together = []
+    whole = bfr_routing.RoutedSteps.__init__
+
+    def counting(self, data, sizes, *more):
+        together.append(sum(sizes.values()))
+        whole(self, data, sizes, *more)
+
+    monkeypatch.setattr(bfr_routing.RoutedSteps, "__init__", counting)
+    draw = np.random.default_rng(15)
+    rows = [(i, i // 40, draw.normal(size=2).tolist()) for i in range(280)]
+    points = spark.createDataFrame(rows, "point_id bigint, chunk_id int, features array<double>")
+    state = run_chunks(spark, points, BfrParams(k=2, dim=2, rs_per_cluster=1000), f"{scratch}/run")
+    assert together == [80, 80, 80] and [r[0] for r in state.report] == list(range(1, 8))
+
+
 def test_more_chunks_take_hardly_more_jobs(spark, scratch):
     draw = np.random.default_rng(14)
     jobs = []

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorfold.operators.bfr_model import final_cs_labels, fold_mini_clusters
-from vectorfold.operators.bfr_routing import RoutedSteps, grown
+from vectorfold.operators.bfr_routing import RoutedSteps, grown, rounds_at_once
 from vectorfold.operators.kmeans import BFR_KMEANS_RULE, farthest_first, kmeans, lloyd, relabel, with_nearest
 from vectorfold.operators.sampling import in_hash_sample
 from vectorfold.operators.summaries import Summary
@@ -289,7 +289,10 @@ def next_rounds(spark: SparkSession, state: BfrState, chunks: DataFrame, order:
     sizes = {r.step: r["count"] for r in data.filter(F.col("chunk") >= order[0]).groupBy("step").count().collect()}
     done, at_once = 0, ROUNDS_AT_FIRST
     while done < len(order):
-        taken = _route_together(spark, st, data, sizes, order[done:done + at_once])
+        rounds = order[done:done + at_once]
+        m = max(1, st.params.sub_batches)
+        fitting = rounds_at_once([sum(sizes.get(c * m + i, 0) for i in range(m)) for c in rounds])
+        taken = _route_together(spark, st, data, sizes, rounds[:fitting])
         done += taken
         if cursors:
             st.cursor = cursors[order[done - 1]]

@@ -13,7 +13,7 @@ more slice, and mostly many, since few points lie at the edge of a gate.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from vectorfold.operators.summaries import Summary, add_summary
 from vectorfold.session import join_small
 
 SLICE_ROWS = 250_000
+# Slices are routed again and again until their starts settle, so only so many go together.
+SLICES_AT_ONCE = 12
 
 # What a point joins in a round: a main cluster, a mini-cluster or the retained set.
 KINDS = ("DS", "CS", "RS")
@@ -35,6 +37,16 @@ Sums = dict[tuple[str, int], Summary]
 Clusters = tuple[dict[int, Summary], dict[int, Summary]]
 
 
+def rounds_at_once(rows: Sequence[int]) -> int:
+    """How many of the next rounds, with so many rows each, to route together: one or more."""
+    total = 0
+    for i, n in enumerate(rows):
+        total += n
+        if i and total > SLICES_AT_ONCE * SLICE_ROWS:
+            return i
+    return len(rows)
+
+
 def grown(clusters: Clusters, found: Sums) -> Clusters:
     """Main and mini-clusters with their new members."""
     ds, cs = map(dict, clusters)
