@@ -1,5 +1,6 @@
 """Late rows in the watermarked hourly counts, on a small made-up feed."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -37,3 +38,14 @@ def test_rows_of_closed_hours_are_dropped(spark, scratch, zone):
         (datetime(2026, 3, 7, 23), 1, 1),
         (datetime(2026, 3, 8, 2), 0, 1),
     ]
+
+
+def test_small_state_lies_in_few_partitions(spark, scratch):
+    schema = "point_id bigint, source string, sent_at timestamp_ntz, arrived_at timestamp_ntz, features array<double>"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) > sv.FEW_STATE_PARTITIONS
+    sv.replay_days(spark.createDataFrame(ROWS[:2], schema), f"{scratch}/feed", lambda feed: sv.start_versioned(
+        sv.watermarked_hourly_counts(feed, CENTRES, 2), f"{scratch}/out", f"{scratch}/checkpoint", "update"))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    held = [name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]
+    assert len(held) == sv.FEW_STATE_PARTITIONS

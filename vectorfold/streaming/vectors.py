@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vectorfold.functions.vectors import distance_to, nearest_centroid, valid_vector
+from vectorfold.session import writer_by_folder
 from vectorfold.sources.feature_vectors import VECTOR_DIM, normalise_source
 
 ROW_COLUMNS = ["point_id", "source", "sent_at", "arrived_at", "features"]
 
+# For jobs whose state is a few counts, however large the feed.
+FEW_STATE_PARTITIONS = 4
+
 
 def vector_stream(spark: SparkSession, folder: str, table: str = "feature_vectors",
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,14 +67,31 @@ def replay_days(feed: DataFrame, path: str, start: Callable[[DataFrame], Streami
     Each arrival day is appended to ``path``; then ``start`` runs the job on
     that folder, resuming from its checkpoint, so a day is one micro-batch
     however many files it has.  Read as one table, nothing could arrive late.
+    The feed is read once and divided by day, so each day reads its own rows.
+    The job's state must be small: it is kept in ``FEW_STATE_PARTITIONS``.
+    """
+    spark, days = feed.sparkSession, f"{path}-days"
+    dated = feed.withColumn("day", F.to_date("arrived_at")).filter("day IS NOT NULL")
+    writer_by_folder(dated, "day", "point_id").parquet(days)
+    stored = spark.read.schema(dated.schema).parquet(days)
+    for (day,) in stored.select("day").distinct().orderBy("day").collect():
+        stored.filter(F.col("day") == F.lit(day)).drop("day").write.mode("append").parquet(path)
+        run_until_done(_with_few_partitions(spark, lambda: start(stream_dir(spark, path))))
+
+
+def _with_few_partitions(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query whose state lies in few partitions.
+
+    Every micro-batch commits each partition of the state, even an empty one.  A
+    query takes over the session's settings as it starts, so they are put back
+    at once.
     """
-    arrived = F.col("arrived_at")
-    days = feed.select(F.to_date(arrived).alias("day")).filter("day IS NOT NULL").distinct().orderBy("day").collect()
-    for (day,) in days:
-        first = F.lit(day).cast("timestamp_ntz")
-        today = feed.filter((arrived >= first) & (arrived < first + F.expr("INTERVAL 1 DAY")))
-        today.write.mode("append").parquet(path)
-        run_until_done(start(stream_dir(feed.sparkSession, path)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(before), FEW_STATE_PARTITIONS))
+    try:
+        return start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:
