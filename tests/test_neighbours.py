@@ -85,3 +85,18 @@ def test_points_in_dense_places_look_no_further(spark, monkeypatch):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point_id bigint, features array<double>")
     assert {r.point_id: r.cluster_id for r in density_clusters(table, 3.0, 5).collect()} == {i: i // 2000 for i in range(4000)}
     assert asked[0] < 400
+
+
+def test_points_among_their_own_label_are_not_searched_for(spark, monkeypatch):
+    asked, compare_near = [], neighbours.compare_near
+
+    def counting(queries, *more, **options):
+        asked.append(queries.count())
+        return compare_near(queries, *more, **options)
+
+    monkeypatch.setattr(neighbours, "compare_near", counting)
+    x = np.random.default_rng(5).normal(size=(1500, 2)) + np.repeat([[0, 0], [100, 0]], 750, axis=0)
+    rows = [("a", i, i // 750 if i % 50 else 7, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "run_name string, point_id bigint, cluster_id int, features array<double>")
+    assert {r.point_id for r in outvoted_labels(table).collect()} == set(range(0, 1500, 50))
+    assert asked[-1] < 400
