@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 from plain_bfr import plain_bfr
 
 from vectorfold.operators import bfr_routing
@@ -50,6 +51,18 @@ def test_rounds_routed_in_slices_end_like_single_rounds(spark, scratch, monkeypa
     assert {r.point_id: r.cluster_id for r in finalize(spark, state)[1].collect()} == {i: c for (i, _), c in want.items()}
 
 
+def test_sums_of_a_slice_do_not_depend_on_its_batches():
+    draw = np.random.default_rng(16)
+    n = 900
+    rows = pa.record_batch({
+        "point_id": pa.array(range(n)), "version": pa.array([0] * n, pa.int32()),
+        "features": pa.array(draw.normal(size=(n, 2)).tolist()), "step": pa.array([i // 300 for i in range(n)]),
+        "slice": pa.array([4] * n)})
+    kernel = bfr_routing._slice_kernel({4: ({0: (100, [0.0, 0.0], [150.0, 150.0])}, {})}, 2 * 2**0.5, 2, False)
+    whole, dealt = ([b.to_pylist() for b in kernel(rows.slice(i, size) for i in range(0, n, size))] for size in (n, 7))
+    assert len(whole) == 3 and whole == dealt
+
+
 def test_rounds_routed_together_are_limited_by_their_rows(spark, scratch, monkeypatch):
     monkeypatch.setattr(bfr_routing, "SLICE_ROWS", 50)
     monkeypatch.setattr(bfr_routing, "SLICES_AT_ONCE", 2)

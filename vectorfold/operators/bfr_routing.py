@@ -95,7 +95,7 @@ def _slice_kernel(starts: Mapping[int, Clusters], bound: float, dim: int, list_r
             names=["slice", "step", "kind", "cluster_id", "n", "sum", "sumsq"])
 
     def run(batches):
-        at, clusters, gates, sums = None, None, None, {}
+        at, clusters, gates, placed = None, None, None, []
         for batch in batches:
             n = batch.num_rows
             if not n:
@@ -107,13 +107,15 @@ def _slice_kernel(starts: Mapping[int, Clusters], bound: float, dim: int, list_r
             for lo, hi in zip(edges[:-1], edges[1:], strict=True):
                 here = int(slices[lo]), int(steps[lo])
                 if here != at:
+                    sums = _sums(*map(np.concatenate, zip(*placed, strict=True))) if at else {}
                     if at and not list_rows:
                         yield summed(at, sums)
                     clusters = grown(clusters, sums) if at and at[0] == here[0] else starts[here[0]]
-                    at, gates, sums = here, _gates(clusters), {}
+                    at, gates, placed = here, _gates(clusters), []
                 kind[lo:hi], cluster[lo:hi] = _route(x[lo:hi], gates, bound)
-                for key, new in _sums(x[lo:hi], kind[lo:hi], cluster[lo:hi]).items():
-                    sums[key] = add_summary(sums[key], new) if key in sums else new
+                # A step is summed up at once: how its rows are dealt into batches must not change the last digits,
+                # or the slices after it would seem to have a new start.
+                placed.append((x[lo:hi], kind[lo:hi], cluster[lo:hi]))
             if list_rows:
                 # Coordinates are kept only for retained points; the others live on in their cluster's summary.
                 kept = pa.array(np.arange(n), mask=kind != 2)
@@ -122,7 +124,7 @@ def _slice_kernel(starts: Mapping[int, Clusters], bound: float, dim: int, list_r
                      pa.array(cluster), batch.column("features").take(kept)],
                     names=["point_id", "version", "kind", "cluster_id", "features"])
         if at and not list_rows:
-            yield summed(at, sums)
+            yield summed(at, _sums(*map(np.concatenate, zip(*placed, strict=True))))
 
     return run
 
