@@ -7,7 +7,7 @@ import random
 import pytest
 from test_kmeans import brute_kmeans
 
-from vectorfold.operators.quantiles import coordinate_quantiles
+from vectorfold.operators.quantiles import coordinate_quantiles, quantiles_by_group
 from vectorfold.plans import kmeans, labels
 from vectorfold.plans.common import NEWER_RUN, OLDER_RUN
 
@@ -27,6 +27,21 @@ def test_quantiles_are_exact(spark):
     assert found == [[at_least([r[0][j] for r in rows], s) for s in (0.25, 0.75)] for j in (0, 1)]
 
 
+def test_groups_have_their_own_exact_quantiles_from_the_same_passes(spark):
+    draw = random.Random(4)
+    rows = [(i % 5 and DAY.date() + dt.timedelta(days=i % 3), [draw.gauss(i % 3, 1), float(draw.randrange(4))]) for i in range(9_000)]
+    rows = [(day, x) for day, x in rows if day] + [(DAY.date() + dt.timedelta(days=9), [1.0, 2.0])]
+    jobs = []
+    for kept in (rows[-1:], rows):
+        points = spark.createDataFrame(kept, "day date, features array<double>")
+        spark.sparkContext.setJobGroup(f"groups-{len(kept)}", "quantiles")
+        found = quantiles_by_group(points, "day", 2, [0.25, 0.75])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"groups-{len(kept)}")))
+        days = {day for day, _ in kept}
+        assert found == {d: [[at_least([x[j] for day, x in kept if day == d], s) for s in (0.25, 0.75)] for j in (0, 1)] for d in days}
+    assert jobs[0] > 0 and jobs[1] <= jobs[0] + 2
+
+
 def test_no_points_have_no_quantiles(spark):
     assert coordinate_quantiles(spark.createDataFrame([], "features array<double>"), 2, [0.5]) == []
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from vectorfold.operators.kmeans import lloyd
 from vectorfold.operators.model_history import ModelHistory, label_in_force, label_periods, model_history
+from vectorfold.operators.quantiles import quantiles_by_group
 from vectorfold.plans.common import CURRENT_MODEL, DIM, PREVIOUS_MODEL, saved, vectors
-from vectorfold.plans.kmeans import is_extreme
+from vectorfold.plans.kmeans import QUARTILES, beyond_fences
 from vectorfold.session import read_if_present, scratch_path
 from vectorfold.sources.feature_vectors import valid_rows
 from vectorfold.sources.models import load_model
@@ -22,6 +23,8 @@ FLEET_MODELS = (PREVIOUS_MODEL, CURRENT_MODEL)
 # From this night on, training starts from the current fleet model.
 CURRENT_MODEL_SINCE = dt.date(2026, 3, 18)
 TRAINING_DAYS = 7
+# Large nights are stored in more files, so that more tasks can read them at once.
+ROWS_PER_FILE = 500_000
 
 
 def assign_in_force(stream: DataFrame, history: ModelHistory, job: str) -> DataFrame:
@@ -114,13 +117,15 @@ def retrain_nightly(spark: SparkSession, rows: DataFrame, start: Callable[[dt.da
     if todo:
         staged = f"{job}/nights/from={todo[0]}"
         known = nightly_points(valid_rows(rows, DIM)).filter(F.col("night").isin(todo))
-        known.repartition("night", F.pmod(F.xxhash64("point_id"), F.lit(8))).write.mode("overwrite").partitionBy("night").parquet(staged)
+        known = known.repartition("night", F.pmod(F.xxhash64("point_id"), F.lit(8)))
+        known.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("night").parquet(staged)
         staged = spark.read.schema("point_id bigint, features array<double>, night date").parquet(staged)
+        # What is extreme does not depend on the models, so it is settled for all nights at once.
+        quartiles = quantiles_by_group(staged, "night", DIM, QUARTILES)
     for night in todo:
         if centres is None or any((last is None or last < change) and change <= night for change in changes):
             centres = start(night)
-        own = staged.filter(F.col("night") == night)
-        kept = own.filter(~is_extreme(own))
+        kept = staged.filter(F.col("night") == night).filter(~beyond_fences(quartiles.get(night, [])))
         found = {} if kept.isEmpty() else {c: (n.n, vec) for _, c, vec, n in lloyd(kept, {None: centres}, DIM)[None].published()}
         model = [(night, c, *found.get(c, (0, old)), round(dist(found[c][1] if c in found else old, old), 6)) for c, old in centres.items()]
         spark.createDataFrame(model, schema).coalesce(1).write.mode("append").parquet(models)
